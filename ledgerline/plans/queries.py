@@ -160,3 +160,130 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_merchants_by_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten largest merchants by GMV per month with their share."""
     return reports.top_merchants_by_gmv(_pipeline(spark, source_dir).monthly_transactions)
+
+
+# -- named metrics -------------------------------------------------------------
+
+def _metrics(spark: SparkSession, source_dir: str, metrics, group_by, where=None, where_dimensions=()):
+    from ledgerline.operators.metrics import query_metrics, semantic_models
+
+    p = _pipeline(spark, source_dir)
+    models = semantic_models(p.fct_transactions, p.ledger, p.fct_disputes, p.dim_merchant)
+    return query_metrics(models, list(metrics), list(group_by), where=where, where_dimensions=list(where_dimensions))
+
+
+def metrics_by_merchant_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All eleven finance metrics by merchant and month."""
+    return _metrics(
+        spark, source_dir,
+        ["gmv", "refunds_usd", "processor_cost_usd", "charge_count", "bad_debt_writeoff_usd", "dispute_count",
+         "net_revenue", "gross_profit_usd", "take_rate", "contribution_margin_pct", "chargeback_rate"],
+        ["merchant_id", "metric_time__month"],
+    )
+
+
+def metrics_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily GMV, refunds, cost, charges, disputes and net revenue across merchants."""
+    return _metrics(
+        spark, source_dir,
+        ["gmv", "refunds_usd", "processor_cost_usd", "charge_count", "dispute_count", "net_revenue"],
+        ["metric_time__day"],
+    )
+
+
+def metrics_by_category_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """GMV, net revenue, take rate and chargeback rate by merchant category and quarter."""
+    return _metrics(
+        spark, source_dir, ["gmv", "net_revenue", "take_rate", "chargeback_rate"],
+        ["merchant__category", "metric_time__quarter"],
+    )
+
+
+def metrics_by_processor_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """GMV, cost, take rate, disputes and chargeback rate by processor and month."""
+    return _metrics(
+        spark, source_dir, ["gmv", "processor_cost_usd", "take_rate", "dispute_count", "chargeback_rate"],
+        ["processor_id", "metric_time__month"],
+    )
+
+
+def metrics_by_revenue_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bad-debt write-offs and FX gain or loss by revenue category and month."""
+    return _metrics(
+        spark, source_dir, ["bad_debt_writeoff_usd", "fx_gain_loss_usd"], ["revenue_category", "metric_time__month"]
+    )
+
+
+def metrics_by_currency_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """GMV, refunds, cost and charge count by transaction currency and year."""
+    return _metrics(
+        spark, source_dir, ["gmv", "refunds_usd", "processor_cost_usd", "charge_count"],
+        ["txn_currency", "metric_time__year"],
+    )
+
+
+def measure_totals_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net transaction amount, FX gain or loss and disputed amount by week."""
+    return _metrics(
+        spark, source_dir, ["net_amount_usd", "fx_gain_loss_usd", "dispute_amount_usd"], ["metric_time__week"]
+    )
+
+
+# Country whose merchants the country report keeps.
+REPORT_COUNTRY = "US"
+
+
+def metrics_for_country_by_month(spark: SparkSession, source_dir: str, country: str = REPORT_COUNTRY) -> DataFrame:
+    """GMV, net revenue and chargeback rate by month for merchants of one country."""
+    return _metrics(
+        spark, source_dir, ["gmv", "net_revenue", "chargeback_rate"], ["metric_time__month"],
+        where=F.col("merchant__country") == F.lit(country), where_dimensions=["merchant__country"],
+    )
+
+
+# -- merchant history ------------------------------------------------------------
+
+def _history(spark: SparkSession, source_dir: str, job: str) -> tuple[Pipeline, DataFrame]:
+    from ledgerline.plans.history import snapshot_from_feeds
+
+    p = _pipeline(spark, source_dir)
+    store = TableStore(spark, new_run_root(spark, job))
+    return p, snapshot_from_feeds(spark, store, p.raw)
+
+
+def merchant_scd2_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 merchant history after every extract and the current register."""
+    return _history(spark, source_dir, "merchant_scd2_snapshot")[1]
+
+
+def merchant_status_as_of_transaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The merchant status in force when each transaction was created."""
+    from ledgerline.operators.history import status_as_of
+
+    p, history = _history(spark, source_dir, "merchant_status_as_of_transaction")
+    txns = p.fct_transactions.select("transaction_id", "merchant_id", "created_at").distinct()
+    return status_as_of(txns, history).select("transaction_id", "merchant_id", "created_at", "merchant_status_at_txn")
+
+
+def bad_debt_by_merchant_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Past write-offs by the merchant status that held when each transaction happened."""
+    from ledgerline.functions import USD, month_start
+    from ledgerline.operators.history import status_as_of
+
+    p, history = _history(spark, source_dir, "bad_debt_by_merchant_status")
+    writeoffs = p.ledger.filter(F.col("revenue_category") == "bad_debt_writeoff")
+    with_status = status_as_of(writeoffs, history, at="transaction_at")
+    return (
+        with_status.groupBy(
+            month_start("transaction_at").alias("period_month"),
+            F.coalesce("merchant_status_at_txn", F.lit("unknown")).alias("merchant_status"),
+        )
+        .agg(F.count(F.lit(1)).alias("writeoff_entries"), F.sum("bad_debt_writeoff_usd").cast(USD).alias("bad_debt_writeoff_usd"))
+    )
+
+
+def merchant_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merchant status changes per month from the history."""
+    from ledgerline.operators.history import status_transitions
+
+    return status_transitions(_history(spark, source_dir, "merchant_status_transitions")[1])
