@@ -9,6 +9,8 @@ rounding can flip a tie.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -70,5 +72,6 @@ def round_ratio(
     bottom = (den * F.lit(2)).cast(DecimalType(38, 0))
     quotient = ((top - top % bottom) / bottom).cast(DecimalType(38, 0))
     sign = F.when((n_int < 0) != (d_int < 0), F.lit(-1)).otherwise(F.lit(1))
-    scaled = (quotient * sign).cast(DecimalType(38, 0)) / F.lit(10**places)
-    return F.when(d_int != 0, scaled.cast(DecimalType(out_precision, places)))
+    signed = (quotient * sign).cast(DecimalType(out_precision, 0))
+    unit = F.lit(Decimal(1).scaleb(-places)).cast(DecimalType(places + 1, places))
+    return F.when(d_int != 0, (signed * unit).cast(DecimalType(out_precision, places)))

@@ -287,3 +287,206 @@ def merchant_status_transitions(spark: SparkSession, source_dir: str) -> DataFra
     from ledgerline.operators.history import status_transitions
 
     return status_transitions(_history(spark, source_dir, "merchant_status_transitions")[1])
+
+
+# -- checks and reconciliation ------------------------------------------------------
+
+def run_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure count per check of the standard suite over the written tables."""
+    from ledgerline.plans.nightly import run_checks_on, write_tables
+
+    store = TableStore(spark, new_run_root(spark, "run_checks"))
+    tables = write_tables(_pipeline(spark, source_dir), store, with_history=False)
+    return run_checks_on(tables, store)
+
+
+def nightly_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily run over all feeds; returns the check results of what it wrote."""
+    from ledgerline.plans import nightly
+
+    store = TableStore(spark, new_run_root(spark, "nightly_build"))
+    return nightly.nightly_build(spark, _pipeline(spark, source_dir).raw, store)
+
+
+def check_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged records whose parent reference has no parent."""
+    from ledgerline.operators.quality import check_orphans as orphans
+
+    p = _pipeline(spark, source_dir)
+    return orphans(p.transactions, p.settlements, p.disputes, p.merchants, p.processors)
+
+
+def check_dispute_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Disputes above the disputed transaction's gross amount (as stored)."""
+    from ledgerline.operators.quality import check_dispute_amounts as check
+
+    p = _pipeline(spark, source_dir)
+    return check(p.fct_disputes, p.fct_transactions)
+
+
+def check_dispute_amounts_usd(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Disputes above the transaction once both sides are in USD."""
+    from ledgerline.operators.quality import check_dispute_amounts_usd as check
+
+    p = _pipeline(spark, source_dir)
+    return check(p.fct_disputes, p.settled, p.fx_rates)
+
+
+def reconcile_settlements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total settled USD from source legs against the ledger, within a cent."""
+    from ledgerline.operators.quality import reconcile_settlements as rec
+
+    p = _pipeline(spark, source_dir)
+    return rec(p.settlements, p.fx_rates, p.ledger)
+
+
+def reconcile_by_payout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Settled USD per payout on the source and ledger sides."""
+    from ledgerline.operators.quality import reconcile_by_payout as rec
+
+    p = _pipeline(spark, source_dir)
+    return rec(p.settlements, p.fx_rates, p.ledger)
+
+
+def check_settlement_legs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions with more than one settlement leg."""
+    from ledgerline.operators.quality import check_settlement_legs as legs
+
+    return legs(_pipeline(spark, source_dir).settlements)
+
+
+def check_fx_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Non-USD amounts without a rate for their currency and day."""
+    from ledgerline.operators.quality import check_fx_coverage as cov
+
+    p = _pipeline(spark, source_dir)
+    return cov(p.transactions, p.settlements, p.fx_rates)
+
+
+def check_merchant_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merchants whose status is outside the lifecycle values."""
+    from ledgerline.operators.quality import check_merchant_status as chk
+
+    return chk(_pipeline(spark, source_dir).merchants)
+
+
+# -- analytics -------------------------------------------------------------------
+
+def processor_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly scorecard per processor."""
+    from ledgerline.operators import analytics
+
+    p = _pipeline(spark, source_dir)
+    return analytics.processor_scorecard(p.fct_transactions, p.fct_disputes)
+
+
+def payout_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per payout: legs, transactions, totals, time range, orphan legs."""
+    from ledgerline.operators import analytics
+
+    p = _pipeline(spark, source_dir)
+    return analytics.payout_summary(p.settlements, p.transactions, p.fx_rates)
+
+
+# Period end at which receivables are aged.
+AGING_AS_OF = _dt.datetime(2025, 12, 31, 23, 59, 59, 999999)
+
+
+def receivables_aging(spark: SparkSession, source_dir: str, as_of: _dt.datetime = AGING_AS_OF) -> DataFrame:
+    """Unsettled captured charges at the period end by processor and age bucket."""
+    from ledgerline.operators import analytics
+
+    return analytics.receivables_aging(_pipeline(spark, source_dir).fct_transactions, as_of)
+
+
+def dispute_outcomes_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dispute outcomes and win rate per reason."""
+    from ledgerline.operators import analytics
+
+    return analytics.dispute_outcomes_by_reason(_pipeline(spark, source_dir).disputes)
+
+
+def fx_exposure_by_currency_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Currency exposure per transaction currency and month."""
+    from ledgerline.operators import analytics
+
+    return analytics.fx_exposure_by_currency_month(_pipeline(spark, source_dir).ledger)
+
+
+def month_end_close(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger close summary per month and category, written as the close table."""
+    from ledgerline.operators import analytics
+
+    p = _pipeline(spark, source_dir)
+    return _published(spark, "month_end_close", "month_end_close", analytics.month_end_close(p.ledger))
+
+
+# Recognition parameters of the lagged bad-debt report.
+RECOGNITION_LAG_DAYS = 0
+PERIOD_CLOSE_DATE = _dt.date(2025, 12, 31)
+
+
+def bad_debt_with_recognition_lag(spark: SparkSession, source_dir: str, lag_days: int = RECOGNITION_LAG_DAYS,
+                                  close_date: _dt.date = PERIOD_CLOSE_DATE) -> DataFrame:
+    """Bad debt recognized at resolution plus a lag, per merchant and recognition month."""
+    from ledgerline.operators import analytics
+
+    return analytics.bad_debt_with_recognition_lag(_pipeline(spark, source_dir).ledger, lag_days, close_date)
+
+
+REPORTING_CURRENCY = "EUR"
+
+
+def ledger_in_reporting_currency(spark: SparkSession, source_dir: str, currency: str = REPORTING_CURRENCY) -> DataFrame:
+    """Ledger amounts restated from USD into the reporting currency."""
+    from ledgerline.operators import analytics
+
+    p = _pipeline(spark, source_dir)
+    return analytics.restate_in_currency(p.ledger, p.fx_rates, currency)
+
+
+# Freshness parameters.
+FRESHNESS_AS_OF = _dt.datetime(2026, 4, 1)
+FRESHNESS_WARN_HOURS = 36
+
+
+def source_freshness(spark: SparkSession, source_dir: str, as_of: _dt.datetime = FRESHNESS_AS_OF,
+                     warn_after_hours: int = FRESHNESS_WARN_HOURS) -> DataFrame:
+    """How stale each source feed is at ``as_of``."""
+    from ledgerline.operators import analytics
+
+    raw = _pipeline(spark, source_dir).raw
+    latest = {
+        "payment_transactions": raw["payment_transactions"].select("loaded_at"),
+        "settlements": raw["settlements"].select("loaded_at"),
+        "disputes": raw["disputes"].select("loaded_at"),
+        "fx_rates": raw["fx_rates"].select("published_at"),
+        "merchants": raw["merchants"].select("source_last_modified"),
+        "merchant_extracts": raw["merchant_extracts"].select("extracted_at"),
+    }
+    return analytics.source_freshness(latest, as_of, warn_after_hours)
+
+
+def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late each feed's rows arrive after their event time."""
+    from ledgerline.operators import analytics
+
+    raw = _pipeline(spark, source_dir).raw
+    return analytics.late_arrivals({
+        "payment_transactions": (raw["payment_transactions"], F.col("created_at")),
+        "settlements": (raw["settlements"], F.col("settled_at")),
+        "disputes": (raw["disputes"], F.coalesce("resolved_at", "opened_at")),
+    })
+
+
+def duplicate_deliveries_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Re-deliveries and restatements in each raw feed."""
+    from ledgerline.operators import analytics
+
+    raw = _pipeline(spark, source_dir).raw
+    return analytics.duplicate_deliveries({
+        "payment_transactions": (raw["payment_transactions"], ["transaction_id"]),
+        "settlements": (raw["settlements"], ["settlement_id"]),
+        "disputes": (raw["disputes"], ["dispute_id"]),
+        "merchant_extracts": (raw["merchant_extracts"], ["extracted_at", "merchant_id"]),
+    })
