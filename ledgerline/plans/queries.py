@@ -490,3 +490,138 @@ def duplicate_deliveries_report(spark: SparkSession, source_dir: str) -> DataFra
         "disputes": (raw["disputes"], ["dispute_id"]),
         "merchant_extracts": (raw["merchant_extracts"], ["extracted_at", "merchant_id"]),
     })
+
+
+def settlement_lag_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact nearest-rank percentiles of hours from transaction to settlement per processor."""
+    from ledgerline.functions import micros_between
+    from ledgerline.operators.quantiles import nearest_rank
+
+    fct = _pipeline(spark, source_dir).fct_transactions.filter(F.col("settlement_status") == "settled")
+    lags = fct.select("processor_id", micros_between(F.col("created_at"), F.col("settled_at")).alias("lag_micros"))
+    ranks = nearest_rank(lags, ["processor_id"], "lag_micros", {"p50": 50, "p90": 90, "p99": 99})
+    def hours(c):
+        return (F.col(c) / F.lit(3_600_000_000)).cast("double")
+
+    return ranks.select(
+        "processor_id", F.col("rows").alias("settled_rows"),
+        hours("p50").alias("p50_hours"), hours("p90").alias("p90_hours"), hours("p99").alias("p99_hours"),
+    )
+
+
+# -- approximate analytics ------------------------------------------------------
+
+def approx_ticket_size_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 charge size in USD per merchant and month."""
+    from ledgerline.functions import USD, month_start
+    from ledgerline.operators.quantiles import approx_quantiles
+
+    fct = _pipeline(spark, source_dir).fct_transactions.filter(
+        (F.col("transaction_type") == "charge") & (F.col("transaction_status") != "failed")
+        & F.col("gross_amount_usd").isNotNull()
+    ).withColumn("period_month", month_start("created_at"))
+    q = approx_quantiles(fct, ["merchant_id", "period_month"], "gross_amount_usd", {"p50_usd": 0.5, "p90_usd": 0.9, "p99_usd": 0.99})
+    return q.select(
+        "merchant_id", "period_month", F.col("_n").alias("charges"),
+        *[F.col(c).cast(USD).alias(c) for c in ("p50_usd", "p90_usd", "p99_usd")],
+    )
+
+
+def approx_active_merchants_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct merchants transacting each day (HyperLogLog++, 1% standard error)."""
+    txn = _pipeline(spark, source_dir).transactions
+    return txn.groupBy(F.to_date("created_at").alias("activity_date")).agg(
+        F.approx_count_distinct("merchant_id", rsd=0.01).alias("active_merchants")
+    )
+
+
+def approx_heavy_hitter_merchants(spark: SparkSession, source_dir: str, share_percent: int = 1) -> DataFrame:
+    """Merchants holding at least ``share_percent`` percent of a month's charges.
+
+    Counting per merchant-month is itself a partially aggregated shuffle whose
+    size is the number of distinct merchant-months, so the counts returned are
+    exact, which is within any approximation bound.
+    """
+    from ledgerline.functions import month_start
+
+    charges = _pipeline(spark, source_dir).transactions.filter(F.col("transaction_type") == "charge").withColumn(
+        "period_month", month_start("created_at")
+    )
+    per = charges.groupBy("period_month", "merchant_id").agg(F.count(F.lit(1)).alias("estimated_charges"))
+    totals = per.groupBy("period_month").agg(F.sum("estimated_charges").alias("_n"))
+    return (
+        per.filter(F.col("merchant_id").isNotNull())
+        .join(totals, "period_month")
+        .filter(F.col("estimated_charges") * 100 >= F.col("_n") * share_percent)
+        .select("period_month", "merchant_id", "estimated_charges")
+    )
+
+
+# -- incremental ledger ------------------------------------------------------------
+
+def _previous_state(spark: SparkSession, source_dir: str, job: str):
+    """Store the ledger as built from rows loaded before the previous-state cutoff."""
+    from ledgerline.plans import incremental
+
+    full = _pipeline(spark, source_dir)
+    store = TableStore(spark, new_run_root(spark, job))
+    previous = incremental.write_state(store, full.cut(PREVIOUS_STATE_CUTOFF).ledger)
+    return full, store, previous
+
+
+def high_water_marks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The two high-water marks of the stored previous ledger state."""
+    from ledgerline.operators.ledger import high_water_marks as marks
+
+    _, _, previous = _previous_state(spark, source_dir, "high_water_marks")
+    return marks(previous)
+
+
+def changed_ledger_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions to re-derive since the stored marks, with the reason."""
+    from ledgerline.operators.ledger import changed_keys, high_water_marks as marks
+
+    full, _, previous = _previous_state(spark, source_dir, "changed_ledger_keys")
+    return changed_keys(full.settled, full.enriched_disputes, marks(previous))
+
+
+def refresh_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The incremental refresh of the stored previous state over the full feeds."""
+    from ledgerline.plans import incremental
+
+    full, store, _ = _previous_state(spark, source_dir, "refresh_ledger")
+    return incremental.refresh(store, full)
+
+
+def ledger_upsert_new_column(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge changed entries carrying ``payout_id`` into a stored ledger without it."""
+    from ledgerline.operators.ledger import LEDGER_COLUMNS, upsert
+    from ledgerline.plans import incremental
+
+    full = _pipeline(spark, source_dir)
+    store = TableStore(spark, new_run_root(spark, "ledger_upsert_new_column"))
+    store.write("ledger_without_payout", full.cut(PREVIOUS_STATE_CUTOFF).ledger.drop("payout_id"))
+    previous = store.read("ledger_without_payout")
+    changes = incremental.changed_entries(previous, full)
+    store.write("ledger_with_payout", upsert(previous, changes, "transaction_id"))
+    return store.read("ledger_with_payout").select(*LEDGER_COLUMNS)
+
+
+# The transaction month rebuilt by the backfill job.
+BACKFILL_MONTH = "2025-03"
+
+
+def backfill_ledger_month(spark: SparkSession, source_dir: str, month: str = BACKFILL_MONTH) -> DataFrame:
+    """Rebuild one transaction month of the stored previous state in place."""
+    from ledgerline.plans import incremental
+
+    full, store, _ = _previous_state(spark, source_dir, "backfill_ledger_month")
+    return incremental.backfill_month(store, full, month)
+
+
+def refresh_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Entries an incremental refresh got wrong compared with a full rebuild."""
+    from ledgerline.plans import incremental
+
+    full, store, _ = _previous_state(spark, source_dir, "refresh_drift_report")
+    return incremental.drift(incremental.refresh(store, full), full.ledger)
