@@ -625,3 +625,39 @@ def refresh_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
     full, store, _ = _previous_state(spark, source_dir, "refresh_drift_report")
     return incremental.drift(incremental.refresh(store, full), full.ledger)
+
+
+# -- streaming ---------------------------------------------------------------------
+
+def stream_ingest_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the transaction feed's files into the staged table."""
+    from ledgerline.streaming import jobs as streams
+
+    store = TableStore(spark, new_run_root(spark, "stream_ingest_transactions"))
+    return streams.stream_ingest_transactions(spark, source_dir, store)
+
+
+def stream_ledger_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep the ledger current from the streamed transaction, settlement and dispute feeds."""
+    from ledgerline.streaming import jobs as streams
+
+    p = _pipeline(spark, source_dir)
+    store = TableStore(spark, new_run_root(spark, "stream_ledger_refresh"))
+    return streams.stream_ledger_refresh(spark, source_dir, store, p.raw["fx_rates"], p.raw["processors"])
+
+
+def stream_merchant_daily_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running daily charge and refund volume per merchant from the transaction stream."""
+    from ledgerline.streaming import jobs as streams
+
+    store = TableStore(spark, new_run_root(spark, "stream_merchant_daily_volume"))
+    return streams.stream_merchant_daily_volume(spark, source_dir, store)
+
+
+def stream_open_dispute_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open dispute exposure per merchant from the dispute stream."""
+    from ledgerline.streaming import jobs as streams
+
+    p = _pipeline(spark, source_dir)
+    store = TableStore(spark, new_run_root(spark, "stream_open_dispute_exposure"))
+    return streams.stream_open_dispute_exposure(spark, source_dir, store, p.transactions)
