@@ -99,19 +99,59 @@ def drift(refreshed: DataFrame, rebuilt: DataFrame) -> DataFrame:
     )
 
 
+def _named_by(raw: dict[str, DataFrame], ids: DataFrame) -> dict[str, DataFrame]:
+    """The feeds restricted to rows of the given transactions (registers whole)."""
+    out = dict(raw)
+    for feed in ("payment_transactions", "settlements", "disputes"):
+        out[feed] = raw[feed].join(ids, "transaction_id", "left_semi")
+    return out
+
+
+def refresh_day(spark, previous: DataFrame, raw_cut: dict[str, DataFrame]) -> DataFrame:
+    """One refresh of ``previous`` over cut feeds, touching only transactions that can have moved.
+
+    A transaction can only be changed when one of its raw rows carries an
+    event time after a mark (its creation or settlement after the activity
+    mark, or a dispute opened or resolved after the dispute mark). Those
+    rows are found with filters that Parquet statistics can prune; the exact
+    changed-key rule is then applied to the pipeline over just those
+    transactions, and only the changed ones are re-derived. Staging and
+    derivation are per transaction, so this equals a refresh over the whole
+    cut.
+    """
+    marks = led.high_water_marks(previous)
+    activity_mark = marks.select("activity_mark").scalar()
+    dispute_mark = marks.select("dispute_mark").scalar()
+    candidates = (
+        raw_cut["payment_transactions"].filter(F.col("created_at") > activity_mark).select("transaction_id")
+        .unionByName(raw_cut["settlements"].filter(F.col("settled_at") > activity_mark).select("transaction_id"))
+        .unionByName(
+            raw_cut["disputes"].filter(F.coalesce("resolved_at", "opened_at") > dispute_mark).select("transaction_id")
+        )
+        .distinct()
+    )
+    local = Pipeline(spark, _named_by(raw_cut, candidates))
+    return led.refresh_ledger(previous, local.settled, local.disputes, local.enriched_disputes)
+
+
 def replay_daily(store: TableStore, full: Pipeline, first_day: _dt.date, last_day: _dt.date) -> DataFrame:
     """Replay the daily refresh from ``first_day`` to ``last_day``: day D sees rows loaded before D.
 
     The first day's state is a full build over its cut; each later day
-    refreshes the previous day's published state with that day's cut.
-    Each day's state is written to a new location.
+    refreshes the previous day's state with that day's cut. Each day's state
+    is written to a new location in the store (published, with its day),
+    which also cuts the lineage from one day to the next.
     """
+    spark = full.spark
+    raw = {k: v for k, v in full.raw.items()}
     day = first_day
-    write_state(store, full.cut(_dt.datetime.combine(day, _dt.time())).ledger, meta={"day": day.isoformat()})
+    state = full.cut(_dt.datetime.combine(day, _dt.time())).ledger
+    store.write(LEDGER_TABLE, state, meta={"day": day.isoformat()})
+    state = store.read(LEDGER_TABLE)
     while day < last_day:
         day = day + _dt.timedelta(days=1)
-        cut = full.cut(_dt.datetime.combine(day, _dt.time()))
-        previous = read_state(store)
-        nxt = led.refresh_ledger(previous, cut.settled, cut.disputes, cut.enriched_disputes)
-        store.write(LEDGER_TABLE, with_month(nxt), partition_by=[MONTH_COLUMN], meta={"day": day.isoformat()})
-    return read_state(store)
+        cut = Pipeline(spark, raw).cut(_dt.datetime.combine(day, _dt.time())).raw
+        nxt = refresh_day(spark, state, cut)
+        store.write(LEDGER_TABLE, nxt, meta={"day": day.isoformat()})
+        state = store.read(LEDGER_TABLE)
+    return state.select(*led.LEDGER_COLUMNS)

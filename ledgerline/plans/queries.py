@@ -661,3 +661,17 @@ def stream_open_dispute_exposure(spark: SparkSession, source_dir: str) -> DataFr
     p = _pipeline(spark, source_dir)
     store = TableStore(spark, new_run_root(spark, "stream_open_dispute_exposure"))
     return streams.stream_open_dispute_exposure(spark, source_dir, store, p.transactions)
+
+
+# Time splits of the dispute risk model: fit before the first, evaluate until the second, score after.
+RISK_TRAIN_BEFORE = _dt.datetime(2025, 7, 1)
+RISK_SCORE_FROM = _dt.datetime(2025, 10, 1)
+
+
+def dispute_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score recent charges by how likely they are to be disputed, with the hold-out AUC."""
+    from ledgerline.operators import risk
+
+    p = _pipeline(spark, source_dir)
+    features = risk.charge_features(p.transactions, p.disputes, p.merchants)
+    return risk.train_and_score(features, RISK_TRAIN_BEFORE, RISK_SCORE_FROM)
