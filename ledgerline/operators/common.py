@@ -21,16 +21,23 @@ def latest_per_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataF
     return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in order_by + rest]).select(*df.columns)
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` holds at most ``limit`` rows (counts at most ``limit + 1``)."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None,
+                       known_small: bool | None = None) -> DataFrame:
     """Broadcast ``df`` when it is proven to hold at most ``limit`` rows.
 
-    The bound is checked by counting at most ``limit + 1`` rows; a larger side
-    is returned as is so the join falls back to a shuffle join, which adaptive
-    execution may still turn into a broadcast at run time.
+    The proof is ``known_small`` when the caller already has it, else a count
+    of ``bound`` (a frame at least as large as ``df``, such as the raw feed an
+    aggregate was built from, which is cheaper to count), else of ``df``
+    itself. A larger side is returned as is, so the join falls back to a
+    shuffle join that adaptive execution may still turn into a broadcast.
     """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    small = known_small if known_small is not None else is_small(bound if bound is not None else df, limit)
+    return F.broadcast(df) if small else df
 
 
 def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:

@@ -48,7 +48,8 @@ def attach_usd_rate(
 
 
 def settle_transactions(
-    transactions: DataFrame, settlements: DataFrame, processors: DataFrame, fx: DataFrame
+    transactions: DataFrame, settlements: DataFrame, processors: DataFrame, fx: DataFrame,
+    small_lookups: bool | None = None,
 ) -> DataFrame:
     """One row per transaction and settlement leg, with native and USD amounts.
 
@@ -60,7 +61,7 @@ def settle_transactions(
     """
     procs = broadcast_if_small(processors.select("processor_id", "processor_name"))
     txn = transactions.join(procs, "processor_id", "inner")
-    fx = broadcast_if_small(fx.select("currency", "rate_date", "usd_rate"))
+    fx = broadcast_if_small(fx.select("currency", "rate_date", "usd_rate"), known_small=small_lookups)
     txn = attach_usd_rate(txn, fx, "currency", "created_at", "_txn_rate", checked=True)
     legs = settlements.select(
         "transaction_id", "settlement_id", "settled_at", "settlement_currency", "payout_id", "settled_amount_cents"
