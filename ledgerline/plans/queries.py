@@ -675,3 +675,18 @@ def dispute_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _pipeline(spark, source_dir)
     features = risk.charge_features(p.transactions, p.disputes, p.merchants)
     return risk.train_and_score(features, RISK_TRAIN_BEFORE, RISK_SCORE_FROM)
+
+
+# The replayed schedule: one refresh per day over this range.
+REPLAY_FIRST_DAY = _dt.date(2024, 1, 2)
+REPLAY_LAST_DAY = _dt.date(2026, 6, 1)
+
+
+def ledger_daily_replay(spark: SparkSession, source_dir: str, first_day: _dt.date = REPLAY_FIRST_DAY,
+                        last_day: _dt.date = REPLAY_LAST_DAY) -> DataFrame:
+    """The ledger after replaying the daily incremental refresh over the whole history."""
+    from ledgerline.plans import replay
+
+    store = TableStore(spark, new_run_root(spark, "ledger_daily_replay"))
+    daily = replay.replay_ledger(spark, _pipeline(spark, source_dir).raw, first_day, last_day, store)
+    return replay.state_on(daily)

@@ -65,3 +65,45 @@ def scd2_history(folder: str, register_at=dt.datetime(2026, 1, 1, 1, 0)):
                 versions.append(nv)
                 open_by[mid] = nv
     return [tuple(v[0]) + (v[1], v[2]) for v in versions]
+
+
+def replay_daily_sql(folder: str, first_day: dt.date, last_day: dt.date):
+    """The daily refresh replayed one day at a time in DuckDB with the reference SQL."""
+    from ledgerline.plans import sql
+
+    base = (sql._DIR / "_base.sql").read_text().rstrip()
+    con = duckdb.connect()
+    arrival = {"payment_transactions": "loaded_at", "settlements": "loaded_at", "disputes": "loaded_at", "fx_rates": "published_at"}
+    for name in ("processors", "merchants", "merchant_extracts"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    for name in arrival:
+        con.execute(f"CREATE TABLE all_{name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+
+    def cut(day):
+        for name, col in arrival.items():
+            con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM all_{name} WHERE {col} < TIMESTAMP '{day} 00:00:00'")
+
+    cut(first_day)
+    con.execute(f"CREATE TABLE state AS {base} SELECT * FROM ledger")
+    day = first_day
+    while day < last_day:
+        day += dt.timedelta(days=1)
+        cut(day)
+        con.execute(
+            f"""CREATE OR REPLACE TABLE marks AS SELECT
+                coalesce(max(dispute_resolved_at), TIMESTAMP '1900-01-01') AS dm,
+                coalesce(max(coalesce(settled_at, transaction_at)), TIMESTAMP '1900-01-01') AS am FROM state"""
+        )
+        con.execute(
+            f"""CREATE OR REPLACE TABLE fresh AS {base},
+                changed AS (
+                    SELECT transaction_id FROM settled, marks WHERE coalesce(settled_at, created_at) > am
+                    UNION SELECT transaction_id FROM enriched, marks WHERE coalesce(resolved_at, opened_at) > dm)
+                SELECT * FROM ledger WHERE transaction_id IN (SELECT transaction_id FROM changed)"""
+        )
+        con.execute(
+            """CREATE OR REPLACE TABLE state AS
+               SELECT * FROM state WHERE transaction_id NOT IN (SELECT transaction_id FROM fresh)
+               UNION ALL SELECT * FROM fresh"""
+        )
+    return con.execute("SELECT * FROM state").fetchall()

@@ -65,3 +65,24 @@ def test_backfill_twice_is_stable_and_touches_one_month(spark, odd_dir):
     assert files("2024-06") == other_before
     march = full.ledger.filter(F.date_format("transaction_at", "yyyy-MM") == "2025-03")
     assert sum(v for k, v in once.items() if k[5].strftime("%Y-%m") == "2025-03") == march.count()
+
+
+def _bag_rows(rows):
+    from decimal import Decimal
+
+    return Counter(tuple(v.normalize() if isinstance(v, Decimal) else v for v in r) for r in rows)
+
+
+def test_daily_replay_equals_a_day_by_day_replay(spark, small_dir):
+    import datetime as dt
+
+    import brute
+    from ledgerline.plans import queries, replay
+
+    got = queries.ledger_daily_replay(spark, small_dir)
+    expected = brute.replay_daily_sql(small_dir, queries.REPLAY_FIRST_DAY, queries.REPLAY_LAST_DAY)
+    assert _bag_rows(got.collect()) == _bag_rows(expected)
+    store = _store(spark)
+    daily = replay.replay_ledger(spark, Pipeline.from_folder(spark, small_dir).raw, dt.date(2025, 3, 1), dt.date(2025, 4, 15), store)
+    mid = brute.replay_daily_sql(small_dir, dt.date(2025, 3, 1), dt.date(2025, 3, 20))
+    assert _bag_rows(replay.state_on(daily, dt.date(2025, 3, 20)).collect()) == _bag_rows(mid)
