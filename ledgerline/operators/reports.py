@@ -116,6 +116,30 @@ def merchant_activity(staged_merchants: DataFrame, revenue: DataFrame) -> DataFr
     )
 
 
+def cac_from_spend(staged_merchants: DataFrame, spend: DataFrame) -> DataFrame:
+    """Acquisition cost per merchant: each signup month's spend over the merchants it acquired.
+
+    ``spend`` holds ``cohort_month`` and ``spend_usd``; the result holds
+    ``merchant_id`` and ``cac_usd`` (NULL for cohorts without spend).
+    """
+    cohorts = staged_merchants.select("merchant_id", month_start("signup_date").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("_n"))
+    per = spend.groupBy("cohort_month").agg(F.sum("spend_usd").alias("_spend")).join(sizes, "cohort_month")
+    per = per.select("cohort_month", round_ratio(F.col("_spend"), F.col("_n"), 2, out_precision=24, num_scale=8, den_scale=0).alias("cac_usd"))
+    return cohorts.join(per, "cohort_month", "left").select("merchant_id", "cac_usd")
+
+
+def merchant_metrics_with_cac(staged_merchants: DataFrame, activity: DataFrame, cac: DataFrame) -> DataFrame:
+    """:func:`merchant_metrics` with a per-merchant acquisition cost instead of the placeholder."""
+    base = merchant_metrics(staged_merchants, activity).drop("assumed_cac_usd", "ltv_to_cac_ratio_placeholder")
+    joined = base.join(cac, "merchant_id", "left")
+    ratio = F.when(
+        F.col("cac_usd") > 0,
+        round_ratio(F.col("lifetime_net_revenue_usd"), F.col("cac_usd"), 2, out_precision=24, num_scale=8, den_scale=2),
+    )
+    return joined.withColumn("ltv_to_cac_ratio", ratio)
+
+
 def merchant_metrics(staged_merchants: DataFrame, activity: DataFrame, assumed_cac_usd: int = ASSUMED_CAC_USD) -> DataFrame:
     """Per merchant, idle ones included: cohort, activity span, lifetime net revenue, LTV/CAC."""
     lifetime = activity.groupBy("merchant_id").agg(

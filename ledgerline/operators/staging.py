@@ -113,12 +113,11 @@ def stage_settlements(raw: DataFrame) -> DataFrame:
     """One row per settlement leg, re-deliveries collapsed, currency upper-cased.
 
     Grouping by ``(transaction_id, settlement_id)`` instead of the leg id alone
-    gives the same rows (copies of a leg share its transaction). Legs are
-    hash-partitioned by transaction first: that one shuffle satisfies both
-    the grouping and the sort-merge join with transactions, which is planned
-    when neither side is small enough to broadcast.
+    gives the same rows (copies of a leg share its transaction). Re-deliveries
+    collapse in partial aggregation before the shuffle, so a key delivered
+    many times never reaches one task whole.
     """
-    latest = latest_per_key(raw.repartition("transaction_id"), ["transaction_id", "settlement_id"], ["loaded_at"])
+    latest = latest_per_key(raw, ["transaction_id", "settlement_id"], ["loaded_at"])
     return latest.select(
         "settlement_id",
         "transaction_id",

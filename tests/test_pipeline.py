@@ -82,3 +82,30 @@ def test_risk_model_scores_recent_charges_better_than_chance(spark, data_root):
         (F.col("transaction_type") == "charge") & (F.col("created_at") >= F.lit(queries.RISK_SCORE_FROM).cast("timestamp_ntz"))
     )
     assert stats[3] == recent.count()
+
+
+def test_tagged_columns_are_masked_and_views_published(spark):
+    from ledgerline.sources.views import mask_tagged, publish_view, tag_pii
+
+    # Made-up contact rows for the test.
+    df = tag_pii(spark.createDataFrame([("m1", "billing@x.example", "Alpha")], "id string, email string, name string"), "email")
+    masked = mask_tagged(df)
+    assert masked.first().email == "bi*****@x.example" and masked.first().name == "Alpha"
+    assert masked.schema["email"].metadata == {"pii": True}
+    publish_view(masked, "masked_contacts")
+    assert spark.sql("select email from masked_contacts").first()[0] == "bi*****@x.example"
+
+
+def test_cac_from_spend(spark, small_dir):
+    from decimal import Decimal
+
+    from ledgerline.operators import reports
+
+    p = Pipeline.from_folder(spark, small_dir)
+    months = [r[0] for r in p.merchants.select(F.trunc("signup_date", "month")).distinct().limit(3).collect()]
+    spend = spark.createDataFrame([(m, Decimal("300.00")) for m in months], "cohort_month date, spend_usd decimal(24,2)")
+    cac = reports.cac_from_spend(p.merchants, spend)
+    out = reports.merchant_metrics_with_cac(p.merchants, p.merchant_activity, cac)
+    assert out.count() == p.merchants.count()
+    with_cac = out.filter(F.col("cac_usd").isNotNull()).collect()
+    assert with_cac and all(r.cac_usd > 0 for r in with_cac)
