@@ -35,10 +35,26 @@ def _published(spark: SparkSession, job: str, table: str, df: DataFrame, partiti
 
 # -- staging ---------------------------------------------------------------
 
+def _staged_with_quarantine(spark: SparkSession, job: str, landed: DataFrame, columns: list[str]) -> DataFrame:
+    """Write a feed's landed records once, then publish its valid rows and its quarantine."""
+    store = TableStore(spark, new_run_root(spark, job))
+    store.write("landed", landed)
+    kept = store.read("landed")
+    store.write("quarantine", kept.filter(F.col("reject_reason").isNotNull()))
+    store.write(job, kept.filter(F.col("reject_reason").isNull()).select(*columns))
+    return store.read(job).select(*columns)
+
+
 def stage_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Latest valid delivery of each transaction, codes normalized, net amount derived."""
+    """Latest valid delivery of each transaction, codes normalized, net amount derived.
+
+    Records with invalid codes are written to the run's quarantine table with
+    their reason.
+    """
+    from ledgerline.operators.staging import STAGED_TRANSACTION_COLUMNS
+
     p = _pipeline(spark, source_dir)
-    return _published(spark, "stage_transactions", "stage_transactions", p.transactions)
+    return _staged_with_quarantine(spark, "stage_transactions", p.landed_transactions, STAGED_TRANSACTION_COLUMNS)
 
 
 def stage_settlements(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,9 +64,11 @@ def stage_settlements(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_disputes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current valid state of each dispute."""
+    """Current valid state of each dispute; invalid statuses go to the quarantine table."""
+    from ledgerline.operators.staging import STAGED_DISPUTE_COLUMNS
+
     p = _pipeline(spark, source_dir)
-    return _published(spark, "stage_disputes", "stage_disputes", p.disputes)
+    return _staged_with_quarantine(spark, "stage_disputes", p.landed_disputes, STAGED_DISPUTE_COLUMNS)
 
 
 def stage_fx_rates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,9 +78,19 @@ def stage_fx_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_merchants(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The merchant register with masked e-mail and normalized status."""
+    """The merchant register with masked e-mail and normalized status.
+
+    The raw e-mail is not written; merchants whose status is outside the
+    lifecycle values are written to the run's status report.
+    """
+    from ledgerline.operators.quality import check_merchant_status as status_report
+
     p = _pipeline(spark, source_dir)
-    return _published(spark, "stage_merchants", "stage_merchants", p.merchants)
+    store = TableStore(spark, new_run_root(spark, "stage_merchants"))
+    store.write("stage_merchants", p.merchants)
+    staged = store.read("stage_merchants").select(*p.merchants.columns)
+    store.write("merchant_status_report", status_report(staged))
+    return staged
 
 
 def staging_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
