@@ -26,6 +26,10 @@ class DuplicateSourceRows(ValueError):
     """An extract holds two different rows for one merchant."""
 
 
+# Message of the error raised inside the apply job for a merchant with several rows.
+DUPLICATE_MESSAGE = "extract has several different rows for merchant "
+
+
 def history_schema(staged_schema: StructType) -> StructType:
     return StructType(
         list(staged_schema.fields)
@@ -39,16 +43,12 @@ def staged_extract(raw_extract: DataFrame) -> DataFrame:
     return stage_merchants(raw_extract.select(*cols)).distinct()
 
 
-def assert_one_row_per_merchant(extract: DataFrame) -> None:
-    """Fail when an extract holds two different rows for one merchant."""
-    dupes = extract.groupBy("merchant_id").count().filter("count > 1").limit(5).collect()
-    if dupes:
-        ids = ", ".join(str(r["merchant_id"]) for r in dupes)
-        raise DuplicateSourceRows(f"extract has several different rows for merchants: {ids}")
-
-
 def scd2_apply(history: DataFrame, current: DataFrame, extracted_at: _dt.datetime) -> DataFrame:
-    """Apply one full extract ``current`` (staged, one row per merchant) taken at ``extracted_at``."""
+    """Apply one full extract ``current`` (staged, exact repeats removed) taken at ``extracted_at``.
+
+    A merchant with two different rows fails the job that evaluates the
+    result, inside the same pass that applies the extract.
+    """
     cols = STAGED_MERCHANT_COLUMNS
     at = F.lit(extracted_at).cast("timestamp_ntz")
     open_v = history.filter(F.col("valid_to").isNull())
@@ -56,7 +56,14 @@ def scd2_apply(history: DataFrame, current: DataFrame, extracted_at: _dt.datetim
     last_close = closed.groupBy("merchant_id").agg(F.max("valid_to").alias("_last_close"))
 
     o = open_v.select("merchant_id", F.struct(*[F.col(c) for c in cols + ["valid_from"]]).alias("_o"))
-    c = current.select("merchant_id", F.struct(*[F.col(x) for x in cols]).alias("_c"))
+    one = current.groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.max(F.struct(*[F.col(x) for x in cols])).alias("_c")
+    )
+    c = one.select(
+        "merchant_id",
+        F.when(F.col("_rows") > 1, F.raise_error(F.concat(F.lit(DUPLICATE_MESSAGE), F.col("merchant_id"))))
+        .otherwise(F.col("_c")).alias("_c"),
+    )
     j = o.join(c, "merchant_id", "full").join(last_close, "merchant_id", "left")
 
     def version(src: str, valid_from, valid_to):

@@ -32,12 +32,16 @@ def apply_extract(store: TableStore, extract: DataFrame, extracted_at: _dt.datet
     last = meta.get("applied_through")
     if last is not None and extracted_at < _dt.datetime.fromisoformat(last):
         return False
-    hist.assert_one_row_per_merchant(extract)
     previous = store.read(HISTORY_TABLE)
     if previous is None:
         previous = extract.sparkSession.createDataFrame([], hist.history_schema(extract.schema))
     nxt = hist.scd2_apply(previous.select(*hist.HISTORY_COLUMNS), extract, extracted_at)
-    store.write(HISTORY_TABLE, nxt, meta={"applied_through": extracted_at.isoformat()})
+    try:
+        store.write(HISTORY_TABLE, nxt, meta={"applied_through": extracted_at.isoformat()})
+    except Exception as err:
+        if hist.DUPLICATE_MESSAGE in str(err):
+            raise hist.DuplicateSourceRows(str(err).split(hist.DUPLICATE_MESSAGE)[-1].split()[0]) from err
+        raise
     return True
 
 

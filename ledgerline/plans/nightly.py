@@ -9,6 +9,8 @@ what was written and never undo a write.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import ledger as led
@@ -29,43 +31,61 @@ def _publish(store: TableStore, name: str, df: DataFrame, partition_by=None) ->
     return store.read(name).select(*df.columns)
 
 
+def _publish_all(store: TableStore, jobs: dict[str, DataFrame], partition_by=None) -> dict[str, DataFrame]:
+    """Publish independent tables concurrently; Spark schedules their jobs side by side."""
+    if len(jobs) == 1:
+        (name, df), = jobs.items()
+        return {name: _publish(store, name, df, partition_by)}
+    with ThreadPoolExecutor(max_workers=min(8, len(jobs))) as pool:
+        futures = {name: pool.submit(_publish, store, name, df, partition_by) for name, df in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def write_tables(p: Pipeline, store: TableStore, with_history: bool = True) -> dict[str, DataFrame]:
     """Build and publish every table of the daily run; return them as read back.
 
-    Later steps read the published copies, so each table is computed once
-    and downstream plans start from stored Parquet rather than the lineage.
+    Tables are written level by level of their dependencies, the tables of
+    one level concurrently. Later levels read the published copies, so each
+    table is computed once and downstream plans start from stored Parquet
+    rather than from the whole lineage.
     """
+    from ledgerline.operators import facts, reports, settlement
+
     out: dict[str, DataFrame] = {}
-    out["stage_transactions"] = _publish(store, "stage_transactions", p.transactions)
-    out["stage_settlements"] = _publish(store, "stage_settlements", p.settlements)
-    out["stage_disputes"] = _publish(store, "stage_disputes", p.disputes)
-    out["stage_fx_rates"] = _publish(store, "stage_fx_rates", p.fx_rates)
-    out["stage_merchants"] = _publish(store, "stage_merchants", p.merchants)
-    out["staging_quarantine"] = _publish(store, "staging_quarantine", p.quarantine)
-    out["processors"] = _publish(store, "processors", p.processors)
+    out.update(_publish_all(store, {
+        "stage_transactions": p.transactions,
+        "stage_settlements": p.settlements,
+        "stage_disputes": p.disputes,
+        "stage_fx_rates": p.fx_rates,
+        "stage_merchants": p.merchants,
+        "staging_quarantine": p.quarantine,
+        "processors": p.processors,
+    }))
     if with_history:
         out[HISTORY_TABLE] = snapshot_merchants(store, p.raw["merchant_extracts"], p.raw["merchants"])
-
-    from ledgerline.operators import facts, reports, settlement
-
-    settled = _publish(
-        store, "settle_transactions",
-        settlement.settle_transactions(out["stage_transactions"], out["stage_settlements"], out["processors"], out["stage_fx_rates"]),
-    )
-    enriched = _publish(store, "enrich_disputes", settlement.enrich_disputes(out["stage_disputes"], settled))
+    spine = facts.spine_for(out["stage_transactions"])
+    out.update(_publish_all(store, {
+        "settle_transactions": settlement.settle_transactions(
+            out["stage_transactions"], out["stage_settlements"], out["processors"], out["stage_fx_rates"],
+            small_lookups=p.small_lookups,
+        ),
+        "dim_merchant": facts.dim_merchant(out["stage_merchants"]),
+        "dim_processor": facts.dim_processor(out["processors"]),
+        "dim_date": facts.dim_date(spine),
+        "time_spine": facts.time_spine(spine),
+    }))
+    settled = out["settle_transactions"]
+    out.update(_publish_all(store, {
+        "enrich_disputes": settlement.enrich_disputes(out["stage_disputes"], settled),
+        "fct_transactions": facts.fct_transactions(settled),
+    }))
+    enriched = out["enrich_disputes"]
     previous = store.read(LEDGER_TABLE)
     if previous is None:
         ledger_df = led.build_ledger(settled, out["stage_disputes"])
     else:
         ledger_df = led.refresh_ledger(previous.select(*led.LEDGER_COLUMNS), settled, out["stage_disputes"], enriched)
-    out["build_ledger"] = _publish(store, LEDGER_TABLE, ledger_df)
-    out["fct_transactions"] = _publish(store, "fct_transactions", facts.fct_transactions(settled))
-    out["fct_disputes"] = _publish(store, "fct_disputes", facts.fct_disputes(enriched))
-    out["dim_merchant"] = _publish(store, "dim_merchant", facts.dim_merchant(out["stage_merchants"]))
-    out["dim_processor"] = _publish(store, "dim_processor", facts.dim_processor(out["processors"]))
-    spine = facts.spine_for(out["stage_transactions"])
-    out["dim_date"] = _publish(store, "dim_date", facts.dim_date(spine))
-    out["time_spine"] = _publish(store, "time_spine", facts.time_spine(spine))
+    out.update(_publish_all(store, {LEDGER_TABLE: ledger_df, "fct_disputes": facts.fct_disputes(enriched)}))
     revenue = reports.revenue_by_merchant_month(
         reports.monthly_transactions(out["fct_transactions"]),
         reports.monthly_ledger(out["build_ledger"]),
