@@ -26,6 +26,15 @@ def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
+def all_small(frames: list[DataFrame], limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether every frame holds at most ``limit`` rows, proven in one job."""
+    counts = None
+    for i, df in enumerate(frames):
+        c = df.limit(limit + 1).groupBy().count().select(F.lit(i).alias("i"), "count")
+        counts = c if counts is None else counts.unionByName(c)
+    return all(r["count"] <= limit for r in counts.collect())
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None,
                        known_small: bool | None = None) -> DataFrame:
     """Broadcast ``df`` when it is proven to hold at most ``limit`` rows.

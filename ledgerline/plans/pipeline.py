@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import facts, ledger, reports, settlement, staging
-from ledgerline.operators.common import is_small
+from ledgerline.operators.common import all_small
 from ledgerline.sources.readers import read_feeds
 
 # Feeds cut by load time, and the column that stamps each row's arrival.
@@ -43,16 +43,11 @@ class Pipeline:
         Registers (processors, merchants, extracts) are taken whole.
         """
         ts = F.lit(before).cast("timestamp_ntz")
-        raw = dict(self.raw)
+        raw = {name: self.raw[name] for name in self.raw}
         for name, col in ARRIVAL_COLUMNS.items():
             raw[name] = raw[name].filter(F.col(col) < ts)
         return Pipeline(self.spark, raw)
 
-    def with_feeds(self, **feeds: DataFrame) -> "Pipeline":
-        raw = dict(self.raw)
-        raw.update(feeds)
-        return Pipeline(self.spark, raw)
-
     # -- staging -------------------------------------------------------
     @cached_property
     def landed_transactions(self) -> DataFrame:
@@ -100,7 +95,7 @@ class Pipeline:
         Staged rates hold at most one row per raw rate row, so counting the
         raw feeds bounds both without running the staging aggregation.
         """
-        return is_small(self.raw["fx_rates"]) and is_small(self.raw["processors"])
+        return all_small([self.raw["fx_rates"], self.raw["processors"]])
 
     @cached_property
     def settled(self) -> DataFrame:

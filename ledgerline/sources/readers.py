@@ -43,9 +43,42 @@ def read_feed(spark: SparkSession, folder: str, name: str, fmt: str = "parquet")
     return df.select(*[f.name for f in declared.fields])
 
 
+class LazyFeeds(dict):
+    """Feeds of one folder, each read (and its schema checked) on first use."""
+
+    def __init__(self, spark: SparkSession, folder: str, names=None):
+        super().__init__()
+        self._spark, self._folder = spark, folder
+        self._names = list(names or FEED_SCHEMAS)
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        df = read_feed(self._spark, self._folder, name)
+        self[name] = df
+        return df
+
+    def keys(self):
+        return list(dict.fromkeys(list(self._names) + list(super().keys())))
+
+    def __iter__(self):
+        return iter(self.keys())
+
+    def items(self):
+        return [(k, self[k]) for k in self.keys()]
+
+    def values(self):
+        return [self[k] for k in self.keys()]
+
+    def copy(self) -> "LazyFeeds":
+        other = LazyFeeds(self._spark, self._folder, self._names)
+        dict.update(other, dict(super().items()))
+        return other
+
+
 def read_feeds(spark: SparkSession, folder: str, names=None) -> dict[str, DataFrame]:
-    """Read several feeds from one folder, keyed by feed name."""
-    return {n: read_feed(spark, folder, n) for n in (names or FEED_SCHEMAS)}
+    """The feeds of one folder keyed by name, each read with its declared schema on first use."""
+    return LazyFeeds(spark, folder, names)
 
 
 def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
