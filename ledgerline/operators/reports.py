@@ -186,6 +186,23 @@ def cohort_retention(staged_merchants: DataFrame, activity: DataFrame) -> DataFr
     )
 
 
+def cohort_revenue(activity: DataFrame) -> DataFrame:
+    """Net revenue of each signup cohort by month since signup, with its running total.
+
+    The running total is a window over one cohort's months (bounded by the
+    calendar), computed after aggregation.
+    """
+    from pyspark.sql import Window
+
+    per = (
+        activity.filter(F.col("months_since_signup") >= 0)
+        .groupBy("cohort_month", "months_since_signup")
+        .agg(F.count_distinct("merchant_id").alias("active_merchants"), F.sum("net_revenue_usd").cast(USD).alias("net_revenue_usd"))
+    )
+    w = Window.partitionBy("cohort_month").orderBy("months_since_signup").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per.withColumn("cumulative_net_revenue_usd", F.sum("net_revenue_usd").over(w).cast(USD))
+
+
 def top_merchants_by_gmv(txn_monthly: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` merchants with the largest GMV per month and their share of the month.
 

@@ -3,7 +3,7 @@
 Features are built with built-in column functions (amount, currency,
 processor, hour and weekday, merchant category, country, status and tenure);
 the label is whether any dispute names the transaction. Training, hold-out
-evaluation and scoring are split by creation time so the model is judged on
+evaluation and scoring are split by creation time so the model is evaluated on
 charges it never saw, and every step runs as Spark ML stages.
 """
 

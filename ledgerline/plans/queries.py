@@ -185,6 +185,11 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.cohort_retention(p.merchants, p.merchant_activity)
 
 
+def merchant_cohort_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue per signup cohort and month since signup, with the cohort's running total."""
+    return reports.cohort_revenue(_pipeline(spark, source_dir).merchant_activity)
+
+
 def top_merchants_by_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten largest merchants by GMV per month with their share."""
     return reports.top_merchants_by_gmv(_pipeline(spark, source_dir).monthly_transactions)
