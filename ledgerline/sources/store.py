@@ -81,9 +81,13 @@ class TableStore:
             stream.close()
         return json.loads(text)
 
-    def publish(self, table: str, paths: dict[str, str], meta: dict | None = None) -> int:
-        """Publish complete datasets as the next version of ``table``."""
-        for path in paths.values():
+    def publish(self, table: str, paths: dict[str, str], meta: dict | None = None, complete: list[str] | None = None) -> int:
+        """Publish complete datasets as the next version of ``table``.
+
+        Each location in ``complete`` (by default every path) must hold
+        Spark's commit marker; paths inside such a location need none.
+        """
+        for path in (paths.values() if complete is None else complete):
             if not self._fs.exists(self._Path(f"{path}/_SUCCESS")):
                 raise RuntimeError(f"refusing to publish incomplete output {path}")
         versions = self.versions(table)

@@ -81,12 +81,41 @@ def _tagged(spark: SparkSession, landing_dir: str, max_files: int | None) -> Dat
     return out
 
 
+_MONTH = "transaction_month"
+
+
+def _months_of(rows: DataFrame, at: str) -> DataFrame:
+    return rows.select(F.date_format(F.col(at), "yyyy-MM").alias(_MONTH)).distinct()
+
+
+def read_stream_ledger(store: TableStore) -> DataFrame | None:
+    """The streamed ledger: the union of its per-month datasets."""
+    manifest = store.manifest(LEDGER)
+    if manifest is None:
+        return None
+    months = [p for k, p in manifest["paths"].items() if k.startswith("m=")]
+    spark = store.spark
+    from ledgerline.operators.ledger import LEDGER_COLUMNS as cols
+
+    if not months:
+        return None
+    return spark.read.parquet(*months).select(*cols)
+
+
 def ledger_batch(spark: SparkSession, store: TableStore, batch: DataFrame, batch_id: int,
                  fx: DataFrame, processors: DataFrame) -> None:
-    """Store the batch's raw rows, re-derive every transaction it names, replace their entries."""
+    """Store the batch's raw rows, re-derive every transaction it names, replace their entries.
+
+    The ledger is kept as one dataset per transaction month. Only months that
+    can hold entries of the touched transactions are rewritten: the months of
+    every received delivery's creation time for those transactions. Other
+    months are carried into the new version by reference, so a batch costs
+    the months it touches, not the whole ledger.
+    """
     if batch_id <= last_batch(store, LEDGER):
         return
-    meta = store.meta(LEDGER)
+    manifest = store.manifest(LEDGER) or {"paths": {}, "meta": {}}
+    meta = manifest.get("meta", {})
     raw_parts = {t: list(meta.get("raw", {}).get(t, [])) for t in _FEEDS}
     batch = batch.persist()
     for tag in _FEEDS:
@@ -109,10 +138,25 @@ def ledger_batch(spark: SparkSession, store: TableStore, batch: DataFrame, batch
     feeds = {_FEEDS[t]: received(t) for t in _FEEDS}
     feeds.update({"fx_rates": fx, "processors": processors})
     fresh = Pipeline(spark, feeds).ledger.select(*LEDGER_COLUMNS)
-    previous = store.read(LEDGER, part="ledger")
-    nxt = _replace_keys(previous, fresh, touched_df, ["transaction_id"])
-    path = store.write_unpublished(LEDGER, nxt)
-    store.publish(LEDGER, {"ledger": path}, meta={"batch_id": batch_id, "raw": raw_parts})
+    months = [r[0] for r in _months_of(feeds["payment_transactions"], "created_at").collect() if r[0] is not None]
+    old_paths = {k: v for k, v in manifest["paths"].items() if k.startswith("m=")}
+    previous_parts = [old_paths[f"m={m}"] for m in months if f"m={m}" in old_paths]
+    if previous_parts:
+        previous = spark.read.parquet(*previous_parts).select(*LEDGER_COLUMNS)
+        kept = previous.join(touched_df, "transaction_id", "left_anti")
+        rewritten = kept.unionByName(fresh)
+    else:
+        rewritten = fresh
+    location = store.new_location(LEDGER)
+    rewritten.withColumn(_MONTH, F.date_format("transaction_at", "yyyy-MM")).write.mode("errorifexists").partitionBy(_MONTH).parquet(location)
+    paths = {k: v for k, v in old_paths.items() if k[2:] not in months}
+    written = store.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    fs = written.getFileSystem(store.spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(written):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{_MONTH}="):
+            paths[f"m={name.split('=', 1)[1]}"] = f"{location}/{name}"
+    store.publish(LEDGER, paths, meta={"batch_id": batch_id, "raw": raw_parts}, complete=[location])
 
 
 def stream_ledger_refresh(spark: SparkSession, landing_dir: str, store: TableStore, fx: DataFrame,
@@ -125,7 +169,7 @@ def stream_ledger_refresh(spark: SparkSession, landing_dir: str, store: TableSto
         stream, lambda df, bid: ledger_batch(spark, store, df, bid, fx_stored, proc_stored),
         f"{store.root}/_checkpoints/ledger",
     )
-    return store.read(LEDGER, part="ledger")
+    return read_stream_ledger(store)
 
 
 # -- daily volume -------------------------------------------------------------
