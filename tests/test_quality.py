@@ -37,19 +37,15 @@ def test_suite_counts_every_check(spark):
     assert got == {"unique:t.k": 1, "not_null:t.k": 1, "range:t.v": 1, "relationships:t.k": 2, "custom:t.v": 2}
 
 
-def test_standard_suite_has_the_declared_checks(spark):
-    empty = spark.createDataFrame([], "x int")
-    tables = {"fct_disputes": None, "fct_transactions": None, "stage_settlements": None, "stage_fx_rates": None, "build_ledger": None}
-    import ledgerline.plans.checks as checks_module
-
-    original_amounts, original_reconcile = quality.check_dispute_amounts, quality.reconcile_settlements
-    try:
-        checks_module.quality.check_dispute_amounts = lambda *a: empty
-        checks_module.quality.reconcile_settlements = lambda *a: empty.select(F.lit(True).alias("passed"))
-        names = [c.name for c in standard_checks(tables)]
-    finally:
-        checks_module.quality.check_dispute_amounts = original_amounts
-        checks_module.quality.reconcile_settlements = original_reconcile
+def test_standard_suite_has_the_declared_checks(spark, small_dir):
+    from ledgerline.plans.pipeline import Pipeline
+
+    p = Pipeline.from_folder(spark, small_dir)
+    tables = {
+        "fct_disputes": p.fct_disputes, "fct_transactions": p.fct_transactions,
+        "stage_settlements": p.settlements, "stage_fx_rates": p.fx_rates, "build_ledger": p.ledger,
+    }
+    names = [c.name for c in standard_checks(tables)]
     assert len(names) == len(set(names)) == 42
     for table, col in KEYED_TABLES:
         assert f"unique:{table}.{col}" in names and f"not_null:{table}.{col}" in names
