@@ -100,3 +100,73 @@ def test_status_as_of_picks_the_covering_version(spark):
     )
     got = dict(hist.status_as_of(events, history_rows).select("transaction_id", "merchant_status_at_txn").collect())
     assert got == {"t1": None, "t2": "suspended", "t3": "active", "t4": None, "t5": None}
+
+
+def _with_history(folder, body):
+    """Run ``body`` in DuckDB over the base expressions plus the brute-force history as ``hist``."""
+    import duckdb
+    import pandas as pd
+
+    from ledgerline.plans import sql
+
+    rows = brute.scd2_history(folder)
+    cols = ["merchant_id", "merchant_name", "merchant_email_masked", "category", "country", "signup_date", "status",
+            "source_last_modified", "valid_from", "valid_to"]
+    con = duckdb.connect()
+    for name in ("processors", "fx_rates", "merchants", "merchant_extracts", "payment_transactions", "settlements", "disputes"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    frame = pd.DataFrame(rows, columns=cols)
+    con.register("hist_frame", frame)
+    con.execute("CREATE TABLE hist AS SELECT merchant_id, status, CAST(valid_from AS TIMESTAMP) AS valid_from, CAST(valid_to AS TIMESTAMP) AS valid_to FROM hist_frame")
+    base = (sql._DIR / "_base.sql").read_text().rstrip()
+    return con.execute(base + "\n" + body).fetchall()
+
+
+AS_OF_SQL = """
+, t AS (SELECT DISTINCT transaction_id, merchant_id, created_at FROM fct_txn)
+SELECT t.transaction_id, t.merchant_id, t.created_at, h.status AS merchant_status_at_txn
+FROM t LEFT JOIN hist h ON h.merchant_id = t.merchant_id AND h.valid_from <= t.created_at
+     AND (h.valid_to IS NULL OR t.created_at < h.valid_to)
+"""
+
+BAD_DEBT_SQL = """
+, t AS (SELECT DISTINCT transaction_id, merchant_id, created_at FROM fct_txn),
+s AS (
+    SELECT t.transaction_id, h.status FROM t LEFT JOIN hist h ON h.merchant_id = t.merchant_id
+        AND h.valid_from <= t.created_at AND (h.valid_to IS NULL OR t.created_at < h.valid_to)
+)
+SELECT CAST(date_trunc('month', l.transaction_at) AS DATE) AS period_month, coalesce(s.status, 'unknown') AS merchant_status,
+       count(*)::BIGINT AS writeoff_entries, sum(l.bad_debt_writeoff_usd)::DECIMAL(24,8) AS bad_debt_writeoff_usd
+FROM ledger l LEFT JOIN s ON s.transaction_id = l.transaction_id
+WHERE l.revenue_category = 'bad_debt_writeoff'
+GROUP BY ALL
+"""
+
+TRANSITIONS_SQL = """
+, v AS (
+    SELECT merchant_id, valid_from, status,
+           lag(status) OVER (PARTITION BY merchant_id ORDER BY valid_from) AS from_status,
+           row_number() OVER (PARTITION BY merchant_id ORDER BY valid_from) AS n
+    FROM hist
+)
+SELECT CAST(date_trunc('month', valid_from) AS DATE) AS change_month, from_status, status AS to_status, count(*)::BIGINT AS versions
+FROM v WHERE n > 1 GROUP BY ALL
+"""
+
+
+@pytest.mark.parametrize(
+    "name, body",
+    [("merchant_status_as_of_transaction", AS_OF_SQL), ("bad_debt_by_merchant_status", BAD_DEBT_SQL),
+     ("merchant_status_transitions", TRANSITIONS_SQL)],
+)
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_history_reports_match_sql_over_the_history(spark, request, which, name, body):
+    from decimal import Decimal
+
+    folder = request.getfixturevalue(which)
+
+    def norm(row):
+        return tuple(v.normalize() if isinstance(v, Decimal) else v for v in row)
+
+    got = sorted((norm(r) for r in getattr(queries, name)(spark, folder).collect()), key=_key)
+    assert got == sorted((norm(r) for r in _with_history(folder, body)), key=_key)
