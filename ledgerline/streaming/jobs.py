@@ -31,16 +31,53 @@ def _replace_keys(current: DataFrame | None, fresh: DataFrame, touched: DataFram
 LANDED = "landed_transactions"
 
 
+def _month_paths(store: TableStore, table: str) -> dict[str, str]:
+    manifest = store.manifest(table)
+    return {} if manifest is None else {k: v for k, v in manifest["paths"].items() if k.startswith("m=")}
+
+
+def _publish_months(store: TableStore, table: str, rows: DataFrame, at: str, carried: dict[str, str], meta: dict) -> None:
+    """Write ``rows`` split by month of ``at`` to one new location; publish with the carried months."""
+    location = store.new_location(table)
+    rows.withColumn("_month", F.date_format(F.col(at), "yyyy-MM")).write.mode("errorifexists").partitionBy("_month").parquet(location)
+    jvm = store.spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(location)
+    fs = root.getFileSystem(store.spark.sparkContext._jsc.hadoopConfiguration())
+    paths = dict(carried)
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("_month="):
+            paths[f"m={name.split('=', 1)[1]}"] = f"{location}/{name}"
+    store.publish(table, paths, meta=meta, complete=[location])
+
+
 def ingest_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Upsert one batch of deliveries: a delivery wins only with a greater ``loaded_at``."""
+    """Upsert one batch of deliveries: a delivery wins only with a greater ``loaded_at``.
+
+    The landed table is kept per month of creation. Only months where the
+    batch's transactions live now or will live are read and rewritten; the
+    others are carried into the new version by reference.
+    """
     if batch_id <= last_batch(store, LANDED):
         return
-    landed = staging.land_transactions(batch)
-    previous = store.read(LANDED)
-    merged = landed if previous is None else latest_per_key(
-        previous.unionByName(landed), ["transaction_id"], ["loaded_at"]
-    )
-    store.write(LANDED, merged, meta={"batch_id": batch_id})
+    spark = batch.sparkSession
+    landed = staging.land_transactions(batch).persist()
+    months = _month_paths(store, LANDED)
+    keys = landed.select("transaction_id")
+    touched = {r[0] for r in landed.select(F.date_format("created_at", "yyyy-MM")).distinct().collect()}
+    if months:
+        current = spark.read.parquet(*months.values()).select("transaction_id", "created_at")
+        touched |= {
+            r[0] for r in current.join(keys, "transaction_id", "left_semi").select(F.date_format("created_at", "yyyy-MM")).distinct().collect()
+        }
+    previous_paths = [months[f"m={m}"] for m in touched if f"m={m}" in months]
+    merged = landed
+    if previous_paths:
+        previous = spark.read.parquet(*previous_paths).select(*landed.columns)
+        merged = latest_per_key(previous.unionByName(landed), ["transaction_id"], ["loaded_at"])
+    carried = {k: v for k, v in months.items() if k[2:] not in touched}
+    _publish_months(store, LANDED, merged, "created_at", carried, {"batch_id": batch_id})
+    landed.unpersist()
 
 
 def stream_ingest_transactions(spark: SparkSession, landing_dir: str, store: TableStore,
@@ -55,9 +92,14 @@ def stream_ingest_transactions(spark: SparkSession, landing_dir: str, store: Tab
     return staged_from(store)
 
 
+def landed_from(store: TableStore) -> DataFrame:
+    """All landed records (valid and rejected) across months."""
+    paths = list(_month_paths(store, LANDED).values())
+    return store.spark.read.parquet(*paths)
+
+
 def staged_from(store: TableStore) -> DataFrame:
-    landed = store.read(LANDED)
-    return landed.filter(F.col("reject_reason").isNull()).select(*staging.STAGED_TRANSACTION_COLUMNS)
+    return landed_from(store).filter(F.col("reject_reason").isNull()).select(*staging.STAGED_TRANSACTION_COLUMNS)
 
 
 # -- ledger refresh -------------------------------------------------------------
