@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +38,11 @@ def floor_div(value: Column, divisor: int) -> Column:
     return ((value - F.pmod(value, F.lit(divisor))) / F.lit(divisor)).cast("bigint")
 
 
+def ntz(value: _dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal, built from text so that no time zone is involved."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def day_of_week_sunday0(col: Column) -> Column:
     """Day of week with Sunday 0 and Saturday 6."""
     return F.dayofweek(col) - 1

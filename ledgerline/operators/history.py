@@ -18,6 +18,7 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from ledgerline.operators.common import broadcast_if_small
 from ledgerline.operators.staging import STAGED_MERCHANT_COLUMNS, stage_merchants
+from ledgerline.functions.dates import ntz
 
 HISTORY_COLUMNS = STAGED_MERCHANT_COLUMNS + ["valid_from", "valid_to"]
 
@@ -50,7 +51,7 @@ def scd2_apply(history: DataFrame, current: DataFrame, extracted_at: _dt.datetim
     result, inside the same pass that applies the extract.
     """
     cols = STAGED_MERCHANT_COLUMNS
-    at = F.lit(extracted_at).cast("timestamp_ntz")
+    at = ntz(extracted_at)
     open_v = history.filter(F.col("valid_to").isNull())
     closed = history.filter(F.col("valid_to").isNotNull()).select(*HISTORY_COLUMNS)
     last_close = closed.groupBy("merchant_id").agg(F.max("valid_to").alias("_last_close"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import FX_AMOUNT, USD, categorize_revenue, fx_gain_loss, recognize_bad_debt
 from ledgerline.operators.settlement import latest_dispute
+from ledgerline.functions.dates import ntz
 
 LEDGER_COLUMNS = [
     "transaction_id", "merchant_id", "processor_id", "transaction_type", "txn_currency",
@@ -64,7 +65,7 @@ def build_ledger(settled: DataFrame, disputes: DataFrame) -> DataFrame:
 
 def high_water_marks(ledger: DataFrame) -> DataFrame:
     """One row: the greatest dispute resolution and the greatest activity time in the ledger."""
-    floor = F.lit(MARK_FLOOR).cast("timestamp_ntz")
+    floor = ntz(MARK_FLOOR)
     return ledger.agg(
         F.coalesce(F.max("dispute_resolved_at"), floor).alias("dispute_mark"),
         F.coalesce(F.max(F.coalesce("settled_at", "transaction_at")), floor).alias("activity_mark"),

@@ -18,6 +18,7 @@ from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from ledgerline.functions.dates import ntz
 
 CATEGORICAL = ["currency", "processor_id", "category", "country", "merchant_status"]
 NUMERIC = ["log_amount", "hour_of_day", "day_of_week", "tenure_days"]
@@ -64,8 +65,8 @@ def train_and_score(features: DataFrame, train_before: _dt.datetime, score_from:
     Classes are weighted to balance the rare disputed label. Returns the
     scored recent charges with the hold-out area under the ROC curve.
     """
-    t1 = F.lit(train_before).cast("timestamp_ntz")
-    t2 = F.lit(score_from).cast("timestamp_ntz")
+    t1 = ntz(train_before)
+    t2 = ntz(score_from)
     train = features.filter(F.col("created_at") < t1)
     rate = train.agg(F.avg("label")).first()[0] or 0.0
     pos_w = (1.0 - rate) / rate if rate > 0 else 1.0

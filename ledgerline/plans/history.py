@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import history as hist
 from ledgerline.operators.staging import stage_merchants
 from ledgerline.sources.store import TableStore
+from ledgerline.functions.dates import ntz
 
 HISTORY_TABLE = "merchant_history"
 
@@ -49,7 +50,7 @@ def snapshot_merchants(store: TableStore, extracts: DataFrame, register: DataFra
                        register_at: _dt.datetime = REGISTER_EXTRACTED_AT) -> DataFrame:
     """Apply every periodic extract in time order, then the current register; return the history."""
     for at in extract_times(extracts):
-        one = extracts.filter(F.col("extracted_at") == F.lit(at).cast("timestamp_ntz"))
+        one = extracts.filter(F.col("extracted_at") == ntz(at))
         apply_extract(store, hist.staged_extract(one), at)
     if register is not None:
         apply_extract(store, stage_merchants(register).distinct(), register_at)

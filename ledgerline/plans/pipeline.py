@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import facts, ledger, reports, settlement, staging
 from ledgerline.operators.common import all_small
 from ledgerline.sources.readers import read_feeds
+from ledgerline.functions.dates import ntz
 
 # Feeds cut by load time, and the column that stamps each row's arrival.
 ARRIVAL_COLUMNS = {
@@ -42,7 +43,7 @@ class Pipeline:
 
         Registers (processors, merchants, extracts) are taken whole.
         """
-        ts = F.lit(before).cast("timestamp_ntz")
+        ts = ntz(before)
         raw = {name: self.raw[name] for name in self.raw}
         for name, col in ARRIVAL_COLUMNS.items():
             raw[name] = raw[name].filter(F.col(col) < ts)

@@ -16,6 +16,7 @@ from ledgerline.sources import load_csv
 from ledgerline.sources.readers import SchemaMismatch, read_feed
 from ledgerline.sources.schemas import DISPUTES
 from ledgerline.sources.store import TableStore, shared_root
+from ledgerline.functions.dates import ntz
 
 PUBLISHED = ["stage_transactions", "settle_transactions", "build_ledger", "revenue_by_merchant_month", "merchant_metrics", "dim_date"]
 
@@ -79,7 +80,7 @@ def test_risk_model_scores_recent_charges_better_than_chance(spark, data_root):
     assert 0 <= stats[0] <= stats[1] <= 1
     assert stats[2] > 0.5
     recent = Pipeline.from_folder(spark, str(data_root / "sf0.01")).transactions.filter(
-        (F.col("transaction_type") == "charge") & (F.col("created_at") >= F.lit(queries.RISK_SCORE_FROM).cast("timestamp_ntz"))
+        (F.col("transaction_type") == "charge") & (F.col("created_at") >= ntz(queries.RISK_SCORE_FROM))
     )
     assert stats[3] == recent.count()
 
