@@ -34,10 +34,14 @@ def write_state(store: TableStore, ledger: DataFrame, meta: dict | None = None)
 
 
 def read_state(store: TableStore) -> DataFrame | None:
+    """The published ledger state, without months that a backfill emptied."""
     path = store.location(LEDGER_TABLE)
     if path is None:
         return None
     df = store.spark.read.option("basePath", path).parquet(path)
+    emptied = store.meta(LEDGER_TABLE).get("empty_months", [])
+    if emptied:
+        df = df.filter(~F.col(MONTH_COLUMN).cast("string").isin(*emptied))
     return df.select(*[c for c in df.columns if c != MONTH_COLUMN])
 
 
@@ -59,18 +63,31 @@ def changed_entries(previous: DataFrame, full: Pipeline) -> DataFrame:
 def backfill_month(store: TableStore, full: Pipeline, month: str) -> DataFrame:
     """Replace the stored entries of transaction month ``month`` ('YYYY-MM') by a fresh build.
 
-    Uses dynamic partition overwrite on the published location: Spark stages
-    the month's new files and swaps only that partition at job commit.
+    The month is rebuilt once into a staging location, then swapped into the
+    published location with dynamic partition overwrite, which replaces only
+    that partition at job commit. A month whose rebuild has no entries is recorded as emptied in a newly
+    published manifest of the same location, and readers skip it; no stored
+    file is removed.
     """
     path = store.location(LEDGER_TABLE)
-    fresh = with_month(full.ledger).filter(F.col(MONTH_COLUMN) == month)
-    (
-        fresh.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH_COLUMN)
-        .format("parquet")
-        .save(path)
-    )
+    meta = dict(store.meta(LEDGER_TABLE))
+    staged = store.write_unpublished("backfill_month", with_month(full.ledger).filter(F.col(MONTH_COLUMN) == month))
+    rows = store.spark.read.parquet(staged)
+    emptied = set(meta.get("empty_months", []))
+    if rows.limit(1).isEmpty():
+        now_emptied = emptied | {month}
+    else:
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(MONTH_COLUMN)
+            .format("parquet")
+            .save(path)
+        )
+        now_emptied = emptied - {month}
+    if now_emptied != emptied:
+        meta["empty_months"] = sorted(now_emptied)
+        store.publish(LEDGER_TABLE, {"data": path}, meta=meta)
     return read_state(store)
 
 

@@ -86,3 +86,19 @@ def test_daily_replay_equals_a_day_by_day_replay(spark, small_dir):
     daily = replay.replay_ledger(spark, Pipeline.from_folder(spark, small_dir).raw, dt.date(2025, 3, 1), dt.date(2025, 4, 15), store)
     mid = brute.replay_daily_sql(small_dir, dt.date(2025, 3, 1), dt.date(2025, 3, 20))
     assert _bag_rows(replay.state_on(daily, dt.date(2025, 3, 20)).collect()) == _bag_rows(mid)
+
+
+def test_backfill_of_a_month_that_became_empty_hides_its_old_entries(spark, odd_dir):
+    import datetime as dt
+
+    full = Pipeline.from_folder(spark, odd_dir)
+    store = _store(spark)
+    incremental.write_state(store, full.cut(dt.datetime(2025, 7, 1)).ledger)
+    # Feeds without the month's transactions, as if they had been withdrawn at the source.
+    without = full.raw["payment_transactions"].filter(F.date_format("created_at", "yyyy-MM") != "2025-03")
+    emptied = Pipeline(spark, {**{k: full.raw[k] for k in full.raw}, "payment_transactions": without})
+    state = incremental.backfill_month(store, emptied, "2025-03")
+    assert state.filter(F.date_format("transaction_at", "yyyy-MM") == "2025-03").count() == 0
+    restored = incremental.backfill_month(store, full, "2025-03")
+    march = full.ledger.filter(F.date_format("transaction_at", "yyyy-MM") == "2025-03").count()
+    assert restored.filter(F.date_format("transaction_at", "yyyy-MM") == "2025-03").count() == march
