@@ -242,26 +242,46 @@ def _volume(rows: DataFrame) -> DataFrame:
 
 
 def volume_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Fold a batch into the first deliveries and recompute only the merchant-days it touches."""
+    """Fold a batch into the first deliveries and recompute only the merchant-days it touches.
+
+    Both states are kept per month of activity; only months holding the
+    batch's transactions (before or after the batch) or its merchant-days
+    are read and rewritten, the others are carried by reference.
+    """
     if batch_id <= last_batch(store, VOLUME):
         return
     spark = batch.sparkSession
-    incoming = _first_rows(batch)
-    previous = store.read(VOLUME, part="first")
-    merged = incoming if previous is None else _first_rows_from_firsts(previous.unionByName(incoming))
-    first_path = store.write_unpublished(FIRST, merged)
-    merged = spark.read.parquet(first_path)
+    incoming = _first_rows(batch).persist()
     ids = incoming.select("transaction_id")
-    touched_rows = merged.join(ids, "transaction_id", "left_semi").select(*_VOLUME_KEYS)
+    first_months = _month_paths(store, FIRST)
+    touched = {r[0] for r in incoming.select(F.date_format("activity_date", "yyyy-MM")).distinct().collect()}
+    if first_months:
+        where = spark.read.parquet(*first_months.values()).select("transaction_id", "activity_date")
+        touched |= {r[0] for r in where.join(ids, "transaction_id", "left_semi").select(F.date_format("activity_date", "yyyy-MM")).distinct().collect()}
+    old_paths = [first_months[f"m={m}"] for m in touched if f"m={m}" in first_months]
+    previous = spark.read.parquet(*old_paths).select(*incoming.columns) if old_paths else None
+    merged = incoming if previous is None else _first_rows_from_firsts(previous.unionByName(incoming))
+    _publish_months(store, FIRST, merged, "activity_date", {k: v for k, v in first_months.items() if k[2:] not in touched},
+                    {"batch_id": batch_id})
+    current_first = spark.read.parquet(*[p for k, p in _month_paths(store, FIRST).items() if k[2:] in touched]) \
+        if any(k[2:] in touched for k in _month_paths(store, FIRST)) else merged.limit(0)
+    days = current_first.join(ids, "transaction_id", "left_semi").select(*_VOLUME_KEYS)
     if previous is not None:
-        touched_rows = touched_rows.unionByName(previous.join(ids, "transaction_id", "left_semi").select(*_VOLUME_KEYS))
-    touched = spark.read.parquet(store.write_unpublished("touched_days", touched_rows.distinct()))
-    cond = merged["merchant_id"].eqNullSafe(touched["merchant_id"]) & (merged["activity_date"] == touched["activity_date"])
-    fresh = _volume(merged.join(touched, cond, "left_semi"))
-    current = store.read(VOLUME, part="volume")
-    nxt = _replace_keys(current, fresh, touched, _VOLUME_KEYS)
-    vol_path = store.write_unpublished(VOLUME, nxt)
-    store.publish(VOLUME, {"first": first_path, "volume": vol_path}, meta={"batch_id": batch_id})
+        days = days.unionByName(previous.join(ids, "transaction_id", "left_semi").select(*_VOLUME_KEYS))
+    touched_days = spark.read.parquet(store.write_unpublished("touched_days", days.distinct()))
+    cond = current_first["merchant_id"].eqNullSafe(touched_days["merchant_id"]) & (current_first["activity_date"] == touched_days["activity_date"])
+    fresh = _volume(current_first.join(touched_days, cond, "left_semi"))
+    volume_months = _month_paths(store, VOLUME)
+    day_months = {r[0] for r in touched_days.select(F.date_format("activity_date", "yyyy-MM")).distinct().collect()}
+    current_volume = [volume_months[f"m={m}"] for m in day_months if f"m={m}" in volume_months]
+    if current_volume:
+        current = spark.read.parquet(*current_volume).select(*fresh.columns)
+        nxt = _replace_keys(current, fresh, touched_days, _VOLUME_KEYS)
+    else:
+        nxt = fresh
+    _publish_months(store, VOLUME, nxt, "activity_date", {k: v for k, v in volume_months.items() if k[2:] not in day_months},
+                    {"batch_id": batch_id})
+    incoming.unpersist()
 
 
 def _first_rows_from_firsts(rows: DataFrame) -> DataFrame:
@@ -274,7 +294,8 @@ def stream_merchant_daily_volume(spark: SparkSession, landing_dir: str, store: T
     """Daily charge and refund volume per merchant, each transaction counted once by its first delivery."""
     stream = feed_stream(spark, landing_dir, "payment_transactions", max_files_per_trigger)
     run_available(stream, lambda df, bid: volume_batch(store, df, bid), f"{store.root}/_checkpoints/volume")
-    return store.read(VOLUME, part="volume")
+    paths = list(_month_paths(store, VOLUME).values())
+    return spark.read.parquet(*paths).select(*_VOLUME_KEYS, "charges", "refunds", "charge_amount_cents", "refund_amount_cents")
 
 
 # -- open dispute exposure ---------------------------------------------------------
