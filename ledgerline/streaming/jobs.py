@@ -303,21 +303,38 @@ def stream_merchant_daily_volume(spark: SparkSession, landing_dir: str, store: T
 EXPOSURE = "dispute_exposure"
 
 
+DISPUTE_STATES = "dispute_states"
+
+
 def exposure_batch(store: TableStore, batch: DataFrame, batch_id: int, merchants_of: DataFrame) -> None:
-    """Fold a batch of dispute deliveries into dispute states and recompute touched merchants."""
+    """Fold a batch of dispute deliveries into dispute states and recompute touched merchants.
+
+    Dispute states are kept per month of opening; only months holding the
+    batch's disputes are read and rewritten. The exposure table holds one row
+    per merchant and is replaced for the touched merchants.
+    """
     if batch_id <= last_batch(store, EXPOSURE):
         return
     spark = batch.sparkSession
-    landed = staging.land_disputes(batch)
-    previous = store.read(EXPOSURE, part="disputes")
-    merged = landed if previous is None else latest_per_key(previous.unionByName(landed), ["dispute_id"], ["loaded_at"])
-    disputes_path = store.write_unpublished("dispute_states", merged)
-    merged = spark.read.parquet(disputes_path)
+    landed = staging.land_disputes(batch).persist()
+    ids = landed.select("dispute_id")
+    months = _month_paths(store, DISPUTE_STATES)
+    touched_months = {r[0] for r in landed.select(F.date_format("opened_at", "yyyy-MM")).distinct().collect()}
+    if months:
+        where = spark.read.parquet(*months.values()).select("dispute_id", "opened_at")
+        touched_months |= {r[0] for r in where.join(ids, "dispute_id", "left_semi").select(F.date_format("opened_at", "yyyy-MM")).distinct().collect()}
+    old = [months[f"m={m}"] for m in touched_months if f"m={m}" in months]
+    merged = landed if not old else latest_per_key(
+        spark.read.parquet(*old).select(*landed.columns).unionByName(landed), ["dispute_id"], ["loaded_at"]
+    )
+    _publish_months(store, DISPUTE_STATES, merged, "opened_at", {k: v for k, v in months.items() if k[2:] not in touched_months},
+                    {"batch_id": batch_id})
+    states = spark.read.parquet(*_month_paths(store, DISPUTE_STATES).values())
     touched_txn = landed.select("transaction_id").distinct()
     touched = spark.read.parquet(
         store.write_unpublished("touched_merchants", merchants_of.join(touched_txn, "transaction_id", "left_semi").select("merchant_id").distinct())
     )
-    open_now = merged.filter(F.col("reject_reason").isNull() & (F.col("status") == "open")).join(merchants_of, "transaction_id")
+    open_now = states.filter(F.col("reject_reason").isNull() & (F.col("status") == "open")).join(merchants_of, "transaction_id")
     fresh = (
         open_now.join(touched, open_now["merchant_id"].eqNullSafe(touched["merchant_id"]), "left_semi")
         .groupBy("merchant_id")
@@ -325,7 +342,8 @@ def exposure_batch(store: TableStore, batch: DataFrame, batch_id: int, merchants
     )
     current = store.read(EXPOSURE, part="exposure")
     nxt = _replace_keys(current, fresh, touched, ["merchant_id"])
-    store.publish(EXPOSURE, {"disputes": disputes_path, "exposure": store.write_unpublished(EXPOSURE, nxt)}, meta={"batch_id": batch_id})
+    store.publish(EXPOSURE, {"exposure": store.write_unpublished(EXPOSURE, nxt)}, meta={"batch_id": batch_id})
+    landed.unpersist()
 
 
 def stream_open_dispute_exposure(spark: SparkSession, landing_dir: str, store: TableStore, staged_transactions: DataFrame,
