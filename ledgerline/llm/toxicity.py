@@ -121,7 +121,7 @@ class TextConvolution:
         return float(1 / (1 + np.exp(-np.clip(self.logit(features) + self.shifts[language(features)], -30, 30))))
 
 
-def _evidence(texts: list[np.ndarray], labels: np.ndarray, least: int = 4) -> np.ndarray:
+def _evidence(texts: list[np.ndarray], labels: np.ndarray, least: int = 3) -> np.ndarray:
     """Log-odds of the label for each bucket, 0 for those in fewer than ``least`` texts."""
     seen = np.zeros((2, BUCKETS))
     for features, label in zip(texts, labels):
@@ -133,13 +133,15 @@ def _evidence(texts: list[np.ndarray], labels: np.ndarray, least: int = 4) -> np
     return odds
 
 
-def fit(samples: list[tuple[bytes, int]], epochs: int = 3, rate: float = 0.05, seed: int = 7) -> TextConvolution:
+def fit(samples: list[tuple[bytes, int]], epochs: int | None = None, rate: float = 0.05, seed: int = 7) -> TextConvolution:
     """Fits the network to (text, label) pairs with per-parameter step sizes.
 
     Word vectors start from the log-odds of the label and change only for
     words seen in several texts, so single texts aren't learned by heart. A
-    quarter of the texts is kept back to find the cut-offs.
+    quarter of the texts is kept back to find the cut-offs. Small samples are
+    read more often, three times at least.
     """
+    epochs = epochs or min(8, max(3, 4_000 // max(1, len(samples))))
     random = np.random.default_rng(seed)
     texts, labels = [word_features(t) for t, _ in samples], np.array([y for _, y in samples], float)
     held_back = np.arange(len(texts)) % 4 == 3

@@ -41,14 +41,14 @@ def test_verdicts_of_typical_texts(spark):
 
 @pytest.mark.parametrize("model", ["toxicity", "quality"])
 def test_models_find_what_they_learned_in_new_texts(spark, data_root, model):
-    docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))
-    labels = spark.read.parquet(str(data_root / "sf0.01" / "labels.parquet"))
+    docs = spark.read.parquet(str(data_root / "sf0.1" / "documents.parquet"))
+    labels = spark.read.parquet(str(data_root / "sf0.1" / "labels.parquet"))
     if model == "toxicity":
         name, fitted, score = "toxic", toxicity.fit(toxicity.labelled_sample(docs, labels.where("doc_id % 3 > 0"), "toxic")), toxicity.score_toxicity
     else:
         name, fitted, score = "quality", passage_quality.fit_on(docs, labels.where("doc_id % 3 > 0")), passage_quality.score_quality
     tested = score(docs, fitted).join(labels.where("doc_id % 3 = 0"), "doc_id").collect()
     good, bad = ([r.score for r in tested if r[name] == y] for y in (1, 0))
-    assert sum((g > b) + (g == b) / 2 for g in good for b in bad) / len(good) / len(bad) > 0.85
+    assert sum((g > b) + (g == b) / 2 for g in good for b in bad) / len(good) / len(bad) > 0.9
     odd = spark.createDataFrame([(1, ""), (2, None), (3, "x " * 100_000), (4, "\x00")], "doc_id long, text string")
     assert all(0 <= r.score <= 1 for r in score(odd, fitted).collect())
