@@ -9,8 +9,8 @@ earlier ones can be emitted.
 ``Transducer`` turns this into an automaton. A state lists the unfinished
 tokens that the bytes read so far may belong to, each with the tokens decided
 before it but not yet emitted. States and steps are built when a text first
-needs them and then reused. When there are too many, they are dropped and
-built again on demand.
+needs them and then reused. There is a limit to how many are kept; later ones
+are built each time they are needed. The frequent ones come early.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import base64
 import codecs
 import hashlib
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import regex
@@ -29,9 +29,9 @@ from ledgerline.llm.common import each_text
 
 # Words with a leading space, numbers, punctuation and white space are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 200_000
+MAX_STATES = 150_000
 # Pieces whose tokens an encoder remembers; most pieces of a corpus are frequent words.
-MAX_PIECES = 300_000
+MAX_PIECES = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -101,8 +101,9 @@ class Transducer:
     def _state(self, configurations: tuple) -> tuple:
         found = self.states.get(configurations)
         if found is None:
-            ends = [self.vocabulary.ranks[t] for t in configurations[-1][1][1:]]
-            found = self.states[configurations] = ({}, ends, configurations)
+            found = ({}, [self.vocabulary.ranks[t] for t in configurations[-1][1][1:]], configurations)
+            if len(self.states) < self.max_states:
+                self.states[configurations] = found
         return found
 
     def _step(self, state: tuple, byte: int) -> tuple[tuple, list[int]]:
@@ -124,21 +125,32 @@ class Transducer:
         emitted = [words.ranks[t] for t in first[1:common + 1]]
         if common:
             following = [(o, d[common:]) for o, d in following]
-        if len(self.states) >= self.max_states:
-            self.states.clear()
-            self.start[0].clear()
-        step = state[0][byte] = (self._state(tuple(following)), emitted)
+        step = (self._state(tuple(following)), emitted)
+        if len(self.states) < self.max_states:
+            state[0][byte] = step
         return step
 
     def encode(self, piece: bytes) -> list[int]:
         """The ranks of the tokens of ``piece``."""
+        if not piece:
+            return []
         state, out = self.start, []
-        for byte in piece:
+        for byte in piece[:-1]:
             step = state[0].get(byte) or self._step(state, byte)
             state = step[0]
             if step[1]:
                 out += step[1]
-        return out + state[1]
+        step = state[0].get(piece[-1])
+        return out + (step[1] + step[0][1] if step else self._ending(state, piece[-1:]))
+
+    def _ending(self, state: tuple, last: bytes) -> list[int]:
+        """The remaining tokens when ``last`` ends the piece; a state is not worth building for that."""
+        words = self.vocabulary
+        for open_token, decided in state[2]:
+            token = open_token + last
+            if token in words.ranks and (decided[-1] is None or words.fits(decided[-1], token)):
+                return [words.ranks[t] for t in (*decided[1:], token)]
+        raise ValueError(f"the vocabulary lacks the byte {last!r}")
 
 
 class Encoder:
@@ -154,9 +166,7 @@ class Encoder:
         text = piece.encode()
         rank = self.vocabulary.ranks.get(text)
         ids = self.transducer.encode(text) if rank is None else [rank]
-        if len(self.known) >= MAX_PIECES:
-            self.known.clear()
-        if len(piece) <= 64:
+        if len(piece) <= 64 and len(self.known) < MAX_PIECES:
             self.known[piece] = ids
         return ids
 
@@ -167,12 +177,12 @@ class Encoder:
             ids += known(piece) or encode(piece)
         return ids
 
-    def decode(self, ids: Iterable[int], tokens_per_step: int = 8_192) -> Iterator[str]:
+    def decode(self, ids: Sequence[int], tokens_per_step: int = 8_192) -> Iterator[str]:
         """The text in steps; bytes of a character that a step leaves unfinished wait for the next one."""
         characters = codecs.getincrementaldecoder("utf-8")("replace")
-        tokens, ids = self.vocabulary.tokens, list(ids)
+        tokens, ids = self.vocabulary.tokens, np.asarray(ids)
         for at in range(0, len(ids), tokens_per_step):
-            yield characters.decode(b"".join([tokens[i] for i in ids[at:at + tokens_per_step]]))
+            yield characters.decode(b"".join([tokens[i] for i in ids[at:at + tokens_per_step].tolist()]))
         yield characters.decode(b"", final=True)
 
 
@@ -197,12 +207,12 @@ def round_trip(docs: DataFrame, rank_file: str, with_ids: bool = False) -> DataF
         encoder = open_encoder(rank_file)
 
         def digests(text: bytes) -> tuple:
-            ids = encoder.encode(text.decode("utf-8", "replace"))
+            ids = np.array(encoder.encode(text.decode("utf-8", "replace")), "<u4")
             decoded = hashlib.sha256()
             for part in encoder.decode(ids):
                 decoded.update(part.encode())
-            found = (len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), decoded.hexdigest())
-            return (*found, ids) if with_ids else found
+            found = (len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), decoded.hexdigest())
+            return (*found, ids.astype(np.int32)) if with_ids else found
 
         return digests
 

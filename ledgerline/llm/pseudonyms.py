@@ -20,14 +20,16 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "secret": r"""(?<=\b(?:token|secret|password|passwd|api_key|apikey|access_key)["']?\s{0,2}[:=]\s{0,2}["']?)[A-Za-z0-9_/+-]{12,}+=*+""",
+    "secret": r"""(?<![A-Za-z0-9_/+-])(?=[A-Za-z0-9_/+-]{12})(?<=\b(?:token|secret|password|passwd|api_key|apikey|access_key)["']?\s{0,2}[:=]\s{0,2}["']?)[A-Za-z0-9_/+-]++=*+""",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "date": r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])",
     "ssn": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
     "phone": r"(?<![\d(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)|(?<!\d)\+\d{2,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
     "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
 }
-_ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# Most characters can't begin a number, so they are tested against two patterns only.
+_NUMBERS = "|".join(f"(?:{p})" for kind, p in PATTERNS.items() if kind not in ("email", "secret"))
+_ANY = f"{PATTERNS['email']}|{PATTERNS['secret']}|(?=[\\d+(])(?:{_NUMBERS})"
 
 
 def permute(value: Column, left_size: int | Column, right_size: int | Column, key: str, kind: str) -> Column:
@@ -123,4 +125,4 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     found = F.regexp_extract_all(text, F.lit(_ANY), F.lit(0))
     between = F.split(text, _ANY, -1)
     new = F.concat(F.transform(found, lambda value: pseudonym(value, key)), F.array(F.lit("")))
-    return docs.withColumn("text", F.when(F.size(between) > 1, F.array_join(F.zip_with(between, new, lambda gap, value: F.concat(gap, value)), "")).otherwise(text))
+    return docs.withColumn("text", F.array_join(F.zip_with(between, new, lambda gap, value: F.concat(gap, value)), ""))

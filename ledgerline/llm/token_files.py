@@ -15,12 +15,14 @@ before it, a prefix sum over one row per part.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,8 +30,14 @@ from tokenizers import Tokenizer
 
 from ledgerline.llm.common import texts
 
-# Words whose ids a worker remembers.
-MAX_WORDS = 400_000
+# Words whose ids a worker remembers; the frequent ones come early.
+MAX_WORDS = 1_000_000
+# How such tokenizers split text before BPE, and the characters that stand for bytes in their vocabulary:
+# printable ones for themselves, the others from U+0100 on.
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_find_pieces = regex.compile(_PIECES).findall
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_NAMES = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 PART_COLUMNS = "part int, documents long, ids long"
 
 
@@ -37,14 +45,39 @@ class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, remembering the ids of words.
 
     No token of such a vocabulary crosses a space or line end, so the ids of
-    a text are those of its words in order.
+    a text are those of its words in order. Words in Latin letters skip the
+    library's slower steps before its BPE model when ``_PIECES`` is how the
+    tokenizer splits them.
     """
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, list[int]] = {}
+        self.splits_alike = json.loads(self.tokenizer.to_str())["pre_tokenizer"].get("pretokenizers", [{}])[0].get("pattern") == {"Regex": _PIECES}
+
+    def _latin(self, word: str) -> bytes:
+        """The ids of a word in composed Latin characters, from those of its letters, digits and symbols."""
+        ids = []
+        for piece in _find_pieces(word.lower()):
+            found = self.pieces.get(piece)
+            if found is None:
+                found = [t.id for t in self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(_BYTE_NAMES))]
+                if len(self.pieces) < MAX_WORDS // 2:
+                    self.pieces[piece] = found
+            ids += found
+        return np.array(ids, self.width).tobytes()
+
+    def _words(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word."""
+        latin = {w for w in words if self.splits_alike and w.isprintable() and (w.isascii() or max(w) < "\u0250")}
+        other = [w for w in words if w not in latin]
+        found = {w: self._latin(w) for w in latin}
+        for word, encoded in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            found[word] = np.array(encoded.ids, self.width).tobytes()
+        return found
 
     def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
         """The ids of each text and ``end_id`` after them."""
@@ -52,17 +85,29 @@ class WordEncoder:
         for text in texts:
             words = text.replace("\n", " ").split(" ")
             new = [w for w in set(words) if w not in self.known]
-            if len(self.known) + len(new) > MAX_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, self.width).tobytes()
-            known = self.known
-            ids = b"".join([known[w] for w in words])
+            found = self._words(new) if new else {}
+            if len(self.known) < MAX_WORDS:
+                self.known |= found
+                found = self.known
+            elif new:
+                found |= {w: self.known[w] for w in words if w not in found}
+            else:
+                found = self.known
+            ids = b"".join([found[w] for w in words])
             out.append(np.frombuffer(ids + np.array([end_id], self.width).tobytes(), self.width))
         return out
 
 
+_ENCODERS: dict[str, WordEncoder] = {}
+
+
+def open_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of a tokenizer file; each Python worker builds it once."""
+    if tokenizer_file not in _ENCODERS:
+        _ENCODERS[tokenizer_file] = WordEncoder(tokenizer_file)
+    return _ENCODERS[tokenizer_file]
+
+
 def _write(path: str, data: bytes) -> None:
     """Writes under a name of its own first, so that a repeated task never leaves half a file."""
     with open(temporary := f"{path}.{os.getpid()}-{TaskContext.get().taskAttemptId()}", "wb") as file:
@@ -114,7 +159,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     os.makedirs(path)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = WordEncoder(tokenizer_file), None
+        encoder, part = open_encoder(tokenizer_file), None
         for batch in batches:
             if len(batch):
                 part = part or _Part(path, TaskContext.get().partitionId())

@@ -31,7 +31,7 @@ def test_tokens_equal_those_of_the_library(spark):
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
-def test_states_are_rebuilt_after_being_dropped():
+def test_a_limit_on_states_changes_no_tokens():
     ranks = byte_bpe.read_ranks(queries.vocabulary_file(queries.RANK_FILE))
     words = byte_bpe.Vocabulary(ranks)
     small, large = byte_bpe.Transducer(words, max_states=20), byte_bpe.Transducer(words)
