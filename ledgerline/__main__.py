@@ -46,6 +46,8 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(50, truncate=False)
+    if args.job == "nightly_build" and result.where("failures > 0").limit(1).count():
+        return 1  # everything is written, but the run counts as failed
     return 0
 
 

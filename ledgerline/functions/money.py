@@ -36,10 +36,6 @@ def fx_gain_loss(transaction_usd: Column, settled_usd: Column) -> Column:
     return F.round(settled_usd - transaction_usd, 2).cast(FX_AMOUNT)
 
 
-def _scale_of(dt) -> int:
-    return dt.scale if isinstance(dt, DecimalType) else 0
-
-
 def round_ratio(
     numerator: Column,
     denominator: Column,
@@ -55,7 +51,8 @@ def round_ratio(
     unscaled integers: with N and D the unscaled values,
     ``q = N * 10**(places + den_scale - num_scale) / D`` and the rounded result
     is ``sign * floor((2|q_num| + |D|) / (2|D|))``, where the floor is taken
-    with an exact remainder. NULL when either input is NULL or D is 0.
+    with an exact remainder. NULL when either input is NULL, D is 0, or the
+    result has more digits than its type.
     """
     shift = places + den_scale - num_scale
     n = numerator.cast(DecimalType(38, num_scale))
@@ -72,6 +69,6 @@ def round_ratio(
     bottom = (den * F.lit(2)).cast(DecimalType(38, 0))
     quotient = ((top - top % bottom) / bottom).cast(DecimalType(38, 0))
     sign = F.when((n_int < 0) != (d_int < 0), F.lit(-1)).otherwise(F.lit(1))
-    signed = (quotient * sign).cast(DecimalType(out_precision, 0))
+    signed = (quotient * sign).try_cast(DecimalType(out_precision, 0))
     unit = F.lit(Decimal(1).scaleb(-places)).cast(DecimalType(places + 1, places))
     return F.when(d_int != 0, (signed * unit).cast(DecimalType(out_precision, places)))

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
-from ledgerline.operators.common import broadcast_if_small
 from ledgerline.operators.staging import STAGED_MERCHANT_COLUMNS, stage_merchants
 from ledgerline.functions.dates import ntz
 
@@ -90,11 +89,10 @@ def status_as_of(events: DataFrame, history: DataFrame, at: str = "created_at")
     """Add ``merchant_status_at_txn``: the status of the version covering each event's time.
 
     An equi-join on ``merchant_id`` with the interval as a join condition.
-    Versions never overlap, so at most one matches. The history side is
-    broadcast only when its size is checked to be small; otherwise adaptive
+    Versions never overlap, so at most one matches. Adaptive
     execution splits a merchant holding many events across tasks.
     """
-    versions = broadcast_if_small(
+    versions = (
         history.select(
             F.col("merchant_id").alias("_m"), F.col("valid_from").alias("_from"),
             F.col("valid_to").alias("_to"), F.col("status").alias("merchant_status_at_txn"),

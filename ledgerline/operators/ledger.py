@@ -114,9 +114,10 @@ def refresh_ledger(previous: DataFrame, settled: DataFrame, disputes: DataFrame,
 
     Changed keys come from the marks of ``previous``; their entries are
     re-derived from *all* of each key's disputes, not only those past the mark.
+    Columns that ``previous`` lacks are added, and columns only it has stay.
     """
     keys = changed_keys(settled, enriched, high_water_marks(previous)).select("transaction_id")
     fresh = build_ledger(
         settled.join(keys, "transaction_id", "left_semi"), disputes.join(keys, "transaction_id", "left_semi")
     )
-    return upsert(previous, fresh, "transaction_id").select(*LEDGER_COLUMNS)
+    return upsert(previous, fresh, "transaction_id")

@@ -202,8 +202,8 @@ def query_metrics(
 ) -> DataFrame:
     """Aggregate named metrics (or bare measures) at one grouping.
 
-    ``group_by`` items are ``metric_time__<grain>``, an entity key column such
-    as ``merchant_id``, a dimension local to each fact (``txn_currency``), or
+    ``group_by`` items are ``metric_time__<grain>``, an entity such as
+    ``merchant`` or its key column ``merchant_id``, a dimension local to each fact (``txn_currency``), or
     ``<entity>__<dimension>`` reached through the entity's own model
     (``merchant__category``). ``where`` is a predicate over group-by style
     names listed in ``where_dimensions``; it keeps fact rows, before grouping.
@@ -244,6 +244,21 @@ def query_metrics(
     return result
 
 
+def _lookup(models: dict[str, SemanticModel], entity: str, dim: str, key: str) -> DataFrame:
+    """One row per entity with its value of a dimension, from the model of that entity that has it.
+
+    A fact may hold several rows of an entity, such as the legs of a
+    transaction. The query fails if they disagree on the dimension.
+    """
+    own = [m for m in models.values() if m.primary_entity == entity]
+    target = next((m for m in own if dim in m.dimensions or dim in m.entities.values()), None)
+    if target is None:
+        raise ValueError(f"{entity!r} has no dimension {dim!r}")
+    low, high = F.min(dim), F.max(dim)
+    value = F.when(low != high, F.raise_error(F.lit(f"several values of {entity}__{dim} for one {entity}"))).otherwise(high)
+    return target.frame.groupBy(F.col(target.entities[entity]).alias(key)).agg(value.alias(f"{entity}__{dim}"))
+
+
 def _aggregate_fact(models, model: SemanticModel, wanted, dims_needed, keys, where) -> DataFrame:
     """Bucket, filter and aggregate one fact to the requested keys."""
     df = model.frame
@@ -255,6 +270,8 @@ def _aggregate_fact(models, model: SemanticModel, wanted, dims_needed, keys, whe
             if grain not in GRAINS:
                 raise ValueError(f"unknown time grain in {d!r}")
             local_cols.append(period_start(F.col(model.time_column), grain).alias(d))
+        elif d in model.entities:
+            local_cols.append(F.col(model.entities[d]).alias(d))
         elif d in model.entities.values() or d in model.dimensions:
             local_cols.append(F.col(d))
         elif "__" in d:
@@ -281,12 +298,8 @@ def _aggregate_fact(models, model: SemanticModel, wanted, dims_needed, keys, whe
     rows = df.select(*local_cols, *[F.col(k) for k in entity_keys if k not in dims_needed], *measure_cols)
     agg = rows.groupBy(*pre_keys).agg(*[F.sum(n).alias(n) for n in names])
     for entity, dims in joins.items():
-        key = model.entities[entity]
-        target = next(m for m in models.values() if m.primary_entity == entity)
-        lookup = target.frame.select(
-            F.col(target.entities[entity]).alias(key), *[F.col(x).alias(f"{entity}__{x}") for x in dims]
-        )
-        agg = agg.join(lookup, key, "left")
+        for dim in dims:
+            agg = agg.join(_lookup(models, entity, dim, model.entities[entity]), model.entities[entity], "left")
     if where is not None:
         agg = agg.filter(where)
     if joins or where is not None:

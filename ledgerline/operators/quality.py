@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerline.functions import FX_AMOUNT, USD, cents_to_amount
-from ledgerline.operators.common import broadcast_if_small
 from ledgerline.operators.settlement import attach_usd_rate
 
 # Tolerance of the settled-USD reconciliation, in USD.
@@ -154,7 +153,7 @@ def check_settlement_legs(settlements: DataFrame) -> DataFrame:
 
 def check_fx_coverage(transactions: DataFrame, settlements: DataFrame, fx: DataFrame) -> DataFrame:
     """Non-USD amounts that would be converted at the default rate because no rate exists."""
-    rates = broadcast_if_small(fx.select(F.col("currency").alias("_c"), F.col("rate_date").alias("_d")))
+    rates = fx.select(F.col("currency").alias("_c"), F.col("rate_date").alias("_d"))
     t = transactions.filter(F.col("currency").isNotNull() & (F.col("currency") != "USD")).select(
         F.lit("payment_transactions").alias("source_table"), F.col("transaction_id").alias("record_id"),
         "currency", F.to_date("created_at").alias("rate_date"),

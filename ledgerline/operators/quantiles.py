@@ -15,10 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.common import broadcast_if_small
 
 BUCKETS = 65536
-MAX_PASSES = 8
 
 
 def nearest_rank(df: DataFrame, group_cols: list[str], value_col: str, percents: dict[str, int]) -> DataFrame:
@@ -29,7 +27,7 @@ def nearest_rank(df: DataFrame, group_cols: list[str], value_col: str, percents:
     ceil(p * n / 100). Returns the group columns, ``rows`` (n) and one column
     per entry of ``percents``. NULL values are ignored.
     """
-    data = df.select(*group_cols, F.col(value_col).cast("bigint").alias("_v")).filter(F.col("_v").isNotNull())
+    data = df.select(*group_cols, F.col(value_col).cast("bigint").alias("_v")).filter(F.col("_v").isNotNull()).checkpoint(eager=True)
     stats = data.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("rows"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     )
@@ -40,17 +38,14 @@ def nearest_rank(df: DataFrame, group_cols: list[str], value_col: str, percents:
     targets = stats.select(*group_cols, "rows", "_lo", "_hi", F.explode(wanted).alias("_t")).select(
         *group_cols, "rows", F.col("_t._q").alias("_q"), F.col("_t._r").alias("_r"), "_lo", "_hi"
     ).checkpoint(eager=True)
-    for _ in range(MAX_PASSES):
-        if targets.filter(F.col("_lo") != F.col("_hi")).limit(1).count() == 0:
-            break
+    while targets.filter(F.col("_lo") != F.col("_hi")).limit(1).count():
         targets = _narrow(data, targets, group_cols).checkpoint(eager=True)
     return targets.groupBy(*group_cols, "rows").pivot("_q", list(percents)).agg(F.first("_lo"))
 
 
 def _narrow(data: DataFrame, targets: DataFrame, group_cols: list[str]) -> DataFrame:
-    t = broadcast_if_small(targets)
     width = ((F.col("_hi") - F.col("_lo")) / BUCKETS).cast("bigint") + 1
-    rows = data.join(t, group_cols).filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+    rows = data.join(targets, group_cols).filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
     counts = rows.groupBy(*group_cols, "rows", "_q", "_r", "_lo", "_hi", ((F.col("_v") - F.col("_lo")) / width).cast("bigint").alias("_b")).agg(
         F.count(F.lit(1)).alias("_c")
     )

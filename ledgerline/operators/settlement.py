@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import AMOUNT, RATE, cents_to_amount, settlement_status, to_usd
-from ledgerline.operators.common import broadcast_if_small
 
 SETTLED_COLUMNS = [
     "transaction_id", "merchant_id", "processor_id", "processor_name", "transaction_type",
@@ -21,24 +20,19 @@ ENRICHED_DISPUTE_COLUMNS = [
 ]
 
 
-def attach_usd_rate(
-    df: DataFrame, fx: DataFrame, currency: str, at: str, out: str, default=1, checked: bool = False
-) -> DataFrame:
+def attach_usd_rate(df: DataFrame, fx: DataFrame, currency: str, at: str, out: str, default=1) -> DataFrame:
     """Add ``out``, the USD rate of ``currency`` on the calendar day of ``at``.
 
     An exact-day left lookup. A missing rate (USD has none) becomes ``default``
     (1 for conversion, or None to leave it NULL). Staged FX rates hold one row
-    per currency and day, so the lookup never multiplies rows; their size is
-    bounded by currencies times calendar days, checked before broadcasting
-    (``checked=True`` when the caller already passes a checked broadcast).
+    per currency and day, so the lookup never multiplies rows. Spark
+    broadcasts them by their size, which currencies and calendar days bound.
     """
     rates = fx.select(
         F.col("currency").alias(f"_{out}_cur"),
         F.col("rate_date").alias(f"_{out}_day"),
         F.col("usd_rate").alias(f"_{out}_rate"),
     )
-    if not checked:
-        rates = broadcast_if_small(rates)
     cond = (F.col(currency) == F.col(f"_{out}_cur")) & (F.to_date(F.col(at)) == F.col(f"_{out}_day"))
     joined = df.join(rates, cond, "left")
     rate: Column = F.col(f"_{out}_rate")
@@ -49,25 +43,24 @@ def attach_usd_rate(
 
 def settle_transactions(
     transactions: DataFrame, settlements: DataFrame, processors: DataFrame, fx: DataFrame,
-    small_lookups: bool | None = None,
 ) -> DataFrame:
     """One row per transaction and settlement leg, with native and USD amounts.
 
     Transactions of a NULL or unknown processor are dropped (inner lookup of
-    the processor register, which is small and broadcast). Legs join by
+    the processor register). Legs join by
     ``transaction_id``; a transaction without legs keeps one row with NULL
-    settlement columns. Both FX lookups are broadcast and add the rate in
-    place, so the big sides are shuffled once, by transaction.
+    settlement columns. Both FX lookups add the rate in place, and Spark
+    broadcasts them by their size, so the big sides are shuffled once, by transaction.
     """
-    procs = broadcast_if_small(processors.select("processor_id", "processor_name"))
+    procs = processors.select("processor_id", "processor_name")
     txn = transactions.join(procs, "processor_id", "inner")
-    fx = broadcast_if_small(fx.select("currency", "rate_date", "usd_rate"), known_small=small_lookups)
-    txn = attach_usd_rate(txn, fx, "currency", "created_at", "_txn_rate", checked=True)
+    fx = fx.select("currency", "rate_date", "usd_rate")
+    txn = attach_usd_rate(txn, fx, "currency", "created_at", "_txn_rate")
     legs = settlements.select(
         "transaction_id", "settlement_id", "settled_at", "settlement_currency", "payout_id", "settled_amount_cents"
     )
     joined = txn.join(legs, "transaction_id", "left")
-    joined = attach_usd_rate(joined, fx, "settlement_currency", "settled_at", "_stl_rate", checked=True)
+    joined = attach_usd_rate(joined, fx, "settlement_currency", "settled_at", "_stl_rate")
     gross = cents_to_amount(F.col("gross_amount_cents"))
     fee = cents_to_amount(F.col("fee_amount_cents"))
     net = cents_to_amount(F.col("net_amount_cents"))

@@ -9,6 +9,7 @@ what was written and never undo a write.
 
 from __future__ import annotations
 
+import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,12 @@ def _publish_all(store: TableStore, jobs: dict[str, DataFrame], partition_by=Non
         return {name: f.result() for name, f in futures.items()}
 
 
-def write_tables(p: Pipeline, store: TableStore, with_history: bool = True) -> dict[str, DataFrame]:
+def _now() -> _dt.datetime:
+    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+
+
+def write_tables(p: Pipeline, store: TableStore, with_history: bool = True,
+                 run_at: _dt.datetime | None = None) -> dict[str, DataFrame]:
     """Build and publish every table of the daily run; return them as read back.
 
     Tables are written level by level of their dependencies, the tables of
@@ -62,12 +68,11 @@ def write_tables(p: Pipeline, store: TableStore, with_history: bool = True) -> d
         "processors": p.processors,
     }))
     if with_history:
-        out[HISTORY_TABLE] = snapshot_merchants(store, p.raw["merchant_extracts"], p.raw["merchants"])
+        out[HISTORY_TABLE] = snapshot_merchants(store, p.raw["merchant_extracts"], p.raw["merchants"], run_at or _now())
     spine = facts.spine_for(out["stage_transactions"])
     out.update(_publish_all(store, {
         "settle_transactions": settlement.settle_transactions(
             out["stage_transactions"], out["stage_settlements"], out["processors"], out["stage_fx_rates"],
-            small_lookups=p.small_lookups,
         ),
         "dim_merchant": facts.dim_merchant(out["stage_merchants"]),
         "dim_processor": facts.dim_processor(out["processors"]),
@@ -84,7 +89,7 @@ def write_tables(p: Pipeline, store: TableStore, with_history: bool = True) -> d
     if previous is None:
         ledger_df = led.build_ledger(settled, out["stage_disputes"])
     else:
-        ledger_df = led.refresh_ledger(previous.select(*led.LEDGER_COLUMNS), settled, out["stage_disputes"], enriched)
+        ledger_df = led.refresh_ledger(previous, settled, out["stage_disputes"], enriched)
     out.update(_publish_all(store, {LEDGER_TABLE: ledger_df, "fct_disputes": facts.fct_disputes(enriched)}))
     revenue = reports.revenue_by_merchant_month(
         reports.monthly_transactions(out["fct_transactions"]),
@@ -105,14 +110,16 @@ def run_checks_on(tables: dict[str, DataFrame], store: TableStore | None = None)
     return _publish(store, "check_results", result)
 
 
-def nightly_build(spark: SparkSession, feeds: dict[str, DataFrame], store: TableStore, raise_on_failure: bool = False) -> DataFrame:
+def nightly_build(spark: SparkSession, feeds: dict[str, DataFrame], store: TableStore, raise_on_failure: bool = False,
+                  run_at: _dt.datetime | None = None) -> DataFrame:
     """One daily run over ``feeds`` into ``store``; returns the check results.
 
+    ``run_at`` is when the merchant register was taken, in UTC; by default now.
     With ``raise_on_failure`` the run ends with :class:`ChecksFailed` after
     everything is written when any check reports failures; otherwise the run
     status is recorded in the published check results' metadata.
     """
-    tables = write_tables(Pipeline(spark, feeds), store)
+    tables = write_tables(Pipeline(spark, feeds), store, run_at=run_at)
     results = run_checks_on(tables, store)
     failed = results.filter("failures > 0").select("check_name").collect()
     store.publish("run_status", {"check_results": store.location("check_results")},

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import facts, ledger, reports, settlement, staging
-from ledgerline.operators.common import all_small
 from ledgerline.sources.readers import read_feeds
 from ledgerline.functions.dates import ntz
 
@@ -89,19 +88,10 @@ class Pipeline:
         return staging.stage_processors(self.raw["processors"])
 
     # -- enrichment and ledger -----------------------------------------
-    @cached_property
-    def small_lookups(self) -> bool:
-        """Proof that the processor and FX tables may be broadcast.
-
-        Staged rates hold at most one row per raw rate row, so counting the
-        raw feeds bounds both without running the staging aggregation.
-        """
-        return all_small([self.raw["fx_rates"], self.raw["processors"]])
-
     @cached_property
     def settled(self) -> DataFrame:
         return settlement.settle_transactions(
-            self.transactions, self.settlements, self.processors, self.fx_rates, small_lookups=self.small_lookups
+            self.transactions, self.settlements, self.processors, self.fx_rates
         )
 
     @cached_property

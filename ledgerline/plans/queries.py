@@ -336,9 +336,10 @@ def run_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 def nightly_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily run over all feeds; returns the check results of what it wrote."""
     from ledgerline.plans import nightly
+    from ledgerline.plans.history import REGISTER_EXTRACTED_AT
 
     store = TableStore(spark, new_run_root(spark, "nightly_build"))
-    return nightly.nightly_build(spark, _pipeline(spark, source_dir).raw, store)
+    return nightly.nightly_build(spark, _pipeline(spark, source_dir).raw, store, run_at=REGISTER_EXTRACTED_AT)
 
 
 def check_orphans(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -93,11 +93,18 @@ class TableStore:
         versions = self.versions(table)
         version = (versions[-1] + 1) if versions else 1
         body = json.dumps({"version": version, "paths": paths, "meta": meta or {}})
-        out = self._fs.create(self._Path(f"{self._manifest_dir(table)}/{version:012d}.json"), False)
+        # Readers see the manifest under its name only when it is complete; a version that exists is never replaced.
+        final = self._Path(f"{self._manifest_dir(table)}/{version:012d}.json")
+        draft = self._Path(f"{self._manifest_dir(table)}/{uuid.uuid4().hex}.draft")
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray(body.encode("utf-8")))
         finally:
             out.close()
+        context = self.spark.sparkContext
+        hadoop = context._jvm.org.apache.hadoop.fs
+        options = context._gateway.new_array(hadoop.Options.Rename, 0)
+        hadoop.FileContext.getFileContext(final.toUri(), context._jsc.hadoopConfiguration()).rename(draft, final, options)
         return version
 
     # -- data ----------------------------------------------------------
