@@ -29,9 +29,11 @@ from ledgerline.llm.common import each_text
 
 # Words with a leading space, numbers, punctuation and white space are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 150_000
+MAX_STATES = 100_000
+# Pairs of tokens whose fit is remembered.
+MAX_PAIRS = 200_000
 # Pieces whose tokens an encoder remembers; most pieces of a corpus are frequent words.
-MAX_PIECES = 500_000
+MAX_PIECES = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -83,7 +85,8 @@ class Vocabulary:
             found = not any(
                 (rank := self.ranks.get(a + b)) is not None and rank < until_a and rank <= until_b
                 for a, until_a in self.edge(left, True) for b, until_b in self.edge(right, False))
-            self._fits[left, right] = found
+            if len(self._fits) < MAX_PAIRS:
+                self._fits[left, right] = found
         return found
 
 
