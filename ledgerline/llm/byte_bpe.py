@@ -29,11 +29,11 @@ from ledgerline.llm.common import each_text
 
 # Words with a leading space, numbers, punctuation and white space are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 100_000
+MAX_STATES = 70_000
 # Pairs of tokens whose fit is remembered.
-MAX_PAIRS = 200_000
+MAX_PAIRS = 120_000
 # Pieces whose tokens an encoder remembers; most pieces of a corpus are frequent words.
-MAX_PIECES = 400_000
+MAX_PIECES = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

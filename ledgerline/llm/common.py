@@ -31,8 +31,9 @@ def each_text(docs: DataFrame, open_worker: Callable[[], Callable[[bytes], tuple
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         measure = open_worker()
         for batch in batches:
-            rows = [(i, *measure(t)) for i, t in zip(batch["doc_id"], batch["text"])]
-            yield pd.DataFrame(rows, columns=names)
+            for at in range(0, len(batch), 1_000):  # results can be as large as the texts
+                part = batch.iloc[at:at + 1_000]
+                yield pd.DataFrame([(i, *measure(t)) for i, t in zip(part["doc_id"], part["text"])], columns=names)
 
     return texts(docs).mapInPandas(run, f"doc_id long, {columns}")
 
