@@ -54,6 +54,13 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder as a table of known size, so that Spark can broadcast it if it is small."""
+    folder = new_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def kept(df: DataFrame) -> DataFrame:
     """``df`` written to the shared folder, so that later steps neither recompute it nor depend on one executor."""
     checkpoint_folder(df.sparkSession)

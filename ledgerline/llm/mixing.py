@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import kept
+from ledgerline.llm.common import kept, stored
 
 _RANGE_BITS = 16
 
@@ -74,7 +74,8 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
     # Rounded down after adding a little, so that a quota of exactly some epochs stays that.
     leaves = leaves.withColumn("_whole", F.floor(F.col("quota") / F.col("_own") + 1e-9)).withColumn(
         "_rest", F.greatest(F.col("quota") - F.col("_whole") * F.col("_own"), F.lit(0.0)))
-    leaves = kept(leaves.select(*names, "_whole", "_rest"))
+    # What a leaf or a range needs is one small row, stored so that its size is known: the documents then stay where they are.
+    leaves = stored(leaves.select(*names, "_whole", "_rest"), "leaves")
 
     place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_whole", "doc_id"), 1)
     ordered = rows.join(leaves, names).where("_rest > 0").withColumn("_place", place)
@@ -82,12 +83,13 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
     ranges = ordered.groupBy(*names, "_range").agg(F.sum("_tokens").alias("_sum"), F.first("_rest").alias("_rest"))
     until = Window.partitionBy(*names).orderBy("_range")
     ranges = ranges.withColumn("_before", F.sum("_sum").over(until) - F.col("_sum"))
-    last = ranges.where("_before <= _rest and _before + _sum > _rest").select(*names, "_range", "_before")
+    last = stored(ranges.where("_before <= _rest and _before + _sum > _rest").select(*names, "_range", "_before"), "last-ranges")
     # Only documents of the range that holds the cut are put in order.
     inside = Window.partitionBy(*names).orderBy("_place", "doc_id")
     cut = ordered.join(last, [*names, "_range"]).withColumn("_until", F.col("_before") + F.sum("_tokens").over(inside))
     cut = cut.where("_until > _rest").groupBy(*names).agg(F.min(F.struct("_place", "doc_id")).alias("_cut"))
-    plan = leaves.join(cut.select(*names, F.col("_cut._place").alias("_cut_place"), F.col("_cut.doc_id").alias("_cut_doc")), names, "left")
+    cut = cut.select(*names, F.col("_cut._place").alias("_cut_place"), F.col("_cut.doc_id").alias("_cut_doc"))
+    plan = stored(leaves.join(cut, names, "left"), "leaf-plan")
 
     chosen = docs.where("doc_id is not null").select("*", *placed).join(plan, names)
     earlier = (F.col("_rest") > 0) & F.coalesce(
