@@ -1,11 +1,11 @@
 """Incremental ledger jobs on the versioned store.
 
-The ledger is stored partitioned by transaction month. A refresh reads the
-published previous state, derives the next one from the marks and changed
-keys, writes it to a new location and publishes it only when complete, so a
-stopped refresh leaves the previous state readable and a rerun from the same
-previous state gives the same result. A month backfill replaces one month's
-partition in place and leaves every other month's files untouched.
+The ledger is stored by transaction month. A refresh finds the transactions
+that can have moved from the event times in the raw feeds, stages and derives
+only those, and rewrites only the months they live in. A month backfill
+derives only that month's transactions. Both publish the next state when it
+is complete, so a stopped run leaves the previous state readable and a rerun
+gives the same result.
 """
 
 from __future__ import annotations
@@ -15,79 +15,92 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import ntz
 from ledgerline.operators import ledger as led
 from ledgerline.plans.pipeline import Pipeline
-from ledgerline.sources.store import TableStore
+from ledgerline.sources.store import TableStore, month_of
 
 LEDGER_TABLE = "ledger"
-MONTH_COLUMN = "transaction_month"
-
-
-def with_month(ledger: DataFrame) -> DataFrame:
-    return ledger.withColumn(MONTH_COLUMN, F.date_format(F.col("transaction_at"), "yyyy-MM"))
 
 
 def write_state(store: TableStore, ledger: DataFrame, meta: dict | None = None) -> DataFrame:
-    """Write a ledger state to a new location, publish it, and return it as read back."""
-    store.write(LEDGER_TABLE, with_month(ledger), partition_by=[MONTH_COLUMN], meta=meta)
+    """Write a whole ledger state, publish it, and return it as read back."""
+    store.write_months(LEDGER_TABLE, ledger, "transaction_at", meta=meta)
     return read_state(store)
 
 
 def read_state(store: TableStore) -> DataFrame | None:
-    """The published ledger state, without months that a backfill emptied."""
-    path = store.location(LEDGER_TABLE)
-    if path is None:
-        return None
-    df = store.spark.read.option("basePath", path).parquet(path)
-    emptied = store.meta(LEDGER_TABLE).get("empty_months", [])
-    if emptied:
-        df = df.filter(~F.col(MONTH_COLUMN).cast("string").isin(*emptied))
-    return df.select(*[c for c in df.columns if c != MONTH_COLUMN])
-
-
-def refresh(store: TableStore, full: Pipeline) -> DataFrame:
-    """Publish the refresh of the stored state over ``full`` and return it."""
-    previous = read_state(store)
-    nxt = led.refresh_ledger(previous, full.settled, full.disputes, full.enriched_disputes)
-    return write_state(store, nxt)
-
-
-def changed_entries(previous: DataFrame, full: Pipeline) -> DataFrame:
-    """The re-derived entries of the transactions changed since ``previous``'s marks."""
-    keys = led.changed_keys(full.settled, full.enriched_disputes, led.high_water_marks(previous)).select("transaction_id")
-    return led.build_ledger(
-        full.settled.join(keys, "transaction_id", "left_semi"), full.disputes.join(keys, "transaction_id", "left_semi")
+    """The published ledger state."""
+    return store.read_months(LEDGER_TABLE)
+
+
+def _restricted(store: TableStore, full: Pipeline, ids: DataFrame) -> Pipeline:
+    """The pipeline over the raw rows of some transactions; registers and rates stay whole."""
+    ids = store.spark.read.parquet(store.write_unpublished("candidates", ids.distinct()))
+    raw = dict(full.raw)
+    for feed in ("payment_transactions", "settlements", "disputes"):
+        raw[feed] = raw[feed].join(ids, "transaction_id", "left_semi")
+    return Pipeline(full.spark, raw)
+
+
+def changed_since(store: TableStore, full: Pipeline, extra: DataFrame | None = None) -> tuple[Pipeline, DataFrame]:
+    """The transactions changed since the stored marks, with the reason, and a pipeline over what can have changed.
+
+    A transaction can only change when one of its raw rows has an event time
+    after a mark. Those rows are found by filters that reach the scans; the
+    exact rule then runs over their transactions alone, which gives the same
+    keys because every derivation stays within one transaction. ``extra``
+    names further transactions to derive again, such as late rows or those
+    of a corrected rate, which the marks can't show.
+    """
+    marks = led.high_water_marks(read_state(store)).first()
+    activity, dispute = ntz(marks.activity_mark), ntz(marks.dispute_mark)
+    raw = full.raw
+    moved = (
+        raw["payment_transactions"].filter(F.col("created_at") > activity).select("transaction_id")
+        .unionByName(raw["settlements"].filter(F.col("settled_at") > activity).select("transaction_id"))
+        .unionByName(raw["disputes"].filter(
+            (F.col("resolved_at") > dispute) | (F.col("opened_at") > dispute)).select("transaction_id"))
     )
+    if extra is not None:
+        moved = moved.unionByName(extra.select("transaction_id"))
+    local = _restricted(store, full, moved)
+    stored_marks = full.spark.range(1).select(activity.alias("activity_mark"), dispute.alias("dispute_mark"))
+    keys = led.changed_keys(local.settled, local.enriched_disputes, stored_marks)
+    if extra is not None:
+        named = extra.select("transaction_id").distinct().join(keys, "transaction_id", "left_anti")
+        keys = keys.unionByName(named.withColumn("reason", F.lit("named")))
+    return local, keys
+
+
+def refresh(store: TableStore, full: Pipeline, extra: DataFrame | None = None) -> DataFrame:
+    """Merge the entries changed since the stored marks into the stored ledger; publish and return it.
+
+    Only months that hold a changed transaction, before or after, are read
+    whole and rewritten. Columns that the stored ledger lacks are added to it.
+    """
+    local, keys = changed_since(store, full, extra)
+    ids = keys.select("transaction_id")
+    fresh = led.build_ledger(
+        local.settled.join(ids, "transaction_id", "left_semi"), local.disputes.join(ids, "transaction_id", "left_semi"))
+    fresh = store.spark.read.parquet(store.write_unpublished("changed_entries", fresh))
+    months = store.months_of_keys(LEDGER_TABLE, fresh, "transaction_id", "transaction_at")
+    merged = led.upsert(store.read_months(LEDGER_TABLE, months), fresh, "transaction_id")
+    store.write_months(LEDGER_TABLE, merged, "transaction_at", replaced=months)
+    return read_state(store)
 
 
 def backfill_month(store: TableStore, full: Pipeline, month: str) -> DataFrame:
     """Replace the stored entries of transaction month ``month`` ('YYYY-MM') by a fresh build.
 
-    The month is rebuilt once into a staging location, then swapped into the
-    published location with dynamic partition overwrite, which replaces only
-    that partition at job commit. A month whose rebuild has no entries is recorded as emptied in a newly
-    published manifest of the same location, and readers skip it; no stored
-    file is removed.
+    Only transactions with a delivery created in that month are staged and
+    derived. Other months' files are neither read nor written.
     """
-    path = store.location(LEDGER_TABLE)
-    meta = dict(store.meta(LEDGER_TABLE))
-    staged = store.write_unpublished("backfill_month", with_month(full.ledger).filter(F.col(MONTH_COLUMN) == month))
-    rows = store.spark.read.parquet(staged)
-    emptied = set(meta.get("empty_months", []))
-    if rows.limit(1).isEmpty():
-        now_emptied = emptied | {month}
-    else:
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(MONTH_COLUMN)
-            .format("parquet")
-            .save(path)
-        )
-        now_emptied = emptied - {month}
-    if now_emptied != emptied:
-        meta["empty_months"] = sorted(now_emptied)
-        store.publish(LEDGER_TABLE, {"data": path}, meta=meta)
+    first = _dt.datetime.strptime(month, "%Y-%m")
+    after = (first + _dt.timedelta(days=32)).replace(day=1)
+    created = full.raw["payment_transactions"].filter((F.col("created_at") >= ntz(first)) & (F.col("created_at") < ntz(after)))
+    entries = _restricted(store, full, created.select("transaction_id")).ledger
+    store.write_months(LEDGER_TABLE, entries.filter(month_of("transaction_at") == month), "transaction_at", replaced=[month])
     return read_state(store)
 
 
@@ -114,61 +127,3 @@ def drift(refreshed: DataFrame, rebuilt: DataFrame) -> DataFrame:
         .filter("_differs")
         .drop("_differs")
     )
-
-
-def _named_by(raw: dict[str, DataFrame], ids: DataFrame) -> dict[str, DataFrame]:
-    """The feeds restricted to rows of the given transactions (registers whole)."""
-    out = dict(raw)
-    for feed in ("payment_transactions", "settlements", "disputes"):
-        out[feed] = raw[feed].join(ids, "transaction_id", "left_semi")
-    return out
-
-
-def refresh_day(spark, previous: DataFrame, raw_cut: dict[str, DataFrame]) -> DataFrame:
-    """One refresh of ``previous`` over cut feeds, touching only transactions that can have moved.
-
-    A transaction can only be changed when one of its raw rows carries an
-    event time after a mark (its creation or settlement after the activity
-    mark, or a dispute opened or resolved after the dispute mark). Those
-    rows are found with filters that Parquet statistics can prune; the exact
-    changed-key rule is then applied to the pipeline over just those
-    transactions, and only the changed ones are re-derived. Staging and
-    derivation are per transaction, so this equals a refresh over the whole
-    cut.
-    """
-    marks = led.high_water_marks(previous)
-    activity_mark = marks.select("activity_mark").scalar()
-    dispute_mark = marks.select("dispute_mark").scalar()
-    candidates = (
-        raw_cut["payment_transactions"].filter(F.col("created_at") > activity_mark).select("transaction_id")
-        .unionByName(raw_cut["settlements"].filter(F.col("settled_at") > activity_mark).select("transaction_id"))
-        .unionByName(
-            raw_cut["disputes"].filter(F.coalesce("resolved_at", "opened_at") > dispute_mark).select("transaction_id")
-        )
-        .distinct()
-    )
-    local = Pipeline(spark, _named_by(raw_cut, candidates))
-    return led.refresh_ledger(previous, local.settled, local.disputes, local.enriched_disputes)
-
-
-def replay_daily(store: TableStore, full: Pipeline, first_day: _dt.date, last_day: _dt.date) -> DataFrame:
-    """Replay the daily refresh from ``first_day`` to ``last_day``: day D sees rows loaded before D.
-
-    The first day's state is a full build over its cut; each later day
-    refreshes the previous day's state with that day's cut. Each day's state
-    is written to a new location in the store (published, with its day),
-    which also cuts the lineage from one day to the next.
-    """
-    spark = full.spark
-    raw = {k: v for k, v in full.raw.items()}
-    day = first_day
-    state = full.cut(_dt.datetime.combine(day, _dt.time())).ledger
-    store.write(LEDGER_TABLE, state, meta={"day": day.isoformat()})
-    state = store.read(LEDGER_TABLE)
-    while day < last_day:
-        day = day + _dt.timedelta(days=1)
-        cut = Pipeline(spark, raw).cut(_dt.datetime.combine(day, _dt.time())).raw
-        nxt = refresh_day(spark, state, cut)
-        store.write(LEDGER_TABLE, nxt, meta={"day": day.isoformat()})
-        state = store.read(LEDGER_TABLE)
-    return state.select(*led.LEDGER_COLUMNS)

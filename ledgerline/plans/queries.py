@@ -613,10 +613,10 @@ def high_water_marks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def changed_ledger_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transactions to re-derive since the stored marks, with the reason."""
-    from ledgerline.operators.ledger import changed_keys, high_water_marks as marks
+    from ledgerline.plans import incremental
 
-    full, _, previous = _previous_state(spark, source_dir, "changed_ledger_keys")
-    return changed_keys(full.settled, full.enriched_disputes, marks(previous))
+    full, store, _ = _previous_state(spark, source_dir, "changed_ledger_keys")
+    return incremental.changed_since(store, full)[1]
 
 
 def refresh_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -628,17 +628,14 @@ def refresh_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ledger_upsert_new_column(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge changed entries carrying ``payout_id`` into a stored ledger without it."""
-    from ledgerline.operators.ledger import LEDGER_COLUMNS, upsert
+    """Merge changed entries carrying ``payout_id`` into a stored ledger without it, which gains the column."""
+    from ledgerline.operators.ledger import LEDGER_COLUMNS
     from ledgerline.plans import incremental
 
     full = _pipeline(spark, source_dir)
     store = TableStore(spark, new_run_root(spark, "ledger_upsert_new_column"))
-    store.write("ledger_without_payout", full.cut(PREVIOUS_STATE_CUTOFF).ledger.drop("payout_id"))
-    previous = store.read("ledger_without_payout")
-    changes = incremental.changed_entries(previous, full)
-    store.write("ledger_with_payout", upsert(previous, changes, "transaction_id"))
-    return store.read("ledger_with_payout").select(*LEDGER_COLUMNS)
+    incremental.write_state(store, full.cut(PREVIOUS_STATE_CUTOFF).ledger.drop("payout_id"))
+    return incremental.refresh(store, full).select(*LEDGER_COLUMNS)
 
 
 # The transaction month rebuilt by the backfill job.

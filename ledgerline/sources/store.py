@@ -17,10 +17,12 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _MANIFESTS = "_published"
+_MONTH = "_month"
 
 
 def shared_root(spark: SparkSession, *parts: str) -> str:
@@ -40,6 +42,11 @@ def new_run_root(spark: SparkSession, job: str) -> str:
     return shared_root(spark, f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def month_of(at: str | Column) -> Column:
+    """The month a row is stored under, as 'YYYY-MM'; rows without a time share one place."""
+    return F.coalesce(F.date_format(at, "yyyy-MM"), F.lit("none"))
+
+
 class TableStore:
     """Published, versioned states of named tables below ``root``."""
 
@@ -146,3 +153,51 @@ class TableStore:
     def meta(self, table: str) -> dict:
         manifest = self.manifest(table)
         return {} if manifest is None else manifest.get("meta", {})
+
+    # -- tables kept by month --------------------------------------------
+    def months(self, table: str) -> dict[str, str]:
+        """The location of each month of a table written by :meth:`write_months`."""
+        manifest = self.manifest(table)
+        return {} if manifest is None else {k[2:]: v for k, v in manifest["paths"].items() if k.startswith("m=")}
+
+    def write_months(self, table: str, rows: DataFrame, at: str, replaced: list[str] | None = None, meta: dict | None = None) -> None:
+        """Publish ``rows``, split by month of column ``at``, in place of the ``replaced`` months (by default all).
+
+        The other months are carried into the new version as they are, so a
+        change costs the months it touches. The table's schema is published
+        with it: a column that only some months have is NULL in the others.
+        """
+        carried = {} if replaced is None else {m: p for m, p in self.months(table).items() if m not in replaced}
+        fields = {f.name: f for f in rows.schema}
+        if carried:
+            fields = {f.name: f for f in self.month_schema(table)} | fields
+        location = self.new_location(table)
+        rows.withColumn(_MONTH, month_of(at)).write.mode("errorifexists").partitionBy(_MONTH).parquet(location)
+        for status in self._fs.listStatus(self._Path(location)):
+            name = status.getPath().getName()
+            if name.startswith(f"{_MONTH}="):
+                carried[name.split("=", 1)[1]] = f"{location}/{name}"
+        schema = StructType(list(fields.values())).jsonValue()
+        self.publish(table, {f"m={m}": p for m, p in carried.items()}, {**(meta or {}), "schema": schema}, complete=[location])
+
+    def month_schema(self, table: str) -> StructType:
+        return StructType.fromJson(self.meta(table)["schema"])
+
+    def months_of_keys(self, table: str, rows: DataFrame, key: str, at: str) -> list[str]:
+        """The months in which the keys of ``rows`` are stored now or will be; reads two columns of the table."""
+        homes = rows.select(month_of(at).alias(_MONTH))
+        current = self.read_months(table)
+        if current is not None:
+            stored = current.select(key, at).join(rows.select(key), key, "left_semi")
+            homes = homes.unionByName(stored.select(month_of(at).alias(_MONTH)))
+        return [r[0] for r in homes.distinct().collect()]
+
+    def read_months(self, table: str, only: list[str] | None = None) -> DataFrame | None:
+        """The latest state of a table kept by month, or just some of its months; None before the first publish."""
+        if self.manifest(table) is None:
+            return None
+        schema = self.month_schema(table)
+        paths = [p for m, p in self.months(table).items() if only is None or m in only]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)

@@ -10,7 +10,7 @@ from ledgerline.operators import staging
 from ledgerline.operators.common import latest_per_key
 from ledgerline.operators.ledger import LEDGER_COLUMNS
 from ledgerline.plans.pipeline import Pipeline
-from ledgerline.sources.store import TableStore
+from ledgerline.sources.store import TableStore, month_of
 from ledgerline.streaming.runner import feed_stream, last_batch, run_available
 
 
@@ -31,26 +31,6 @@ def _replace_keys(current: DataFrame | None, fresh: DataFrame, touched: DataFram
 LANDED = "landed_transactions"
 
 
-def _month_paths(store: TableStore, table: str) -> dict[str, str]:
-    manifest = store.manifest(table)
-    return {} if manifest is None else {k: v for k, v in manifest["paths"].items() if k.startswith("m=")}
-
-
-def _publish_months(store: TableStore, table: str, rows: DataFrame, at: str, carried: dict[str, str], meta: dict) -> None:
-    """Write ``rows`` split by month of ``at`` to one new location; publish with the carried months."""
-    location = store.new_location(table)
-    rows.withColumn("_month", F.date_format(F.col(at), "yyyy-MM")).write.mode("errorifexists").partitionBy("_month").parquet(location)
-    jvm = store.spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(location)
-    fs = root.getFileSystem(store.spark.sparkContext._jsc.hadoopConfiguration())
-    paths = dict(carried)
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("_month="):
-            paths[f"m={name.split('=', 1)[1]}"] = f"{location}/{name}"
-    store.publish(table, paths, meta=meta, complete=[location])
-
-
 def ingest_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     """Upsert one batch of deliveries: a delivery wins only with a greater ``loaded_at``.
 
@@ -60,23 +40,11 @@ def ingest_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     """
     if batch_id <= last_batch(store, LANDED):
         return
-    spark = batch.sparkSession
     landed = staging.land_transactions(batch).persist()
-    months = _month_paths(store, LANDED)
-    keys = landed.select("transaction_id")
-    touched = {r[0] for r in landed.select(F.date_format("created_at", "yyyy-MM")).distinct().collect()}
-    if months:
-        current = spark.read.parquet(*months.values()).select("transaction_id", "created_at")
-        touched |= {
-            r[0] for r in current.join(keys, "transaction_id", "left_semi").select(F.date_format("created_at", "yyyy-MM")).distinct().collect()
-        }
-    previous_paths = [months[f"m={m}"] for m in touched if f"m={m}" in months]
-    merged = landed
-    if previous_paths:
-        previous = spark.read.parquet(*previous_paths).select(*landed.columns)
-        merged = latest_per_key(previous.unionByName(landed), ["transaction_id"], ["loaded_at"])
-    carried = {k: v for k, v in months.items() if k[2:] not in touched}
-    _publish_months(store, LANDED, merged, "created_at", carried, {"batch_id": batch_id})
+    months = store.months_of_keys(LANDED, landed, "transaction_id", "created_at")
+    previous = store.read_months(LANDED, months)
+    merged = landed if previous is None else latest_per_key(previous.unionByName(landed), ["transaction_id"], ["loaded_at"])
+    store.write_months(LANDED, merged, "created_at", replaced=months, meta={"batch_id": batch_id})
     landed.unpersist()
 
 
@@ -94,8 +62,7 @@ def stream_ingest_transactions(spark: SparkSession, landing_dir: str, store: Tab
 
 def landed_from(store: TableStore) -> DataFrame:
     """All landed records (valid and rejected) across months."""
-    paths = list(_month_paths(store, LANDED).values())
-    return store.spark.read.parquet(*paths)
+    return store.read_months(LANDED)
 
 
 def staged_from(store: TableStore) -> DataFrame:
@@ -123,25 +90,9 @@ def _tagged(spark: SparkSession, landing_dir: str, max_files: int | None) -> Dat
     return out
 
 
-_MONTH = "transaction_month"
-
-
-def _months_of(rows: DataFrame, at: str) -> DataFrame:
-    return rows.select(F.date_format(F.col(at), "yyyy-MM").alias(_MONTH)).distinct()
-
-
 def read_stream_ledger(store: TableStore) -> DataFrame | None:
-    """The streamed ledger: the union of its per-month datasets."""
-    manifest = store.manifest(LEDGER)
-    if manifest is None:
-        return None
-    months = [p for k, p in manifest["paths"].items() if k.startswith("m=")]
-    spark = store.spark
-    from ledgerline.operators.ledger import LEDGER_COLUMNS as cols
-
-    if not months:
-        return None
-    return spark.read.parquet(*months).select(*cols)
+    """The streamed ledger, or None before its first batch."""
+    return store.read_months(LEDGER)
 
 
 def ledger_batch(spark: SparkSession, store: TableStore, batch: DataFrame, batch_id: int,
@@ -180,25 +131,10 @@ def ledger_batch(spark: SparkSession, store: TableStore, batch: DataFrame, batch
     feeds = {_FEEDS[t]: received(t) for t in _FEEDS}
     feeds.update({"fx_rates": fx, "processors": processors})
     fresh = Pipeline(spark, feeds).ledger.select(*LEDGER_COLUMNS)
-    months = [r[0] for r in _months_of(feeds["payment_transactions"], "created_at").collect() if r[0] is not None]
-    old_paths = {k: v for k, v in manifest["paths"].items() if k.startswith("m=")}
-    previous_parts = [old_paths[f"m={m}"] for m in months if f"m={m}" in old_paths]
-    if previous_parts:
-        previous = spark.read.parquet(*previous_parts).select(*LEDGER_COLUMNS)
-        kept = previous.join(touched_df, "transaction_id", "left_anti")
-        rewritten = kept.unionByName(fresh)
-    else:
-        rewritten = fresh
-    location = store.new_location(LEDGER)
-    rewritten.withColumn(_MONTH, F.date_format("transaction_at", "yyyy-MM")).write.mode("errorifexists").partitionBy(_MONTH).parquet(location)
-    paths = {k: v for k, v in old_paths.items() if k[2:] not in months}
-    written = store.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
-    fs = written.getFileSystem(store.spark.sparkContext._jsc.hadoopConfiguration())
-    for status in fs.listStatus(written):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{_MONTH}="):
-            paths[f"m={name.split('=', 1)[1]}"] = f"{location}/{name}"
-    store.publish(LEDGER, paths, meta={"batch_id": batch_id, "raw": raw_parts}, complete=[location])
+    months = [r[0] for r in feeds["payment_transactions"].select(month_of("created_at")).distinct().collect()]
+    previous = store.read_months(LEDGER, months)
+    rewritten = fresh if previous is None else previous.join(touched_df, "transaction_id", "left_anti").unionByName(fresh)
+    store.write_months(LEDGER, rewritten, "transaction_at", replaced=months, meta={"batch_id": batch_id, "raw": raw_parts})
 
 
 def stream_ledger_refresh(spark: SparkSession, landing_dir: str, store: TableStore, fx: DataFrame,
@@ -246,42 +182,31 @@ def volume_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
 
     Both states are kept per month of activity; only months holding the
     batch's transactions (before or after the batch) or its merchant-days
-    are read and rewritten, the others are carried by reference.
+    are read and rewritten, the others are carried by reference. The first
+    deliveries are published together with the days to recompute, so a batch
+    stopped before its volumes are published finishes them when it runs again.
     """
     if batch_id <= last_batch(store, VOLUME):
         return
     spark = batch.sparkSession
-    incoming = _first_rows(batch).persist()
-    ids = incoming.select("transaction_id")
-    first_months = _month_paths(store, FIRST)
-    touched = {r[0] for r in incoming.select(F.date_format("activity_date", "yyyy-MM")).distinct().collect()}
-    if first_months:
-        where = spark.read.parquet(*first_months.values()).select("transaction_id", "activity_date")
-        touched |= {r[0] for r in where.join(ids, "transaction_id", "left_semi").select(F.date_format("activity_date", "yyyy-MM")).distinct().collect()}
-    old_paths = [first_months[f"m={m}"] for m in touched if f"m={m}" in first_months]
-    previous = spark.read.parquet(*old_paths).select(*incoming.columns) if old_paths else None
-    merged = incoming if previous is None else _first_rows_from_firsts(previous.unionByName(incoming))
-    _publish_months(store, FIRST, merged, "activity_date", {k: v for k, v in first_months.items() if k[2:] not in touched},
-                    {"batch_id": batch_id})
-    current_first = spark.read.parquet(*[p for k, p in _month_paths(store, FIRST).items() if k[2:] in touched]) \
-        if any(k[2:] in touched for k in _month_paths(store, FIRST)) else merged.limit(0)
-    days = current_first.join(ids, "transaction_id", "left_semi").select(*_VOLUME_KEYS)
-    if previous is not None:
-        days = days.unionByName(previous.join(ids, "transaction_id", "left_semi").select(*_VOLUME_KEYS))
-    touched_days = spark.read.parquet(store.write_unpublished("touched_days", days.distinct()))
-    cond = current_first["merchant_id"].eqNullSafe(touched_days["merchant_id"]) & (current_first["activity_date"] == touched_days["activity_date"])
-    fresh = _volume(current_first.join(touched_days, cond, "left_semi"))
-    volume_months = _month_paths(store, VOLUME)
-    day_months = {r[0] for r in touched_days.select(F.date_format("activity_date", "yyyy-MM")).distinct().collect()}
-    current_volume = [volume_months[f"m={m}"] for m in day_months if f"m={m}" in volume_months]
-    if current_volume:
-        current = spark.read.parquet(*current_volume).select(*fresh.columns)
-        nxt = _replace_keys(current, fresh, touched_days, _VOLUME_KEYS)
-    else:
-        nxt = fresh
-    _publish_months(store, VOLUME, nxt, "activity_date", {k: v for k, v in volume_months.items() if k[2:] not in day_months},
-                    {"batch_id": batch_id})
-    incoming.unpersist()
+    if last_batch(store, FIRST) < batch_id:
+        incoming = _first_rows(batch).persist()
+        months = store.months_of_keys(FIRST, incoming, "transaction_id", "activity_date")
+        previous = store.read_months(FIRST, months)
+        merged, days = incoming, incoming.select(*_VOLUME_KEYS)
+        if previous is not None:
+            merged = _first_rows_from_firsts(previous.unionByName(incoming))
+            days = days.unionByName(previous.join(incoming.select("transaction_id"), "transaction_id", "left_semi").select(*_VOLUME_KEYS))
+        changed = store.write_unpublished("touched_days", days.distinct())
+        store.write_months(FIRST, merged, "activity_date", replaced=months, meta={"batch_id": batch_id, "days": changed})
+        incoming.unpersist()
+    touched_days = spark.read.parquet(store.meta(FIRST)["days"])
+    months = [r[0] for r in touched_days.select(month_of("activity_date")).distinct().collect()]
+    first = store.read_months(FIRST, months)
+    same_day = first["merchant_id"].eqNullSafe(touched_days["merchant_id"]) & first["activity_date"].eqNullSafe(touched_days["activity_date"])
+    fresh = _volume(first.join(touched_days, same_day, "left_semi"))
+    volumes = _replace_keys(store.read_months(VOLUME, months), fresh, touched_days, _VOLUME_KEYS)
+    store.write_months(VOLUME, volumes, "activity_date", replaced=months, meta={"batch_id": batch_id})
 
 
 def _first_rows_from_firsts(rows: DataFrame) -> DataFrame:
@@ -294,8 +219,7 @@ def stream_merchant_daily_volume(spark: SparkSession, landing_dir: str, store: T
     """Daily charge and refund volume per merchant, each transaction counted once by its first delivery."""
     stream = feed_stream(spark, landing_dir, "payment_transactions", max_files_per_trigger)
     run_available(stream, lambda df, bid: volume_batch(store, df, bid), f"{store.root}/_checkpoints/volume")
-    paths = list(_month_paths(store, VOLUME).values())
-    return spark.read.parquet(*paths).select(*_VOLUME_KEYS, "charges", "refunds", "charge_amount_cents", "refund_amount_cents")
+    return store.read_months(VOLUME).select(*_VOLUME_KEYS, "charges", "refunds", "charge_amount_cents", "refund_amount_cents")
 
 
 # -- open dispute exposure ---------------------------------------------------------
@@ -317,19 +241,11 @@ def exposure_batch(store: TableStore, batch: DataFrame, batch_id: int, merchants
         return
     spark = batch.sparkSession
     landed = staging.land_disputes(batch).persist()
-    ids = landed.select("dispute_id")
-    months = _month_paths(store, DISPUTE_STATES)
-    touched_months = {r[0] for r in landed.select(F.date_format("opened_at", "yyyy-MM")).distinct().collect()}
-    if months:
-        where = spark.read.parquet(*months.values()).select("dispute_id", "opened_at")
-        touched_months |= {r[0] for r in where.join(ids, "dispute_id", "left_semi").select(F.date_format("opened_at", "yyyy-MM")).distinct().collect()}
-    old = [months[f"m={m}"] for m in touched_months if f"m={m}" in months]
-    merged = landed if not old else latest_per_key(
-        spark.read.parquet(*old).select(*landed.columns).unionByName(landed), ["dispute_id"], ["loaded_at"]
-    )
-    _publish_months(store, DISPUTE_STATES, merged, "opened_at", {k: v for k, v in months.items() if k[2:] not in touched_months},
-                    {"batch_id": batch_id})
-    states = spark.read.parquet(*_month_paths(store, DISPUTE_STATES).values())
+    months = store.months_of_keys(DISPUTE_STATES, landed, "dispute_id", "opened_at")
+    previous = store.read_months(DISPUTE_STATES, months)
+    merged = landed if previous is None else latest_per_key(previous.unionByName(landed), ["dispute_id"], ["loaded_at"])
+    store.write_months(DISPUTE_STATES, merged, "opened_at", replaced=months, meta={"batch_id": batch_id})
+    states = store.read_months(DISPUTE_STATES)
     touched_txn = landed.select("transaction_id").distinct()
     touched = spark.read.parquet(
         store.write_unpublished("touched_merchants", merchants_of.join(touched_txn, "transaction_id", "left_semi").select("merchant_id").distinct())

@@ -46,23 +46,42 @@ def test_upsert_adds_new_columns_and_never_deletes(spark):
     assert sorted(tuple(r) for r in led.upsert(wide, dropped, "k").collect()) == [("a", 1, "keep"), ("b", 21, None)]
 
 
+def test_refresh_equals_one_over_all_transactions(spark, small_dir, odd_dir):
+    import datetime as dt
+
+    for folder in (small_dir, odd_dir):
+        full, store = Pipeline.from_folder(spark, folder), _store(spark)
+        previous = incremental.write_state(store, full.cut(dt.datetime(2025, 7, 1)).ledger)
+        expected = _bag(led.refresh_ledger(previous, full.settled, full.disputes, full.enriched_disputes))
+        before = store.months(incremental.LEDGER_TABLE)
+        assert _bag(incremental.refresh(store, full)) == expected
+        carried = [m for m, path in store.months(incremental.LEDGER_TABLE).items() if before.get(m) == path]
+        assert folder == odd_dir or carried  # months without changes keep their files
+
+
+def test_refresh_adds_columns_and_derives_named_transactions_again(spark, small_dir):
+    full, store = Pipeline.from_folder(spark, small_dir), _store(spark)
+    stored = full.ledger.drop("payout_id").withColumn("note", F.lit("kept"))
+    incremental.write_state(store, stored)
+    one = full.settled.filter("payout_id is not null").select("transaction_id").limit(1).collect()[0][0]
+    state = incremental.refresh(store, full, extra=spark.createDataFrame([(one,)], "transaction_id string"))
+    assert set(state.columns) == {*led.LEDGER_COLUMNS, "note"}
+    named = F.col("transaction_id") == one
+    assert state.filter(named & F.col("payout_id").isNotNull() & F.col("note").isNull()).count() > 0
+    assert state.filter(~named & (F.col("payout_id").isNotNull() | F.col("note").isNull())).count() == 0
+    assert state.count() == full.ledger.count()
+
+
 def test_backfill_twice_is_stable_and_touches_one_month(spark, odd_dir):
     full = Pipeline.from_folder(spark, odd_dir)
     store = _store(spark)
     incremental.write_state(store, full.cut(__import__("datetime").datetime(2025, 7, 1)).ledger)
-    path = store.location(incremental.LEDGER_TABLE)
-    jvm = spark.sparkContext._jvm
-    fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def files(month):
-        p = jvm.org.apache.hadoop.fs.Path(f"{path}/{incremental.MONTH_COLUMN}={month}")
-        return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
-
-    other_before = files("2024-06")
+    before = store.months(incremental.LEDGER_TABLE)
     once = _bag(incremental.backfill_month(store, full, "2025-03"))
     twice = _bag(incremental.backfill_month(store, full, "2025-03"))
     assert once == twice
-    assert files("2024-06") == other_before
+    after = store.months(incremental.LEDGER_TABLE)
+    assert {m for m in before | after if before.get(m) != after.get(m)} == {"2025-03"}
     march = full.ledger.filter(F.date_format("transaction_at", "yyyy-MM") == "2025-03")
     assert sum(v for k, v in once.items() if k[5].strftime("%Y-%m") == "2025-03") == march.count()
 
