@@ -38,9 +38,13 @@ def history_schema(staged_schema: StructType) -> StructType:
 
 
 def staged_extract(raw_extract: DataFrame) -> DataFrame:
-    """Stage one full extract of the register; exact repeats count once."""
+    """Stage one full extract of the register; exact repeats count once.
+
+    Repeats are found before e-mails are masked, so two rows that differ only
+    in the hidden part stay two rows.
+    """
     cols = [c for c in raw_extract.columns if c != "extracted_at"]
-    return stage_merchants(raw_extract.select(*cols)).distinct()
+    return stage_merchants(raw_extract.select(*cols).distinct())
 
 
 def scd2_apply(history: DataFrame, current: DataFrame, extracted_at: _dt.datetime) -> DataFrame:

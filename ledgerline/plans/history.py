@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import history as hist
-from ledgerline.operators.staging import stage_merchants
 from ledgerline.sources.store import TableStore
 from ledgerline.functions.dates import ntz
 
@@ -53,7 +52,7 @@ def snapshot_merchants(store: TableStore, extracts: DataFrame, register: DataFra
         one = extracts.filter(F.col("extracted_at") == ntz(at))
         apply_extract(store, hist.staged_extract(one), at)
     if register is not None:
-        apply_extract(store, stage_merchants(register).distinct(), register_at)
+        apply_extract(store, hist.staged_extract(register), register_at)
     return store.read(HISTORY_TABLE).select(*hist.HISTORY_COLUMNS)
 
 

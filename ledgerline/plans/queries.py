@@ -704,7 +704,8 @@ def dispute_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     from ledgerline.operators import risk
 
     p = _pipeline(spark, source_dir)
-    features = risk.charge_features(p.transactions, p.disputes, p.merchants)
+    # Stored once, since fitting reads them many times.
+    features = _published(spark, "dispute_risk_model", "features", risk.charge_features(p.transactions, p.raw["disputes"], p.merchants))
     return risk.train_and_score(features, RISK_TRAIN_BEFORE, RISK_SCORE_FROM)
 
 

@@ -47,7 +47,7 @@ def test_change_delete_return_and_ignored_edit(spark):
     from ledgerline.operators.staging import stage_merchants
 
     def apply(rows, at):
-        history.apply_extract(store, stage_merchants(_extract(spark, rows)).distinct(), at)
+        history.apply_extract(store, hist.staged_extract(_extract(spark, rows)), at)
 
     apply([a0, b0], t0)
     apply([a1, b0], t1)                    # m1 changes status with a later timestamp
@@ -76,7 +76,11 @@ def test_older_extract_is_skipped_and_duplicates_fail(spark):
     assert store.read(history.HISTORY_TABLE).filter("valid_to is not null").count() == 0
     twice = [a, a[:1] + ("Alpha Two",) + a[2:]]
     with pytest.raises(hist.DuplicateSourceRows):
-        history.apply_extract(store, stage_merchants(_extract(spark, twice)).distinct(), dt.datetime(2024, 9, 1))
+        history.apply_extract(store, hist.staged_extract(_extract(spark, twice)), dt.datetime(2024, 9, 1))
+    # Made-up addresses that look the same once masked.
+    hidden = [a[:2] + (email,) + a[3:] for email in ("anna@shop.example", "alex@shop.example")]
+    with pytest.raises(hist.DuplicateSourceRows):
+        history.apply_extract(store, hist.staged_extract(_extract(spark, hidden)), dt.datetime(2024, 9, 1))
 
 
 def test_versions_never_overlap(spark, odd_dir):

@@ -97,3 +97,25 @@ def test_late_delivery_with_greater_load_time_wins(spark):
     jobs.ingest_batch(store, spark.createDataFrame(later, schema), 0)
     jobs.ingest_batch(store, spark.createDataFrame(earlier, schema), 1)
     assert jobs.staged_from(store).select("status").first()[0] == "disputed"
+
+
+def test_a_stopped_volume_batch_finishes_when_it_runs_again(spark, monkeypatch):
+    store = _store(spark, "volume-stop")
+    schema = read_feed.__globals__["FEED_SCHEMAS"]["payment_transactions"]
+    # Made-up deliveries: the one loaded first arrives last and names another merchant.
+    rows = [("t1", m, "P01", "charge", 100, "USD", 3, "captured", dt.datetime(2024, 1, 1), dt.datetime(2024, 1, d)) for m, d in (("m1", 9), ("m2", 2))]
+    first, second = (spark.createDataFrame([r], schema) for r in rows)
+    jobs.volume_batch(store, first, 0)
+    write = TableStore.write_months
+
+    def stop(self, table, *args, **kwargs):
+        if table == jobs.VOLUME:
+            raise RuntimeError("stopped")
+        write(self, table, *args, **kwargs)
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(TableStore, "write_months", stop)
+        jobs.volume_batch(store, second, 1)
+    assert [r.merchant_id for r in store.read_months(jobs.VOLUME).collect()] == ["m1"]
+    jobs.volume_batch(store, second, 1)
+    assert [r.merchant_id for r in store.read_months(jobs.VOLUME).collect()] == ["m2"]
