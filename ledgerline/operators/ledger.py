@@ -28,8 +28,8 @@ LEDGER_COLUMNS = [
 MARK_FLOOR = _dt.datetime(1900, 1, 1)
 
 
-def build_ledger(settled: DataFrame, disputes: DataFrame) -> DataFrame:
-    """Ledger entries from settled transactions and their governing dispute.
+def classify_entries(settled: DataFrame, disputes: DataFrame) -> DataFrame:
+    """Settled transactions with their governing dispute, revenue category, FX gain or loss and write-off.
 
     ``disputes`` may be staged or enriched disputes; only the latest opened
     per transaction counts. The dispute pick is an aggregation on
@@ -38,29 +38,25 @@ def build_ledger(settled: DataFrame, disputes: DataFrame) -> DataFrame:
     dispute side.
     """
     governing = latest_dispute(disputes).select("transaction_id", "dispute_status", "dispute_resolved_at")
-    joined = settled.join(governing, "transaction_id", "left")
     category = categorize_revenue(F.col("transaction_type"), F.col("dispute_status"), F.col("settlement_status"))
-    txn_usd = F.col("net_amount_usd")
     fx = F.when(
-        F.col("settlement_status") == "settled", fx_gain_loss(txn_usd, F.col("settled_amount_usd"))
+        F.col("settlement_status") == "settled", fx_gain_loss(F.col("net_amount_usd"), F.col("settled_amount_usd"))
     ).otherwise(F.lit(0).cast(FX_AMOUNT))
-    return joined.select(
-        "transaction_id",
-        "merchant_id",
-        "processor_id",
-        "transaction_type",
-        "txn_currency",
-        F.col("created_at").alias("transaction_at"),
-        "settlement_status",
-        "settled_at",
-        "payout_id",
-        txn_usd.cast(USD).alias("transaction_amount_usd"),
-        F.col("settled_amount_usd").cast(USD),
-        "dispute_status",
-        "dispute_resolved_at",
-        category.alias("revenue_category"),
-        fx.cast(FX_AMOUNT).alias("fx_gain_loss_usd"),
-    ).withColumn("bad_debt_writeoff_usd", recognize_bad_debt(F.col("revenue_category"), F.col("transaction_amount_usd")))
+    return (
+        settled.join(governing, "transaction_id", "left")
+        .withColumns({"revenue_category": category, "fx_gain_loss_usd": fx.cast(FX_AMOUNT)})
+        .withColumn("bad_debt_writeoff_usd", recognize_bad_debt(F.col("revenue_category"), F.col("net_amount_usd").cast(USD)))
+    )
+
+
+def build_ledger(settled: DataFrame, disputes: DataFrame) -> DataFrame:
+    """Ledger entries from settled transactions and their disputes, as :func:`classify_entries` derives them."""
+    renamed = {
+        "transaction_at": F.col("created_at"),
+        "transaction_amount_usd": F.col("net_amount_usd").cast(USD),
+        "settled_amount_usd": F.col("settled_amount_usd").cast(USD),
+    }
+    return classify_entries(settled, disputes).select(*[renamed.get(c, F.col(c)).alias(c) for c in LEDGER_COLUMNS])
 
 
 def high_water_marks(ledger: DataFrame) -> DataFrame:

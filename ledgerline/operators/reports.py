@@ -27,37 +27,47 @@ def _good_charge():
     return (F.col("transaction_type") == "charge") & (F.col("transaction_status") != "failed")
 
 
+def _transaction_sums() -> list:
+    zero = F.lit(0).cast(USD)
+    good = _good_charge()
+    refund = F.col("transaction_type") == "refund"
+    return [
+        F.sum(F.when(good, F.col("gross_amount_usd")).otherwise(zero)).cast(USD).alias("gmv"),
+        F.sum(F.when(refund, F.col("gross_amount_usd")).otherwise(zero)).cast(USD).alias("refunds_usd"),
+        F.sum(F.when(good, F.col("fee_amount_usd")).otherwise(zero)).cast(USD).alias("processor_cost_usd"),
+        F.count_if(F.col("transaction_type") == "charge").alias("charge_count"),
+    ]
+
+
+def _ledger_sums() -> list:
+    return [
+        F.sum("bad_debt_writeoff_usd").cast(USD).alias("bad_debt_writeoff_usd"),
+        F.sum("fx_gain_loss_usd").cast(FX_AMOUNT).alias("fx_gain_loss_usd"),
+    ]
+
+
 def monthly_transactions(fct_txn: DataFrame) -> DataFrame:
     """GMV, refunds, processor cost and charge count per merchant and created month.
 
     Rows outside a measure's condition add 0; failed charges count in
     ``charge_count`` but not in GMV; every settlement row counts.
     """
-    zero = F.lit(0).cast(USD)
-    good = _good_charge()
-    refund = F.col("transaction_type") == "refund"
-    return (
-        fct_txn.withColumn("period_month", month_start("created_at"))
-        .groupBy("merchant_id", "period_month")
-        .agg(
-            F.sum(F.when(good, F.col("gross_amount_usd")).otherwise(zero)).cast(USD).alias("gmv"),
-            F.sum(F.when(refund, F.col("gross_amount_usd")).otherwise(zero)).cast(USD).alias("refunds_usd"),
-            F.sum(F.when(good, F.col("fee_amount_usd")).otherwise(zero)).cast(USD).alias("processor_cost_usd"),
-            F.count_if(F.col("transaction_type") == "charge").alias("charge_count"),
-        )
-    )
+    return fct_txn.groupBy("merchant_id", month_start("created_at").alias("period_month")).agg(*_transaction_sums())
 
 
 def monthly_ledger(ledger: DataFrame) -> DataFrame:
     """Bad debt and FX gain or loss per merchant and the transaction's month."""
-    return (
-        ledger.withColumn("period_month", month_start("transaction_at"))
-        .groupBy("merchant_id", "period_month")
-        .agg(
-            F.sum("bad_debt_writeoff_usd").cast(USD).alias("bad_debt_writeoff_usd"),
-            F.sum("fx_gain_loss_usd").cast(FX_AMOUNT).alias("fx_gain_loss_usd"),
-        )
-    )
+    return ledger.groupBy("merchant_id", month_start("transaction_at").alias("period_month")).agg(*_ledger_sums())
+
+
+def monthly_entries(entries: DataFrame) -> DataFrame:
+    """The sums of :func:`monthly_transactions` and :func:`monthly_ledger` in one pass over classified entries.
+
+    Write-offs and FX results belong to known merchants and months only.
+    """
+    sums = entries.groupBy("merchant_id", month_start("created_at").alias("period_month")).agg(*_transaction_sums(), *_ledger_sums())
+    known = F.col("merchant_id").isNotNull() & F.col("period_month").isNotNull()
+    return sums.withColumns({c: F.when(known, F.col(c)) for c in ("bad_debt_writeoff_usd", "fx_gain_loss_usd")})
 
 
 def monthly_disputes(fct_dsp: DataFrame) -> DataFrame:
@@ -76,8 +86,12 @@ def revenue_by_merchant_month(txn_monthly: DataFrame, ledger_monthly: DataFrame,
     a missing match is 0. Ratios are exact quotients rounded half away from
     zero to 4 places, NULL when the divisor is not positive.
     """
-    keys = ["merchant_id", "period_month"]
-    joined = txn_monthly.join(ledger_monthly, keys, "left").join(dispute_monthly, keys, "left")
+    return monthly_profit(txn_monthly.join(ledger_monthly, ["merchant_id", "period_month"], "left"), dispute_monthly)
+
+
+def monthly_profit(entries_monthly: DataFrame, dispute_monthly: DataFrame) -> DataFrame:
+    """:func:`revenue_by_merchant_month` where transaction and ledger sums are already together."""
+    joined = entries_monthly.join(dispute_monthly, ["merchant_id", "period_month"], "left")
     bad_debt = F.coalesce(F.col("bad_debt_writeoff_usd"), F.lit(0).cast(USD)).cast(USD)
     fx = F.coalesce(F.col("fx_gain_loss_usd"), F.lit(0).cast(FX_AMOUNT)).cast(FX_AMOUNT)
     disputes = F.coalesce(F.col("disputed_transaction_count"), F.lit(0)).cast("bigint")

@@ -146,7 +146,8 @@ class Pipeline:
 
     @cached_property
     def revenue(self) -> DataFrame:
-        return reports.revenue_by_merchant_month(self.monthly_transactions, self.monthly_ledger, self.monthly_disputes)
+        entries = ledger.classify_entries(self.settled, self.disputes)
+        return reports.monthly_profit(reports.monthly_entries(entries), self.monthly_disputes)
 
     @cached_property
     def merchant_activity(self) -> DataFrame:

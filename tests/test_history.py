@@ -44,7 +44,6 @@ def test_change_delete_return_and_ignored_edit(spark):
     a1 = a0[:6] + ("suspended", dt.datetime(2024, 3, 15))
     a1_renamed_same_time = ("m1", "Alpha Renamed") + a1[2:]
     store = _store(spark)
-    from ledgerline.operators.staging import stage_merchants
 
     def apply(rows, at):
         history.apply_extract(store, hist.staged_extract(_extract(spark, rows)), at)
