@@ -20,7 +20,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "secret": r"""(?<![A-Za-z0-9_/+-])(?=[A-Za-z0-9_/+-]{12})(?<=\b(?:token|secret|password|passwd|api_key|apikey|access_key)["']?\s{0,2}[:=]\s{0,2}["']?)[A-Za-z0-9_/+-]++=*+""",
+    "secret": r"""(?<![A-Za-z0-9_/+-])(?=[A-Za-z0-9_/+-]{12})(?<=\b(?i:token|secret|password|passwd|api_key|apikey|access_key)["']?\s{0,2}[:=]\s{0,2}["']?)[A-Za-z0-9_/+-]++=*+""",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "date": r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])",
     "ssn": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",

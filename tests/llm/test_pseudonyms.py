@@ -33,6 +33,13 @@ def test_values_keep_their_format_and_their_check(spark):
         assert (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
 
 
+def test_secrets_are_found_in_any_case(spark):
+    secret = "0123456789ABCDEF0123456789ABCDEF01234567"  # made up for this test
+    texts = [f'TOKEN = "{secret}"', f"Api_Key: {secret}", f"THE PASSWORD={secret}."]
+    for text, new in zip(texts, replaced(spark, texts)):
+        assert re.fullmatch(re.escape(text).replace(secret, "[0-9a-f]{40}"), new), new
+
+
 def test_equal_values_stay_linked_and_others_stay(spark):
     one, two, other, same = replaced(spark, ["x 5500005555555559", "5500005555555559 5500005555555559.", "5500005555555558 1.2.3 999.1.1.1 2024-13-01", None])
     assert two == f"{one[2:]} {one[2:]}."
