@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COUNTERS = 64
-MODULUS = 1 << 16
+MODULUS = 1 << 32
 # Up to three words of one line, from every word on.
 _TRIPLES = r"(?<!\S)(?=(\S+(?:[^\S\n]+\S+){0,2}))"
 
@@ -50,12 +50,12 @@ def delete(counters: Column, less: Column) -> Column:
 
 
 def as_text(counters: Column) -> Column:
-    """The fingerprint as a string of hexadecimal digits, four for each number."""
-    return F.lower(F.array_join(F.transform(counters, lambda x: F.lpad(F.hex(x), 4, "0")), ""))
+    """The fingerprint as a string of hexadecimal digits, eight for each number."""
+    return F.lower(F.array_join(F.transform(counters, lambda x: F.lpad(F.hex(x), 8, "0")), ""))
 
 
 def _deviations(counters: Column) -> Column:
-    """How far each counter lies above or below half of the hashes, doubled; exact while that is under the modulus."""
+    """How far each counter lies above or below half of the hashes, doubled; exact for fewer hashes than the modulus."""
     n = F.element_at(counters, 1)
     centred = F.transform(F.slice(counters, 2, COUNTERS), lambda x: (2 * x - n + 3 * MODULUS) % (2 * MODULUS) - MODULUS)
     return F.transform(centred, lambda x: x.cast("double"))

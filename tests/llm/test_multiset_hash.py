@@ -32,3 +32,11 @@ def test_likeness_follows_the_shared_part(spark):
     own, other = prints(spark, [texts[0]] * 3), prints(spark, texts).withColumnRenamed("counters", "other")
     near = [r.n for r in own.join(other, "doc_id").orderBy("doc_id").select(mh.likeness(F.col("counters"), F.col("other")).alias("n")).collect()]
     assert near[0] == 1 and 0.55 < near[1] < 0.95 and near[2] < 0.4
+
+
+def test_likeness_of_long_texts_follows_the_shared_part(spark):
+    random.seed(9)
+    words = [f"w{random.getrandbits(40)}" for _ in range(70_000)]
+    long, cut = (prints(spark, [" ".join(w)]) for w in (words, words[:52_500]))
+    near = long.join(cut.withColumnRenamed("counters", "other"), "doc_id").select(mh.likeness(F.col("counters"), F.col("other"))).first()[0]
+    assert 0.75 < near < 0.95
