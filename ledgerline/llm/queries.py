@@ -50,8 +50,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What remains of every document without passages of 100 bytes or more that occur earlier in the corpus."""
-    return suffix_dedup.remove_repeats(documents(spark, folder))
+    """Sizes and digest of what remains of every document without passages of 100 bytes or more that occur earlier in the corpus."""
+    rest = suffix_dedup.remove_repeats(documents(spark, folder))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["length"])
+    return rest.select(
+        "doc_id", (F.octet_length("text") + removed).alias("n_bytes"), removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"))
 
 
 def fit_toxicity(spark: SparkSession, folder: str) -> toxicity.TextConvolution:

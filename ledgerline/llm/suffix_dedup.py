@@ -20,7 +20,6 @@ so a passage in a third of all documents needs no more memory than any other.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -156,26 +155,27 @@ def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(dict(zip(_NAMES, (*names, np.full(len(start), doc_id), start, np.ones(len(start), np.int64)))))
 
 
-def without(text: bytes, starts: np.ndarray, strings: np.ndarray, length: int = LENGTH) -> tuple[bytes, int]:
-    """``text`` without the bytes that the runs of strings cover, and the number of stretches removed."""
+def without(text: bytes, starts: np.ndarray, strings: np.ndarray, length: int = LENGTH) -> tuple[bytes, np.ndarray]:
+    """``text`` without the bytes that the runs of strings cover, and the start and length of each stretch removed."""
     if not len(starts):
-        return text, 0
+        return text, np.zeros((0, 2), np.int64)
     edges = np.zeros(len(text) + 1, np.int64)
     np.add.at(edges, starts, 1)
     np.add.at(edges, starts + strings + length - 1, -1)
-    gone = np.cumsum(edges[:-1]) > 0
-    spans = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
-    return np.frombuffer(text, np.uint8)[~gone].tobytes(), spans
+    gone = np.cumsum(edges) > 0  # never at the end, where all runs are over
+    turns = np.flatnonzero(np.diff(gone, prepend=False)).reshape(-1, 2)
+    return np.frombuffer(text, np.uint8)[~gone[:-1]].tobytes(), np.stack([turns[:, 0], turns[:, 1] - turns[:, 0]], 1)
 
 
 def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
-        for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"]):
-            runs = runs if runs is not None else []
-            rest, spans = without(text, *(np.array([r[k] for r in runs], np.int64) for k in ("start", "strings")))
-            rows.append((doc_id, len(text), len(text) - len(rest), spans, hashlib.sha256(rest).hexdigest()))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+        for at in range(0, len(batch), 500):
+            part, rows = batch.iloc[at:at + 500], []
+            for doc_id, text, runs in zip(part["doc_id"], part["text"], part["runs"]):
+                runs = runs if runs is not None else []
+                rest, spans = without(text, *(np.array([r[k] for r in runs], np.int64) for k in ("start", "strings")))
+                rows.append((doc_id, rest, [{"start": a, "length": n} for a, n in spans.tolist()]))
+            yield pd.DataFrame(rows, columns=["doc_id", "text", "removed"])
 
 
 def _with_runs(docs: DataFrame, runs: DataFrame, how: str) -> DataFrame:
@@ -184,8 +184,9 @@ def _with_runs(docs: DataFrame, runs: DataFrame, how: str) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Per document: ``n_bytes``, ``n_removed``, the number ``n_spans`` of stretches removed, and the SHA-256 of what is left.
+    """Per document: the ``text`` that is left, and the ``start`` and ``length`` in bytes of each stretch ``removed`` from it.
 
+    The text is binary, since a repeat may begin or end within a character.
     Repeats are judged on the texts as given, not on what is left. Texts
     under ``LENGTH`` bytes stay whole. ``doc_id`` must be unique.
     """
@@ -193,4 +194,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = written(_sort(docs.mapInPandas(_sampled, _SORTED)).select("doc_id", "start", "strings", "open"), "repeats")
     ends = _sort(_with_runs(docs, found.where("open"), "inner").mapInPandas(_strings, _SORTED)).where("not open")
     repeated = found.where("not open").select("doc_id", "start", "strings").union(ends.select("doc_id", "start", "strings"))
-    return _with_runs(docs, repeated, "left").mapInPandas(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return _with_runs(docs, repeated, "left").mapInPandas(_remove, "doc_id long, text binary, removed array<struct<start: long, length: long>>")

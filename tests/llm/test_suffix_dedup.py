@@ -3,7 +3,7 @@ from __future__ import annotations
 import hashlib
 import random
 
-from ledgerline.llm import suffix_dedup
+from ledgerline.llm import queries, suffix_dedup
 
 
 def brute_force(texts: dict[int, bytes], length: int = 100) -> set[tuple]:
@@ -15,12 +15,16 @@ def brute_force(texts: dict[int, bytes], length: int = 100) -> set[tuple]:
             if string in seen:
                 gone[start:start + length] = [True] * length
             seen.add(string)
-        spans = sum(g and not (i and gone[i - 1]) for i, g in enumerate(gone))
-        rest = bytes(b for b, g in zip(text, gone) if not g)
-        out.add((doc_id, len(text), len(text) - len(rest), spans, hashlib.sha256(rest).hexdigest()))
+        starts = [i for i, g in enumerate(gone) if g and not (i and gone[i - 1])]
+        spans = tuple((i, (gone + [False]).index(False, i) - i) for i in starts)
+        out.add((doc_id, bytes(b for b, g in zip(text, gone) if not g), spans))
     return out
 
 
+def found(result) -> set[tuple]:
+    return {(r.doc_id, bytes(r.text), tuple(map(tuple, r.removed))) for r in result.collect()}
+
+
 def test_removes_what_a_search_of_all_strings_removes(spark):
     random.seed(4)
     words = ["alpha", "beta", "gämma", "delta", "x", "omega point"]
@@ -34,9 +38,15 @@ def test_removes_what_a_search_of_all_strings_removes(spark):
     rows = [(i, t, "extra") for i, t in texts.items()] + [(600, None, None), (None, "no id", None)]
     result = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, runs string"))
     expected = brute_force({i: t.encode() for i, t in texts.items()} | {600: b""})
-    assert {tuple(r) for r in result.collect()} == expected
-    assert sum(r[2] for r in expected) > 1000
+    assert found(result) == expected
+    assert sum(length for _, _, spans in expected for _, length in spans) > 1000
 
 
 def test_an_empty_table_gives_an_empty_result(spark):
     assert suffix_dedup.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_the_job_gives_sizes_and_digests_of_the_texts_left(spark, small_dir):
+    texts = {r.doc_id: (r.text or "").encode() for r in queries.documents(spark, small_dir).collect()}
+    expected = {(i, len(texts[i]), sum(n for _, n in spans), len(spans), hashlib.sha256(rest).hexdigest()) for i, rest, spans in brute_force(texts)}
+    assert {tuple(r) for r in queries.repeated_passages(spark, small_dir).collect()} == expected
