@@ -24,10 +24,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import texts, written
+from ledgerline.llm.common import stored, texts, written
 
 LENGTH = 100
 GRAM = 60
@@ -94,7 +94,7 @@ def sample(text: bytes, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndar
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 4
 
 
-_SORTED = "bucket long, rank long, doc_id long, start long, strings long"
+_SORTED = "bucket long, rank long, doc_id long, copy long, start long, strings long"
 _NAMES = [c.split(" ")[0] for c in _SORTED.split(", ")]
 
 
@@ -104,13 +104,13 @@ def _sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             part = batch.iloc[at:at + 500]
             found = [sample(t) for t in part["text"]]
             bucket, rank, start, strings = (np.concatenate(x) for x in zip(*found))
-            ids = np.repeat(part["doc_id"].to_numpy(np.int64), [len(f[0]) for f in found])
-            yield pd.DataFrame(dict(zip(_NAMES, (bucket, rank, ids, start, strings))))
+            ids, copies = (np.repeat(part[c].to_numpy(np.int64), [len(f[0]) for f in found]) for c in ("doc_id", "copy"))
+            yield pd.DataFrame(dict(zip(_NAMES, (bucket, rank, ids, copies, start, strings))))
 
 
 def _repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Reads sorted rows; returns all but the first of each rank, and as ``open`` the first ones of buckets with several ranks."""
-    held, several = np.zeros((0, 5), np.int64), False  # the last row seen, and whether its bucket had several ranks before
+    held, several = np.zeros((0, len(_NAMES)), np.int64), False  # the last row seen, and whether its bucket had several ranks before
     waiting = held  # the first row of the last bucket, while that has one rank
     for batch in batches:
         if not len(batch):
@@ -140,19 +140,19 @@ def _repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _sort(rows: DataFrame) -> DataFrame:
-    ordered = rows.repartition("bucket").sortWithinPartitions("bucket", "rank", "doc_id", "start")
+    ordered = rows.repartition("bucket").sortWithinPartitions("bucket", "rank", "doc_id", "copy", "start")
     return ordered.mapInPandas(_repeats, f"{_SORTED}, open boolean")
 
 
 def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each single string of the open samples, named by its two hashes."""
     for batch in batches:
-        for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"]):
+        for doc_id, copy, text, runs in zip(batch["doc_id"], batch["copy"], batch["text"], batch["runs"]):
             begin, count = (np.array([r[k] for r in runs], np.int64) for k in ("start", "strings"))
             start = np.repeat(begin - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
             data = np.frombuffer(text, np.uint8)
             names = [RollingHash(data, which).of(start, start + LENGTH).view(np.int64) for which in (0, 1)]
-            yield pd.DataFrame(dict(zip(_NAMES, (*names, np.full(len(start), doc_id), start, np.ones(len(start), np.int64)))))
+            yield pd.DataFrame(dict(zip(_NAMES, (*names, np.full(len(start), doc_id), np.full(len(start), copy), start, np.ones(len(start), np.int64)))))
 
 
 def without(text: bytes, starts: np.ndarray, strings: np.ndarray, length: int = LENGTH) -> tuple[bytes, np.ndarray]:
@@ -180,7 +180,15 @@ def _remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _with_runs(docs: DataFrame, runs: DataFrame, how: str) -> DataFrame:
     """Joins each document's runs of strings to its text; a document has at most one run for each of its bytes."""
-    return docs.join(runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("runs")), "doc_id", how)
+    return docs.join(runs.groupBy("doc_id", "copy").agg(F.collect_list(F.struct("start", "strings")).alias("runs")), ["doc_id", "copy"], how)
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Adds ``copy``, which numbers the rows of one ``doc_id`` in the order of their texts; only texts of repeated ids are moved for it."""
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    order = F.row_number().over(Window.partitionBy("doc_id").orderBy("text")) - 1
+    single = docs.join(repeated, "doc_id", "left_anti").withColumn("copy", F.lit(0).cast("long"))
+    return single.union(docs.join(repeated, "doc_id", "left_semi").withColumn("copy", order.cast("long")))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -188,10 +196,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     The text is binary, since a repeat may begin or end within a character.
     Repeats are judged on the texts as given, not on what is left. Texts
-    under ``LENGTH`` bytes stay whole. ``doc_id`` must be unique.
+    under ``LENGTH`` bytes stay whole. Rows with equal ``doc_id`` are documents
+    of their own, the one with the smaller text first.
     """
-    docs = texts(docs)
-    found = written(_sort(docs.mapInPandas(_sampled, _SORTED)).select("doc_id", "start", "strings", "open"), "repeats")
+    docs = _numbered(texts(docs))
+    found = written(_sort(docs.mapInPandas(_sampled, _SORTED)).select("doc_id", "copy", "start", "strings", "open"), "repeats")
     ends = _sort(_with_runs(docs, found.where("open"), "inner").mapInPandas(_strings, _SORTED)).where("not open")
-    repeated = found.where("not open").select("doc_id", "start", "strings").union(ends.select("doc_id", "start", "strings"))
+    repeated = found.where("not open").select("doc_id", "copy", "start", "strings").union(ends.select("doc_id", "copy", "start", "strings"))
     return _with_runs(docs, repeated, "left").mapInPandas(_remove, "doc_id long, text binary, removed array<struct<start: long, length: long>>")

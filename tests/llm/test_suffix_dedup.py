@@ -50,3 +50,14 @@ def test_the_job_gives_sizes_and_digests_of_the_texts_left(spark, small_dir):
     texts = {r.doc_id: (r.text or "").encode() for r in queries.documents(spark, small_dir).collect()}
     expected = {(i, len(texts[i]), sum(n for _, n in spans), len(spans), hashlib.sha256(rest).hexdigest()) for i, rest, spans in brute_force(texts)}
     assert {tuple(r) for r in queries.repeated_passages(spark, small_dir).collect()} == expected
+
+
+def test_a_repeated_row_is_kept_once(spark):
+    random.seed(6)
+    text, other = ("".join(random.choices("abcdefgh ", k=300)) for _ in range(2))
+    one, two = sorted([text, text[:150] + other])
+    rows = [(1, one), (1, two), (1, one), (2, other), (2, other), (3, "short"), (3, "short")]
+    result = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = brute_force(dict(enumerate(t.encode() for t in (one, one, two, other, other, "short", "short"))))
+    ids = [1, 1, 1, 2, 2, 3, 3]
+    assert sorted((r.doc_id, bytes(r.text)) for r in result.collect()) == sorted((ids[i], rest) for i, rest, _ in expected)
