@@ -14,8 +14,10 @@ that is equal too, all strings of the later position are repeats. Only where
 surroundings differ, which is at the ends of repeats, are the strings
 themselves sorted.
 
-Strings are compared by 128 bits of hashes. Sorted rows are read as a stream,
-so a passage in a third of all documents needs no more memory than any other.
+Strings are compared by 128 bits of hashes. Every task first settles what it
+can among its own rows and sends only a few rows of each bucket to be sorted.
+So a passage in a third of all documents, or a long run of one byte, doesn't
+gather in one place.
 """
 
 from __future__ import annotations
@@ -98,6 +100,34 @@ _SORTED = "bucket long, rank long, doc_id long, copy long, start long, strings l
 _NAMES = [c.split(" ")[0] for c in _SORTED.split(", ")]
 
 
+_SETTLED = f"{_SORTED}, state int"
+_COMPARE, _REPEATED, _OPEN = range(3)
+# Strings that are settled together.
+_CHUNK = 1 << 20
+
+
+def _settled(columns: tuple[np.ndarray, ...], most: int | None = None) -> pd.DataFrame:
+    """Rows with their ``state``: all but the first of each rank are repeats, whatever other tasks hold.
+
+    Of each bucket, the first rows of ``most`` ranks remain to be compared
+    with those of other tasks. Two are enough to show there that the bucket
+    has several ranks, so the rest are open already. Settled rows get a bucket
+    of their own, which spreads them.
+    """
+    order = np.lexsort(columns[::-1])
+    bucket, rank, doc_id, copy, start, strings = (c[order] for c in columns)
+    new_bucket = np.concatenate([[True], bucket[1:] != bucket[:-1]])[:len(bucket)]
+    new_rank = new_bucket | np.concatenate([[True], rank[1:] != rank[:-1]])[:len(bucket)]
+    state = np.where(new_rank, _COMPARE, _REPEATED)
+    if most is not None:
+        ranks = np.cumsum(new_rank)
+        nth = ranks - ranks[new_bucket][np.cumsum(new_bucket) - 1]
+        state[new_rank & (nth >= most)] = _OPEN
+    spread = (doc_id.view(np.uint64) * np.uint64(_BASES[0]) + start.view(np.uint64) * np.uint64(_BASES[1])).view(np.int64)
+    bucket = np.where(state == _COMPARE, bucket, spread)
+    return pd.DataFrame(dict(zip(_NAMES, (bucket, rank, doc_id, copy, start, strings)))).assign(state=state.astype(np.int32))
+
+
 def _sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for at in range(0, len(batch), 500):
@@ -105,7 +135,7 @@ def _sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found = [sample(t) for t in part["text"]]
             bucket, rank, start, strings = (np.concatenate(x) for x in zip(*found))
             ids, copies = (np.repeat(part[c].to_numpy(np.int64), [len(f[0]) for f in found]) for c in ("doc_id", "copy"))
-            yield pd.DataFrame(dict(zip(_NAMES, (bucket, rank, ids, copies, start, strings))))
+            yield _settled((bucket, rank, ids, copies, start, strings), 2)
 
 
 def _repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -113,6 +143,9 @@ def _repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     held, several = np.zeros((0, len(_NAMES)), np.int64), False  # the last row seen, and whether its bucket had several ranks before
     waiting = held  # the first row of the last bucket, while that has one rank
     for batch in batches:
+        settled = batch["state"] != _COMPARE
+        yield batch.loc[settled, _NAMES].assign(open=batch["state"] == _OPEN)
+        batch = batch[~settled]
         if not len(batch):
             continue
         rows = np.concatenate([held, batch[_NAMES].to_numpy(np.int64)])
@@ -146,13 +179,20 @@ def _sort(rows: DataFrame) -> DataFrame:
 
 def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each single string of the open samples, named by its two hashes."""
+    found, size = [], 0
     for batch in batches:
         for doc_id, copy, text, runs in zip(batch["doc_id"], batch["copy"], batch["text"], batch["runs"]):
             begin, count = (np.array([r[k] for r in runs], np.int64) for k in ("start", "strings"))
             start = np.repeat(begin - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
             data = np.frombuffer(text, np.uint8)
             names = [RollingHash(data, which).of(start, start + LENGTH).view(np.int64) for which in (0, 1)]
-            yield pd.DataFrame(dict(zip(_NAMES, (*names, np.full(len(start), doc_id), np.full(len(start), copy), start, np.ones(len(start), np.int64)))))
+            found.append((*names, np.full(len(start), doc_id), np.full(len(start), copy), start, np.ones(len(start), np.int64)))
+            size += len(start)
+            if size >= _CHUNK:
+                yield _settled(tuple(np.concatenate(x) for x in zip(*found)))
+                found, size = [], 0
+    if found:
+        yield _settled(tuple(np.concatenate(x) for x in zip(*found)))
 
 
 def without(text: bytes, starts: np.ndarray, strings: np.ndarray, length: int = LENGTH) -> tuple[bytes, np.ndarray]:
@@ -200,7 +240,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     of their own, the one with the smaller text first.
     """
     docs = _numbered(texts(docs))
-    found = written(_sort(docs.mapInPandas(_sampled, _SORTED)).select("doc_id", "copy", "start", "strings", "open"), "repeats")
-    ends = _sort(_with_runs(docs, found.where("open"), "inner").mapInPandas(_strings, _SORTED)).where("not open")
+    found = written(_sort(docs.mapInPandas(_sampled, _SETTLED)).select("doc_id", "copy", "start", "strings", "open"), "repeats")
+    ends = _sort(_with_runs(docs, found.where("open"), "inner").mapInPandas(_strings, _SETTLED)).where("not open")
     repeated = found.where("not open").select("doc_id", "copy", "start", "strings").union(ends.select("doc_id", "copy", "start", "strings"))
     return _with_runs(docs, repeated, "left").mapInPandas(_remove, "doc_id long, text binary, removed array<struct<start: long, length: long>>")

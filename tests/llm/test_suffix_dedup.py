@@ -3,6 +3,8 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pandas as pd
+
 from ledgerline.llm import queries, suffix_dedup
 
 
@@ -61,3 +63,11 @@ def test_a_repeated_row_is_kept_once(spark):
     expected = brute_force(dict(enumerate(t.encode() for t in (one, one, two, other, other, "short", "short"))))
     ids = [1, 1, 1, 2, 2, 3, 3]
     assert sorted((r.doc_id, bytes(r.text)) for r in result.collect()) == sorted((ids[i], rest) for i, rest, _ in expected)
+
+
+def test_common_passages_and_runs_send_few_rows_to_one_bucket():
+    line = "a line of more than sixty bytes that stands in every document, here or there"
+    texts = [f"{i * 7919} {line} {i * 104729} {'a' * 500}".encode() for i in range(400)]
+    docs = pd.DataFrame({"doc_id": range(400), "copy": 0, "text": texts})
+    rows = pd.concat(suffix_dedup._sampled(iter([docs])))
+    assert len(rows) > 100_000 and rows.groupby("bucket").size().max() <= 2
