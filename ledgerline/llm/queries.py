@@ -97,10 +97,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of one training run mixed to target weights, one row for each use of a document."""
-    docs = documents(spark, folder)
-    sized = docs.select("doc_id", "lang", "source", mixing.estimated_tokens(F.col("text")).alias("tokens"))
-    domain = F.when(F.col("source").isin(*CURATED_SOURCES), "curated").otherwise("crawl")
-    return mixing.mix(sized, {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}, MIX_WEIGHTS, tokens=F.col("tokens"))
+    return mix_sources(documents(spark, folder))
 
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:

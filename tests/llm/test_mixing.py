@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.llm import mixing
+from ledgerline.llm import mixing, queries
 
 
 def plain_budget(node: dict, budget: float) -> dict:
@@ -64,3 +64,9 @@ def test_every_leaf_meets_its_quota_from_whole_epochs(spark):
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixing.mix(docs, {"source": F.col("source")}, {}).count() == 0
+
+
+def test_mixed_sources_are_whole_documents(spark, small_dir):
+    docs, mixed = queries.documents(spark, small_dir), queries.mixed_sources(spark, small_dir)
+    assert mixed.columns == [*docs.columns, "epoch"]
+    assert mixed.count() > 0 and mixed.select(docs.columns).exceptAll(docs.crossJoin(spark.range(4)).select(docs.columns)).isEmpty()
