@@ -91,6 +91,11 @@ def linked_groups(links: DataFrame) -> DataFrame:
         links = kept(lower.select("s.a", F.col("s.low").alias("b")).where("a != b").distinct())
 
 
+def repeated_ids(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` that several rows have; usually a table small enough to be broadcast."""
+    return stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Like :func:`kept`, as compressed Parquet files: for large tables."""
     path = new_folder(df.sparkSession, name)

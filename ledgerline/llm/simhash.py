@@ -23,10 +23,10 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import each_text, kept, linked_groups
+from ledgerline.llm.common import each_text, kept, linked_groups, repeated_ids
 
 # Entries of one list that a task compares; larger lists are split further.
 LIST_SIZE = 65_536
@@ -153,6 +153,18 @@ def near_links(prints: DataFrame, max_bits: int = 4, list_size: int = LIST_SIZE)
     return found.where("b is not null").select("a", "b").union(compare(large, None).select("a", "b")).distinct()
 
 
+def _signed_fingerprint(text: bytes, words_per_shingle: int) -> int:
+    return int(np.uint64(fingerprint(text, words_per_shingle)).view(np.int64))
+
+
+def _rooted(docs: DataFrame, words_per_shingle: int, max_bits: int, list_size: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's fingerprint; and each fingerprint's smallest ``doc_id`` and ``root``, which is the same throughout a group."""
+    prints = kept(each_text(docs, lambda: lambda t: (_signed_fingerprint(t, words_per_shingle),), "fingerprint long"))
+    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+    groups = linked_groups(near_links(prints, max_bits, list_size)).withColumnRenamed("node", "fingerprint")
+    return prints, first.join(groups, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 4, max_bits: int = 4, list_size: int = LIST_SIZE) -> DataFrame:
     """Each document's ``fingerprint`` (16 hex digits) and ``component_id``.
 
@@ -162,10 +174,7 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 4, max_bits: int =
     are linked to each other. Repeated rows give repeated results; an empty
     table gives an empty one.
     """
-    prints = kept(each_text(docs, lambda: lambda t: (int(np.uint64(fingerprint(t, words_per_shingle)).view(np.int64)),), "fingerprint long"))
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    groups = linked_groups(near_links(prints, max_bits, list_size)).withColumnRenamed("node", "fingerprint")
-    rooted = first.join(groups, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    prints, rooted = _rooted(docs, words_per_shingle, max_bits, list_size)
     lowest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = rooted.join(lowest, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(
@@ -173,7 +182,19 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 4, max_bits: int =
 
 
 def one_of_each_group(docs: DataFrame, words_per_shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents that are the smallest of their group of near duplicates, with all their columns."""
-    groups = near_duplicates(docs.select("doc_id", "text"), words_per_shingle, max_bits)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """One row of each group of near duplicates, that of the smallest ``doc_id``, with all its columns.
+
+    Of rows that repeat an id, one is kept for each group that the id is the
+    smallest of: exact repeats go, different texts under one id stay.
+    """
+    _, rooted = _rooted(docs, words_per_shingle, max_bits, LIST_SIZE)
+    first = rooted.groupBy("root").agg(F.min(F.struct("doc_id", "fingerprint")).alias("_first"))
+    first = first.select("_first.doc_id", F.col("_first.fingerprint").alias("_print"))
+    repeated = repeated_ids(docs)
+    single = docs.join(repeated, "doc_id", "left_anti").join(first, "doc_id", "left_semi")
+    # An id alone doesn't tell repeated rows apart, so their fingerprints are taken again.
+    print_of = F.udf(lambda t: _signed_fingerprint(bytes(t), words_per_shingle), "long")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    several = docs.join(repeated, "doc_id", "left_semi").withColumn("_print", print_of(text.cast("binary"))).join(first, ["doc_id", "_print"], "left_semi")
+    several = several.withColumn("_nth", F.row_number().over(Window.partitionBy("doc_id", "_print").orderBy(text))).where("_nth = 1")
+    return single.select(docs.columns).union(several.select(docs.columns))

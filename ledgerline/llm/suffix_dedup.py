@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import stored, texts, written
+from ledgerline.llm.common import repeated_ids, texts, written
 
 LENGTH = 100
 GRAM = 60
@@ -225,7 +225,7 @@ def _with_runs(docs: DataFrame, runs: DataFrame, how: str) -> DataFrame:
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """Adds ``copy``, which numbers the rows of one ``doc_id`` in the order of their texts; only texts of repeated ids are moved for it."""
-    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    repeated = repeated_ids(docs)
     order = F.row_number().over(Window.partitionBy("doc_id").orderBy("text")) - 1
     single = docs.join(repeated, "doc_id", "left_anti").withColumn("copy", F.lit(0).cast("long"))
     return single.union(docs.join(repeated, "doc_id", "left_semi").withColumn("copy", order.cast("long")))

@@ -42,6 +42,13 @@ def test_groups_are_those_of_a_comparison_of_all_pairs(spark):
     assert kept == {g for _, _, g in expected}
 
 
+def test_repeated_rows_leave_one_document_of_each_group(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(50)) for name in "abc")
+    rows = [(1, one, "x"), (1, one, "x"), (1, two, "x"), (2, two, "y"), (3, three, "z"), (3, three, "z"), (3, one, "z"), (4, three, "w")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, simhash.one_of_each_group(docs).collect())) == [(1, one, "x"), (1, two, "x"), (3, three, "z")]
+
+
 @pytest.mark.parametrize("list_size", [3, 20, 65_536])
 def test_split_lists_lose_no_link(spark, list_size):
     random.seed(2)
