@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, common, compression, mixing, passage_quality, pseudonyms, simhash, suffix_dedup, token_files, toxicity
+from ledgerline.llm import (
+    byte_bpe, common, compression, filter_audit, language_id, mixing, passage_quality, pseudonyms, simhash, suffix_dedup, token_files, toxicity)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -105,3 +106,15 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     target = common.new_folder(spark, "tokens")
     parts = token_files.write_token_files(documents(spark, folder), vocabulary_file(WORD_TOKENIZER), target)
     return token_files.read_token_files(parts, target)
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language as told from its text, and whether its own label was held out."""
+    docs = documents(spark, folder)
+    model = language_id.fit(docs.where(fold(4) != 2))
+    return language_id.identify(docs, model).select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove of each language, for every order in which they could run."""
+    return filter_audit.audit(documents(spark, folder), labels(spark, folder))
