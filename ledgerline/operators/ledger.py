@@ -91,15 +91,18 @@ def changed_keys(settled: DataFrame, enriched_disputes: DataFrame, marks: DataFr
     )
 
 
-def upsert(target: DataFrame, changes: DataFrame, key: str | list[str]) -> DataFrame:
+def upsert(target: DataFrame, changes: DataFrame, key: str | list[str], replaced: DataFrame | None = None) -> DataFrame:
     """Replace target rows whose key appears in ``changes`` and add the rest; never delete.
 
+    ``replaced`` names the keys to replace instead; those without a row in
+    ``changes`` lose theirs.
+
     Columns new in ``changes`` are added (NULL on untouched rows); columns only
     in ``target`` stay (NULL on changed rows). Output columns follow
     ``changes`` then the target-only ones.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    kept = target.join(changes.select(*keys).distinct(), keys, "left_anti")
+    kept = target.join((changes if replaced is None else replaced).select(*keys).distinct(), keys, "left_anti")
     merged = kept.unionByName(changes, allowMissingColumns=True)
     order = list(changes.columns) + [c for c in target.columns if c not in changes.columns]
     return merged.select(*order)

@@ -263,6 +263,7 @@ def _aggregate_fact(models, model: SemanticModel, wanted, dims_needed, keys, whe
     """Bucket, filter and aggregate one fact to the requested keys."""
     df = model.frame
     local_cols: list[Column] = []
+    own: list[str] = []
     joins: dict[str, list[str]] = {}
     for d in dims_needed:
         if d.startswith(TIME_PREFIX):
@@ -278,7 +279,11 @@ def _aggregate_fact(models, model: SemanticModel, wanted, dims_needed, keys, whe
             entity, dim = d.split("__", 1)
             if entity not in model.entities:
                 raise ValueError(f"{d!r} is not reachable from the {model.name} model")
-            joins.setdefault(entity, []).append(dim)
+            if entity == model.primary_entity and dim in model.dimensions:
+                local_cols.append(F.col(dim).alias(d))  # the fact's own column; no lookup needed
+                own.append(d)
+            else:
+                joins.setdefault(entity, []).append(dim)
         else:
             raise ValueError(f"{d!r} is not a dimension or entity of the {model.name} model")
     entity_keys = [model.entities[e] for e in joins]
@@ -292,7 +297,7 @@ def _aggregate_fact(models, model: SemanticModel, wanted, dims_needed, keys, whe
             src = F.when(metric.where(), src)
         measure_cols.append(src.alias(name))
     names = [n for n, _ in wanted]
-    pre_keys = [d for d in dims_needed if "__" not in d or d.startswith(TIME_PREFIX)] + [
+    pre_keys = [d for d in dims_needed if "__" not in d or d.startswith(TIME_PREFIX) or d in own] + [
         k for k in entity_keys if k not in dims_needed
     ]
     rows = df.select(*local_cols, *[F.col(k) for k in entity_keys if k not in dims_needed], *measure_cols)

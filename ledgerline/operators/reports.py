@@ -7,7 +7,7 @@ is absorbed by partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -143,6 +143,34 @@ def cac_from_spend(staged_merchants: DataFrame, spend: DataFrame) -> DataFrame:
     return cohorts.join(per, "cohort_month", "left").select("merchant_id", "cac_usd")
 
 
+def cohort_payback(staged_merchants: DataFrame, activity: DataFrame, spend: DataFrame) -> DataFrame:
+    """Acquisition cost, lifetime value and payback time of each signup month.
+
+    ``spend`` holds bookings: all rows of a month add up, equal ones too.
+    ``payback_months`` is the first month since signup by which the cohort's
+    running net revenue reaches its spend; NULL if it never does. It and the
+    ratio are NULL for months without merchants or without positive spend.
+    """
+    sizes = staged_merchants.groupBy(month_start("signup_date").alias("cohort_month")).agg(F.count(F.lit(1)).alias("merchants"))
+    booked = spend.groupBy(month_start("cohort_month").alias("cohort_month")).agg(F.sum("spend_usd").cast(FX_AMOUNT).alias("spend_usd"))
+    monthly = activity.groupBy("cohort_month", "months_since_signup").agg(F.sum("net_revenue_usd").cast(USD).alias("_net"))
+    # At most one row for each month of the calendar in a window.
+    so_far = Window.partitionBy("cohort_month").orderBy("months_since_signup").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = monthly.withColumn("_total", F.sum("_net").over(so_far)).join(booked, "cohort_month", "left")
+    earned = running.groupBy("cohort_month").agg(
+        F.sum("_net").cast(USD).alias("_earned"),
+        F.min(F.when(F.col("_total") >= F.col("spend_usd"), F.col("months_since_signup"))).alias("_payback"))
+    cohorts = sizes.join(booked, "cohort_month", "full").join(earned, "cohort_month", "left")
+    merchants, lifetime = F.coalesce("merchants", F.lit(0)).cast("bigint"), F.coalesce("_earned", F.lit(0)).cast(USD)
+    valid = (F.col("spend_usd") > 0) & (merchants > 0)
+    return cohorts.select(
+        "cohort_month", merchants.alias("merchants"), "spend_usd",
+        round_ratio(F.col("spend_usd"), merchants, 2, out_precision=24, num_scale=2, den_scale=0).alias("cac_usd"),
+        lifetime.alias("lifetime_net_revenue_usd"),
+        F.when(valid, round_ratio(lifetime, F.col("spend_usd"), 2, out_precision=24, den_scale=2)).alias("ltv_to_cac_ratio"),
+        F.when(valid, F.col("_payback")).cast("int").alias("payback_months"))
+
+
 def merchant_metrics_with_cac(staged_merchants: DataFrame, activity: DataFrame, cac: DataFrame) -> DataFrame:
     """:func:`merchant_metrics` with a per-merchant acquisition cost instead of the placeholder."""
     base = merchant_metrics(staged_merchants, activity).drop("assumed_cac_usd", "ltv_to_cac_ratio_placeholder")
@@ -206,8 +234,6 @@ def cohort_revenue(activity: DataFrame) -> DataFrame:
     The running total is a window over one cohort's months (bounded by the
     calendar), computed after aggregation.
     """
-    from pyspark.sql import Window
-
     per = (
         activity.filter(F.col("months_since_signup") >= 0)
         .groupBy("cohort_month", "months_since_signup")
@@ -223,8 +249,6 @@ def top_merchants_by_gmv(txn_monthly: DataFrame, k: int = 10) -> DataFrame:
     The rank runs over the merchant-month aggregate; Spark applies the
     per-month limit before the window's shuffle as well as after it.
     """
-    from pyspark.sql import Window
-
     totals = txn_monthly.groupBy("period_month").agg(F.sum("gmv").alias("_month_gmv"))
     w = Window.partitionBy("period_month").orderBy(F.desc_nulls_last("gmv"), F.asc("merchant_id"))
     ranked = (

@@ -11,21 +11,25 @@ gives the same result.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions import normalize_currency
 from ledgerline.functions.dates import ntz
 from ledgerline.operators import ledger as led
-from ledgerline.plans.pipeline import Pipeline
+from ledgerline.plans.pipeline import ARRIVAL_COLUMNS, Pipeline
 from ledgerline.sources.store import TableStore, month_of
 
 LEDGER_TABLE = "ledger"
+# Where the table's metadata keep the latest arrival in each feed that the ledger was built from.
+ARRIVED = "arrived"
 
 
-def write_state(store: TableStore, ledger: DataFrame, meta: dict | None = None) -> DataFrame:
-    """Write a whole ledger state, publish it, and return it as read back."""
-    store.write_months(LEDGER_TABLE, ledger, "transaction_at", meta=meta)
+def write_state(store: TableStore, ledger: DataFrame, marks: dict[str, str] | None = None) -> DataFrame:
+    """Write a whole ledger state, publish it with the arrival marks of its feeds, and return it as read back."""
+    store.write_months(LEDGER_TABLE, ledger, "transaction_at", meta={ARRIVED: marks or {}})
     return read_state(store)
 
 
@@ -34,15 +38,53 @@ def read_state(store: TableStore) -> DataFrame | None:
     return store.read_months(LEDGER_TABLE)
 
 
+def _of_same_disputes(disputes: DataFrame, rows: DataFrame) -> DataFrame:
+    """All deliveries of the disputes in ``rows``; a later delivery can name another transaction."""
+    return disputes.join(rows.select("dispute_id").distinct(), "dispute_id", "left_semi")
+
+
 def _restricted(store: TableStore, full: Pipeline, ids: DataFrame) -> Pipeline:
     """The pipeline over the raw rows of some transactions; registers and rates stay whole."""
     ids = store.spark.read.parquet(store.write_unpublished("candidates", ids.distinct()))
     raw = dict(full.raw)
     for feed in ("payment_transactions", "settlements", "disputes"):
         raw[feed] = raw[feed].join(ids, "transaction_id", "left_semi")
+    raw["disputes"] = _of_same_disputes(full.raw["disputes"], raw["disputes"])
     return Pipeline(full.spark, raw)
 
 
+def arrival_marks(full: Pipeline) -> dict[str, str]:
+    """The latest arrival in each feed, to be stored with a ledger built from them."""
+    tops = [full.raw[feed].select(F.lit(feed).alias("feed"), F.col(at).alias("at")) for feed, at in ARRIVAL_COLUMNS.items()]
+    marks = reduce(DataFrame.unionByName, tops).groupBy("feed").agg(F.max("at").alias("at")).collect()
+    return {r["feed"]: r["at"].isoformat() for r in marks if r["at"] is not None}
+
+
+def arrived_since(full: Pipeline, marks: dict[str, str]) -> DataFrame:
+    """The transactions whose entries rows that arrived after ``marks`` can change, whatever their event time.
+
+    These are the transactions that the new rows name, those that earlier
+    deliveries of the same disputes name, and those with an amount in the
+    currency and on the day of a new or corrected rate. A feed without a mark
+    is new as a whole.
+    """
+    def new(feed: str) -> DataFrame:
+        rows = full.raw[feed]
+        return rows.filter(F.col(ARRIVAL_COLUMNS[feed]) > ntz(_dt.datetime.fromisoformat(marks[feed]))) if feed in marks else rows
+
+    disputes = _of_same_disputes(full.raw["disputes"], new("disputes"))
+    named = [rows.select("transaction_id") for rows in (new("payment_transactions"), new("settlements"), disputes)]
+    rates = new("fx_rates").select(normalize_currency(F.col("currency")).alias("currency"), F.col("rate_date").alias("day")).distinct()
+    first, last = rates.agg(F.min("day"), F.max("day")).first()
+    if first is not None:
+        for feed, currency, at in (("payment_transactions", "currency", "created_at"), ("settlements", "settlement_currency", "settled_at")):
+            # The plain range of times reaches the scan.
+            near = full.raw[feed].filter((F.col(at) >= F.lit(first)) & (F.col(at) < F.lit(last + _dt.timedelta(days=1))))
+            priced = near.select("transaction_id", normalize_currency(F.col(currency)).alias("currency"), F.to_date(at).alias("day"))
+            named.append(priced.join(rates, ["currency", "day"], "left_semi").select("transaction_id"))
+    return reduce(DataFrame.unionByName, named).distinct()
+
+
 def changed_since(store: TableStore, full: Pipeline, extra: DataFrame | None = None) -> tuple[Pipeline, DataFrame]:
     """The transactions changed since the stored marks, with the reason, and a pipeline over what can have changed.
 
@@ -73,23 +115,36 @@ def changed_since(store: TableStore, full: Pipeline, extra: DataFrame | None = N
     return local, keys
 
 
-def refresh(store: TableStore, full: Pipeline, extra: DataFrame | None = None) -> DataFrame:
+def refresh(store: TableStore, full: Pipeline, extra: DataFrame | None = None, marks: dict[str, str] | None = None) -> DataFrame:
     """Merge the entries changed since the stored marks into the stored ledger; publish and return it.
 
     Only months that hold a changed transaction, before or after, are read
     whole and rewritten. Columns that the stored ledger lacks are added to it.
+    A changed transaction that no longer yields entries loses its old ones.
+    ``marks`` replaces the stored arrival marks.
     """
     local, keys = changed_since(store, full, extra)
-    ids = keys.select("transaction_id")
+    ids = store.spark.read.parquet(store.write_unpublished("changed_keys", keys.select("transaction_id")))
     fresh = led.build_ledger(
         local.settled.join(ids, "transaction_id", "left_semi"), local.disputes.join(ids, "transaction_id", "left_semi"))
     fresh = store.spark.read.parquet(store.write_unpublished("changed_entries", fresh))
-    months = store.months_of_keys(LEDGER_TABLE, fresh, "transaction_id", "transaction_at")
-    merged = led.upsert(store.read_months(LEDGER_TABLE, months), fresh, "transaction_id")
-    store.write_months(LEDGER_TABLE, merged, "transaction_at", replaced=months)
+    months = store.months_of_keys(LEDGER_TABLE, fresh, "transaction_id", "transaction_at", ids)
+    merged = led.upsert(store.read_months(LEDGER_TABLE, months), fresh, "transaction_id", ids)
+    store.write_months(LEDGER_TABLE, merged, "transaction_at", replaced=months, meta=None if marks is None else {ARRIVED: marks})
     return read_state(store)
 
 
+def refresh_with_late_rows(store: TableStore, full: Pipeline) -> DataFrame:
+    """A refresh that equals a full build: it also takes in what arrived late.
+
+    The marks of :func:`refresh` are event times, so a row that arrives late
+    with an earlier time stays unseen. This one also compares arrival times
+    with those stored with the ledger, which :func:`write_state` sets.
+    """
+    known = store.meta(LEDGER_TABLE).get(ARRIVED, {})
+    return refresh(store, full, arrived_since(full, known), arrival_marks(full))
+
+
 def backfill_month(store: TableStore, full: Pipeline, month: str) -> DataFrame:
     """Replace the stored entries of transaction month ``month`` ('YYYY-MM') by a fresh build.
 

@@ -2,26 +2,28 @@
 
 Every table is written to a new location and published through the
 versioned store, so a stopped run leaves the previous state readable and a
-rerun publishes a complete state. The ledger is merged into its previous
-state after the first run; the merchant history is extended. Checks run over
+rerun publishes a complete state. The ledger is kept by month: after the first
+run, only changed transactions are derived again and only their months are
+rewritten. The merchant history is extended. Checks run over
 what was written and never undo a write.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import ledger as led
+from ledgerline.plans import incremental
 from ledgerline.plans.checks import SUITE_TABLES, run_standard_suite
 from ledgerline.plans.history import HISTORY_TABLE, snapshot_merchants
 from ledgerline.plans.pipeline import Pipeline
 from ledgerline.sources.store import TableStore
 
-LEDGER_TABLE = "build_ledger"
-
 
 class ChecksFailed(RuntimeError):
     """The build finished and was written, but some checks have failures."""
@@ -32,24 +34,35 @@ def _publish(store: TableStore, name: str, df: DataFrame, partition_by=None) ->
     return store.read(name).select(*df.columns)
 
 
-def _publish_all(store: TableStore, jobs: dict[str, DataFrame], partition_by=None) -> dict[str, DataFrame]:
-    """Publish independent tables concurrently; Spark schedules their jobs side by side."""
-    if len(jobs) == 1:
-        (name, df), = jobs.items()
-        return {name: _publish(store, name, df, partition_by)}
+def _together(jobs: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent jobs concurrently; Spark schedules them side by side."""
     with ThreadPoolExecutor(max_workers=min(8, len(jobs))) as pool:
-        futures = {name: pool.submit(_publish, store, name, df, partition_by) for name, df in jobs.items()}
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
         return {name: f.result() for name, f in futures.items()}
 
 
+def _publish_all(store: TableStore, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return _together({name: partial(_publish, store, name, df) for name, df in tables.items()})
+
+
 def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
 
-def write_tables(p: Pipeline, store: TableStore, with_history: bool = True,
-                 run_at: _dt.datetime | None = None) -> dict[str, DataFrame]:
+def _write_ledger(p: Pipeline, store: TableStore, settled: DataFrame, disputes: DataFrame, columns: list[str]) -> DataFrame:
+    """Build the ledger on the first run; afterwards refresh the stored one."""
+    if incremental.read_state(store) is None:
+        return incremental.write_state(store, led.build_ledger(settled, disputes).select(*columns), incremental.arrival_marks(p))
+    return incremental.refresh(store, p)
+
+
+def write_tables(p: Pipeline, store: TableStore, with_history: bool = True, run_at: _dt.datetime | None = None,
+                 ledger_columns: list[str] = led.LEDGER_COLUMNS) -> dict[str, DataFrame]:
     """Build and publish every table of the daily run; return them as read back.
 
+    ``ledger_columns`` are the columns of a new ledger. One that is stored
+    already gains the columns it lacks.
+
     Tables are written level by level of their dependencies, the tables of
     one level concurrently. Later levels read the published copies, so each
     table is computed once and downstream plans start from stored Parquet
@@ -85,12 +98,10 @@ def write_tables(p: Pipeline, store: TableStore, with_history: bool = True,
         "fct_transactions": facts.fct_transactions(settled),
     }))
     enriched = out["enrich_disputes"]
-    previous = store.read(LEDGER_TABLE)
-    if previous is None:
-        ledger_df = led.build_ledger(settled, out["stage_disputes"])
-    else:
-        ledger_df = led.refresh_ledger(previous, settled, out["stage_disputes"], enriched)
-    out.update(_publish_all(store, {LEDGER_TABLE: ledger_df, "fct_disputes": facts.fct_disputes(enriched)}))
+    out.update(_together({
+        "build_ledger": partial(_write_ledger, p, store, settled, out["stage_disputes"], ledger_columns),
+        "fct_disputes": partial(_publish, store, "fct_disputes", facts.fct_disputes(enriched)),
+    }))
     revenue = reports.revenue_by_merchant_month(
         reports.monthly_transactions(out["fct_transactions"]),
         reports.monthly_ledger(out["build_ledger"]),
@@ -110,8 +121,13 @@ def run_checks_on(tables: dict[str, DataFrame], store: TableStore | None = None)
     return _publish(store, "check_results", result)
 
 
+def stored_table(store: TableStore, name: str) -> DataFrame | None:
+    """A table of the daily run as the store holds it."""
+    return incremental.read_state(store) if name == "build_ledger" else store.read(name)
+
+
 def nightly_build(spark: SparkSession, feeds: dict[str, DataFrame], store: TableStore, raise_on_failure: bool = False,
-                  run_at: _dt.datetime | None = None) -> DataFrame:
+                  run_at: _dt.datetime | None = None, ledger_columns: list[str] = led.LEDGER_COLUMNS) -> DataFrame:
     """One daily run over ``feeds`` into ``store``; returns the check results.
 
     ``run_at`` is when the merchant register was taken, in UTC; by default now.
@@ -119,7 +135,7 @@ def nightly_build(spark: SparkSession, feeds: dict[str, DataFrame], store: Table
     everything is written when any check reports failures; otherwise the run
     status is recorded in the published check results' metadata.
     """
-    tables = write_tables(Pipeline(spark, feeds), store, run_at=run_at)
+    tables = write_tables(Pipeline(spark, feeds), store, run_at=run_at, ledger_columns=ledger_columns)
     results = run_checks_on(tables, store)
     failed = results.filter("failures > 0").select("check_name").collect()
     store.publish("run_status", {"check_results": store.location("check_results")},

@@ -190,6 +190,20 @@ def merchant_cohort_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.cohort_revenue(_pipeline(spark, source_dir).merchant_activity)
 
 
+def cohort_cac_payback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Acquisition cost, lifetime value and payback time of each signup month, from the marketing spend feed."""
+    p = _pipeline(spark, source_dir)
+    return reports.cohort_payback(p.merchants, p.merchant_activity, p.raw["marketing_spend"])
+
+
+def merchant_metrics_with_cac(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime metrics per merchant against the acquisition cost of its signup month, written as a mart."""
+    p = _pipeline(spark, source_dir)
+    cac = reports.cac_from_spend(p.merchants, p.raw["marketing_spend"])
+    metrics = reports.merchant_metrics_with_cac(p.merchants, p.merchant_activity, cac)
+    return _published(spark, "merchant_metrics_with_cac", "merchant_metrics", metrics)
+
+
 def top_merchants_by_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten largest merchants by GMV per month with their share."""
     return reports.top_merchants_by_gmv(_pipeline(spark, source_dir).monthly_transactions)
@@ -197,14 +211,26 @@ def top_merchants_by_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- named metrics -------------------------------------------------------------
 
+def _models(p: Pipeline):
+    from ledgerline.operators.metrics import semantic_models
+
+    return semantic_models(p.fct_transactions, p.ledger, p.fct_disputes, p.dim_merchant)
+
+
 def _metrics(spark: SparkSession, source_dir: str, metrics, group_by, where=None, where_dimensions=()):
-    from ledgerline.operators.metrics import query_metrics, semantic_models
+    from ledgerline.operators.metrics import query_metrics
 
-    p = _pipeline(spark, source_dir)
-    models = semantic_models(p.fct_transactions, p.ledger, p.fct_disputes, p.dim_merchant)
+    models = _models(_pipeline(spark, source_dir))
     return query_metrics(models, list(metrics), list(group_by), where=where, where_dimensions=list(where_dimensions))
 
 
+def _with_stored_settlements(spark: SparkSession, source_dir: str, job: str) -> Pipeline:
+    """The pipeline with its settled transactions written once, for jobs that derive several facts from them."""
+    p = _pipeline(spark, source_dir)
+    p.settled = _published(spark, job, "settled", p.settled)
+    return p
+
+
 def metrics_by_merchant_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """All eleven finance metrics by merchant and month."""
     return _metrics(
@@ -215,6 +241,16 @@ def metrics_by_merchant_month(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
+def metrics_by_merchant_and_revenue_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each merchant's monthly sales, refunds, costs and disputes by what the ledger made of the transactions, in order of month."""
+    from ledgerline.operators.metrics import query_metrics
+
+    p = _with_stored_settlements(spark, source_dir, "metrics_by_merchant_and_revenue_category")
+    return query_metrics(
+        _models(p), ["gmv", "refunds_usd", "processor_cost_usd", "charge_count", "bad_debt_writeoff_usd", "dispute_count"],
+        ["metric_time__month", "merchant", "transaction__revenue_category"], order_by=["metric_time__month"])
+
+
 def metrics_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily GMV, refunds, cost, charges, disputes and net revenue across merchants."""
     return _metrics(
@@ -382,6 +418,25 @@ def reconcile_by_payout(spark: SparkSession, source_dir: str) -> DataFrame:
     return rec(p.settlements, p.fx_rates, p.ledger)
 
 
+# The mart's measures and the named metrics that should equal them.
+MART_METRICS = {
+    "gmv": "gmv", "refunds_usd": "refunds_usd", "bad_debt_writeoff_usd": "bad_debt_writeoff_usd",
+    "processor_cost_usd": "processor_cost_usd", "charge_count": "charge_count", "disputed_transaction_count": "dispute_count",
+    "net_revenue_usd": "net_revenue", "gross_profit_usd": "gross_profit_usd",
+}
+
+
+def reconcile_mart_to_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every figure on which the monthly revenue mart and the named metrics disagree by more than a cent."""
+    from ledgerline.operators.comparisons import differing_figures
+    from ledgerline.operators.metrics import query_metrics
+
+    p = _with_stored_settlements(spark, source_dir, "reconcile_mart_to_metrics")
+    named = query_metrics(_models(p), list(MART_METRICS.values()), ["merchant_id", "metric_time__month"])
+    named = named.withColumnRenamed("metric_time__month", "period_month")
+    return differing_figures(p.revenue, named, ["merchant_id", "period_month"], MART_METRICS, ("mart_value", "metric_value"))
+
+
 def check_settlement_legs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transactions with more than one settlement leg."""
     from ledgerline.operators.quality import check_settlement_legs as legs
@@ -455,6 +510,22 @@ def month_end_close(spark: SparkSession, source_dir: str) -> DataFrame:
     return _published(spark, "month_end_close", "month_end_close", analytics.month_end_close(p.ledger))
 
 
+def bad_debt_development(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the bad debt of each transaction month builds up in later months, against the month's sales."""
+    from ledgerline.operators import analytics
+
+    p = _with_stored_settlements(spark, source_dir, "bad_debt_development")
+    return analytics.bad_debt_development(p.ledger, p.monthly_transactions)
+
+
+def processor_fx_markup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What processors charge for currency conversion, per processor and currency pair."""
+    from ledgerline.operators import analytics
+
+    p = _pipeline(spark, source_dir)
+    return analytics.processor_fx_markup(p.transactions, p.settlements, p.fx_rates)
+
+
 # Recognition parameters of the lagged bad-debt report.
 RECOGNITION_LAG_DAYS = 0
 PERIOD_CLOSE_DATE = _dt.date(2025, 12, 31)
@@ -627,6 +698,29 @@ def refresh_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.refresh(store, full)
 
 
+def refresh_ledger_with_late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A refresh of the stored previous state that takes in late rows and corrected rates, so that it equals a full build."""
+    from ledgerline.plans import incremental
+
+    full = _pipeline(spark, source_dir)
+    store = TableStore(spark, new_run_root(spark, "refresh_ledger_with_late_rows"))
+    earlier = full.cut(PREVIOUS_STATE_CUTOFF)
+    incremental.write_state(store, earlier.ledger, incremental.arrival_marks(earlier))
+    return incremental.refresh_with_late_rows(store, full)
+
+
+# The last month whose books were closed when the previous state was taken.
+CLOSED_THROUGH = _dt.date(2025, 6, 1)
+
+
+def revenue_restatement_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why ledger amounts of closed months moved between the stored previous state and today's ledger, by revenue category."""
+    from ledgerline.operators.comparisons import restatement_bridge
+
+    full, _, previous = _previous_state(spark, source_dir, "revenue_restatement_bridge")
+    return restatement_bridge(previous, full.ledger, CLOSED_THROUGH)
+
+
 def ledger_upsert_new_column(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge changed entries carrying ``payout_id`` into a stored ledger without it, which gains the column."""
     from ledgerline.operators.ledger import LEDGER_COLUMNS

@@ -55,6 +55,8 @@ DISPUTES = _schema(
     ("amount_cents", _L), ("opened_at", _T), ("resolved_at", _T), ("loaded_at", _T),
 )
 
+MARKETING_SPEND = _schema(("cohort_month", _D), ("spend_usd", DecimalType(14, 2)))
+
 FEED_SCHEMAS = {
     "processors": PROCESSORS,
     "fx_rates": FX_RATES,
@@ -63,4 +65,5 @@ FEED_SCHEMAS = {
     "payment_transactions": PAYMENT_TRANSACTIONS,
     "settlements": SETTLEMENTS,
     "disputes": DISPUTES,
+    "marketing_spend": MARKETING_SPEND,
 }

@@ -164,10 +164,13 @@ class TableStore:
         """Publish ``rows``, split by month of column ``at``, in place of the ``replaced`` months (by default all).
 
         The other months are carried into the new version as they are, so a
-        change costs the months it touches. The table's schema is published
+        change costs the months it touches, and so are metadata unless new
+        ones are given. The table's schema is published
         with it: a column that only some months have is NULL in the others.
         """
         carried = {} if replaced is None else {m: p for m, p in self.months(table).items() if m not in replaced}
+        if meta is None and replaced is not None:
+            meta = self.meta(table)
         fields = {f.name: f for f in rows.schema}
         if carried:
             fields = {f.name: f for f in self.month_schema(table)} | fields
@@ -183,12 +186,12 @@ class TableStore:
     def month_schema(self, table: str) -> StructType:
         return StructType.fromJson(self.meta(table)["schema"])
 
-    def months_of_keys(self, table: str, rows: DataFrame, key: str, at: str) -> list[str]:
-        """The months in which the keys of ``rows`` are stored now or will be; reads two columns of the table."""
+    def months_of_keys(self, table: str, rows: DataFrame, key: str, at: str, keys: DataFrame | None = None) -> list[str]:
+        """The months in which ``keys`` (by default those of ``rows``) are stored now or ``rows`` will be; reads two columns of the table."""
         homes = rows.select(month_of(at).alias(_MONTH))
         current = self.read_months(table)
         if current is not None:
-            stored = current.select(key, at).join(rows.select(key), key, "left_semi")
+            stored = current.select(key, at).join((rows if keys is None else keys).select(key), key, "left_semi")
             homes = homes.unionByName(stored.select(month_of(at).alias(_MONTH)))
         return [r[0] for r in homes.distinct().collect()]
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import duckdb
 
-FEEDS = ("processors", "fx_rates", "merchants", "merchant_extracts", "payment_transactions", "settlements", "disputes")
+FEEDS = ("processors", "fx_rates", "merchants", "merchant_extracts", "payment_transactions", "settlements", "disputes", "marketing_spend")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

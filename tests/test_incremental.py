@@ -121,3 +121,52 @@ def test_backfill_of_a_month_that_became_empty_hides_its_old_entries(spark, odd_
     restored = incremental.backfill_month(store, full, "2025-03")
     march = full.ledger.filter(F.date_format("transaction_at", "yyyy-MM") == "2025-03").count()
     assert restored.filter(F.date_format("transaction_at", "yyyy-MM") == "2025-03").count() == march
+
+
+def test_refresh_with_late_rows_equals_a_full_build(spark, small_dir, odd_dir):
+    import datetime as dt
+
+    for folder in (small_dir, odd_dir):
+        full, store = Pipeline.from_folder(spark, folder), _store(spark)
+        earlier = full.cut(dt.datetime(2025, 7, 1))
+        incremental.write_state(store, earlier.ledger, incremental.arrival_marks(earlier))
+        built = _bag(full.ledger)
+        assert _bag(incremental.refresh_with_late_rows(store, full)) == built
+        marks = store.meta(incremental.LEDGER_TABLE)[incremental.ARRIVED]
+        assert incremental.arrived_since(full, marks).count() == 0
+        months = store.months(incremental.LEDGER_TABLE)
+        assert _bag(incremental.refresh_with_late_rows(store, full)) == built
+        assert store.months(incremental.LEDGER_TABLE) == months  # not a file is written again
+
+
+def test_late_rows_of_every_kind_are_taken_in(spark):
+    """Rows made for the test; each later delivery has an event time before the marks."""
+    import datetime as dt
+    from decimal import Decimal
+
+    from ledgerline.sources.schemas import FEED_SCHEMAS
+
+    early, late, end = dt.datetime(2025, 1, 2), dt.datetime(2025, 3, 1), dt.datetime(2025, 2, 1)
+
+    def transaction(name, loaded=early, status="captured", currency="USD", at=early):
+        return name, "M1", "P1", "charge", 10_000, currency, 100, status, at, loaded
+
+    def dispute(name, transaction_id, loaded, status="open"):
+        return name, transaction_id, "fraud", status, 10_000, early, None, loaded
+
+    rows = {
+        "payment_transactions": [
+            *[transaction(n) for n in ("kept", "settled late", "withdrawn", "disputed late", "dispute moves away", "dispute moves here")],
+            transaction("last", at=end), transaction("priced again", currency="EUR"), transaction("arrives late", late), transaction("withdrawn", late, "unknown")],
+        "settlements": [("S1", "settled late", 9_900, "USD", None, early, "PO1", late)],
+        "disputes": [dispute("D1", "disputed late", late), dispute("D2", "dispute moves away", early), dispute("D2", "dispute moves here", late)],
+        "fx_rates": [("EUR", early.date(), Decimal("1.1"), early), ("EUR", early.date(), Decimal("1.2"), late)],
+        "processors": [("P1", "One", "USD", 2)],
+    }
+    full = Pipeline(spark, {name: spark.createDataFrame(rows.get(name, []), schema) for name, schema in FEED_SCHEMAS.items()})
+    store, earlier = _store(spark), full.cut(dt.datetime(2025, 2, 15))
+    before = _bag(incremental.write_state(store, earlier.ledger, incremental.arrival_marks(earlier)))
+    after = _bag(incremental.refresh_with_late_rows(store, full))
+    assert after == _bag(full.ledger)
+    assert {r[0] for r in before if r in after} == {"kept", "last"}
+    assert {r[0] for r in before} - {r[0] for r in after} == {"withdrawn"}

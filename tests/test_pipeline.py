@@ -25,13 +25,13 @@ def test_second_nightly_run_changes_no_table(spark, odd_dir):
     store = TableStore(spark, shared_root(spark, f"test-nightly-{uuid.uuid4().hex[:8]}"))
     feeds = Pipeline.from_folder(spark, odd_dir).raw
     first = {r.check_name: r.failures for r in nightly.nightly_build(spark, feeds, store).collect()}
-    snapshot = {t: Counter(tuple(r) for r in store.read(t).collect()) for t in PUBLISHED}
+    snapshot = {t: Counter(tuple(r) for r in nightly.stored_table(store, t).collect()) for t in PUBLISHED}
     history = Counter(tuple(r) for r in store.read("merchant_history").collect())
     with pytest.raises(nightly.ChecksFailed):
         nightly.nightly_build(spark, feeds, store, raise_on_failure=True)
     assert len(first) == 42
     for t in PUBLISHED:
-        assert Counter(tuple(r) for r in store.read(t).collect()) == snapshot[t], t
+        assert Counter(tuple(r) for r in nightly.stored_table(store, t).collect()) == snapshot[t], t
     assert Counter(tuple(r) for r in store.read("merchant_history").collect()) == history
     assert store.meta("run_status")["failed"]
 
