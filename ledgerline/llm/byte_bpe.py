@@ -7,10 +7,11 @@ come can only replace tokens that start within an unfinished token, so the
 earlier ones can be emitted.
 
 ``Transducer`` turns this into an automaton. A state lists the unfinished
-tokens that the bytes read so far may belong to, each with the tokens decided
-before it but not yet emitted. States and steps are built when a text first
-needs them and then reused. There is a limit to how many are kept; later ones
-are built each time they are needed. The frequent ones come early.
+tokens that the bytes read so far may belong to, each with the token before
+it. A step reads a byte and tells which token ends there. States and steps are
+built when a text first needs them and then reused. There is a limit to how
+many are kept; later ones are built each time they are needed. The frequent
+ones come early.
 """
 
 from __future__ import annotations
@@ -29,11 +30,13 @@ from ledgerline.llm.common import each_text
 
 # Words with a leading space, numbers, punctuation and white space are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 70_000
+MAX_STATES = 250_000
+# Bytes read before tokens are emitted, if they are settled by then.
+LOOKAHEAD = 4_096
 # Pairs of tokens whose fit is remembered.
-MAX_PAIRS = 120_000
+MAX_PAIRS = 250_000
 # Pieces whose tokens an encoder remembers; most pieces of a corpus are frequent words.
-MAX_PIECES = 250_000
+MAX_PIECES = 150_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -48,11 +51,8 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        # 1 for what longer tokens begin with, 2 for tokens, 3 for both.
-        self.kinds = dict.fromkeys((token[:i] for token in ranks for i in range(1, len(token))), 1)
-        self.kinds.update((token, self.kinds.get(token, 0) | 2) for token in ranks)
         self._edges: dict[tuple[bytes, bool], list[tuple[bytes, float]]] = {}
-        self._fits: dict[tuple[bytes, bytes], bool] = {}
+        self._fits: dict[int, bool] = {}
 
     def merge(self, piece: bytes, below: float = float("inf")) -> list[bytes]:
         """``piece`` after all merges of rank under ``below``, lowest rank first and leftmost among equals."""
@@ -78,15 +78,16 @@ class Vocabulary:
             self._edges[token, right] = found
         return found
 
-    def fits(self, left: bytes, right: bytes) -> bool:
-        """Whether no merge across the seam comes before the merges that form both tokens."""
-        found = self._fits.get((left, right))
+    def fits(self, left: int, right: int) -> bool:
+        """Whether the tokens of these ranks may stand side by side: no merge across the seam comes before those that form them."""
+        pair = left << 32 | right
+        found = self._fits.get(pair)
         if found is None:
             found = not any(
                 (rank := self.ranks.get(a + b)) is not None and rank < until_a and rank <= until_b
-                for a, until_a in self.edge(left, True) for b, until_b in self.edge(right, False))
+                for a, until_a in self.edge(self.tokens[left], True) for b, until_b in self.edge(self.tokens[right], False))
             if len(self._fits) < MAX_PAIRS:
-                self._fits[left, right] = found
+                self._fits[pair] = found
         return found
 
 
@@ -95,65 +96,96 @@ class Transducer:
 
     def __init__(self, vocabulary: Vocabulary, max_states: int = MAX_STATES):
         self.vocabulary, self.max_states = vocabulary, max_states
-        # A state is (steps by byte, tokens to emit when the text ends, configurations).
-        # A configuration is (unfinished token, decided tokens), the one that starts first in front.
-        # Of the decided tokens, the first is already emitted and only kept for the test against the next one.
-        self.states: dict[tuple, tuple] = {}
-        self.start = self._state(((b"", (None,)),))
-
-    def _state(self, configurations: tuple) -> tuple:
-        found = self.states.get(configurations)
-        if found is None:
-            found = ({}, [self.vocabulary.ranks[t] for t in configurations[-1][1][1:]], configurations)
+        self.lengths = {rank: len(token) for rank, token in vocabulary.tokens.items()}
+        self.shift = (max(vocabulary.tokens) + 1).bit_length()
+        # The beginnings of all tokens as a tree: the next node by node and byte, and what each node stands for.
+        self.tree: dict[int, int] = {}
+        self.nodes: list[tuple[int, int | None]] = [(0, None)]  # length, rank if it is a token
+        for token, rank in vocabulary.ranks.items():
+            node = 0
+            for length, byte in enumerate(token, 1):
+                node = self.tree.setdefault(node << 8 | byte, len(self.nodes))
+                if node == len(self.nodes):
+                    self.nodes.append((length, None))
+            self.nodes[node] = (len(token), rank)
+        self.inner = {key >> 8 for key in self.tree}
+        # A state lists the unfinished tokens, the one that starts first in front: each one's node, and the rank of the
+        # token before it plus 1, in one integer. A state's number is a multiple of 256.
+        self.numbers: dict[tuple[int, ...], int] = {}
+        self.states: list[tuple[int, ...]] = []
+        # By state and byte: the next state's number, and the rank of the token that ends the text read so far, in one integer.
+        self.steps: dict[int, int] = {}
+        self._number((0,))
+
+    def _number(self, state: tuple[int, ...]) -> int:
+        """The state's number. When no more are kept, states share the last number, each until the next byte."""
+        number = self.numbers.get(state)
+        if number is None:
             if len(self.states) < self.max_states:
-                self.states[configurations] = found
-        return found
-
-    def _step(self, state: tuple, byte: int) -> tuple[tuple, list[int]]:
-        """Reads one byte: the next state, and the tokens that no later byte can change."""
-        words, last, following, ends = self.vocabulary, bytes((byte,)), [], None
-        for open_token, decided in state[2]:
-            longer = open_token + last
-            kind = words.kinds.get(longer)
-            if kind is None:
+                number = self.numbers[state] = len(self.states) << 8
+                self.states.append(state)
+            else:
+                number = self.max_states << 8
+                self.states[self.max_states:] = [state]
+        return number
+
+    def _step(self, number: int, byte: int) -> int:
+        """Reads one byte in a state that hasn't met it yet."""
+        following, ended, mask = [], None, (1 << self.shift) - 1
+        for open_token in self.states[number >> 8]:
+            node = self.tree.get(open_token >> self.shift << 8 | byte)
+            if node is None:
                 continue
-            if kind & 1:
-                following.append((longer, decided))
-            if kind & 2 and ends is None and (decided[-1] is None or words.fits(decided[-1], longer)):
-                ends = (*decided, longer)  # no other token can end here
-        following.append((b"", ends))
-        first, common = following[0][1], 0
-        while common + 1 < len(first) and all(d[common + 1:common + 2] == first[common + 1:common + 2] for _, d in following):
-            common += 1
-        emitted = [words.ranks[t] for t in first[1:common + 1]]
-        if common:
-            following = [(o, d[common:]) for o, d in following]
-        step = (self._state(tuple(following)), emitted)
-        if len(self.states) < self.max_states:
-            state[0][byte] = step
+            before = open_token & mask
+            if node in self.inner:
+                following.append(node << self.shift | before)
+            rank = self.nodes[node][1]
+            if rank is not None and ended is None and (not before or self.vocabulary.fits(before - 1, rank)):
+                ended = rank  # no other token can end here
+        if ended is None:
+            raise ValueError(f"the vocabulary lacks the byte {byte}")
+        following.append(ended + 1)
+        after = self._number(tuple(following))
+        step = after << self.shift | ended
+        if max(number, after) >> 8 < self.max_states:
+            self.steps[number | byte] = step
         return step
 
+    def _tokens(self, ends: list[int], at: int) -> list[int]:
+        """The tokens of the first ``at`` bytes, from the token that ends at each byte."""
+        out, lengths = [], self.lengths
+        while at > 0:
+            rank = ends[at - 1]
+            out.append(rank)
+            at -= lengths[rank]
+        out.reverse()
+        return out
+
+    def _settled(self, ends: list[int], number: int) -> int:
+        """The number of bytes whose tokens no later byte can change: up to there, all that can still follow agrees."""
+        common = None
+        for open_token in self.states[number >> 8]:
+            seams, at = set(), len(ends) - self.nodes[open_token >> self.shift][0]
+            for rank in reversed(self._tokens(ends, at)):
+                seams.add(at)
+                at -= self.lengths[rank]
+            common = seams if common is None else common & seams
+        return max(common, default=0)
+
     def encode(self, piece: bytes) -> list[int]:
         """The ranks of the tokens of ``piece``."""
-        if not piece:
-            return []
-        state, out = self.start, []
-        for byte in piece[:-1]:
-            step = state[0].get(byte) or self._step(state, byte)
-            state = step[0]
-            if step[1]:
-                out += step[1]
-        step = state[0].get(piece[-1])
-        return out + (step[1] + step[0][1] if step else self._ending(state, piece[-1:]))
-
-    def _ending(self, state: tuple, last: bytes) -> list[int]:
-        """The remaining tokens when ``last`` ends the piece; a state is not worth building for that."""
-        words = self.vocabulary
-        for open_token, decided in state[2]:
-            token = open_token + last
-            if token in words.ranks and (decided[-1] is None or words.fits(decided[-1], token)):
-                return [words.ranks[t] for t in (*decided[1:], token)]
-        raise ValueError(f"the vocabulary lacks the byte {last!r}")
+        steps, shift, mask = self.steps, self.shift, (1 << self.shift) - 1
+        number, ends, out = 0, [], []
+        for at in range(0, len(piece), LOOKAHEAD):
+            if at:
+                settled = self._settled(ends, number)
+                out += self._tokens(ends, settled)
+                del ends[:settled]
+            for byte in piece[at:at + LOOKAHEAD]:
+                step = steps.get(number | byte) or self._step(number, byte)
+                ends.append(step & mask)
+                number = step >> shift
+        return out + self._tokens(ends, len(ends))
 
 
 class Encoder:
