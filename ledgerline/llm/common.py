@@ -91,6 +91,14 @@ def linked_groups(links: DataFrame) -> DataFrame:
         links = kept(lower.select("s.a", F.col("s.low").alias("b")).where("a != b").distinct())
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``docs`` has such a column."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def repeated_ids(docs: DataFrame) -> DataFrame:
     """Each ``doc_id`` that several rows have; usually a table small enough to be broadcast."""
     return stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")

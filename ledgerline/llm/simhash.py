@@ -2,17 +2,15 @@
 
 Fingerprints within a few bits of each other agree in most of their eight
 bytes: with at most four differing bits, at least four bytes are equal in
-value and position. The inverted index therefore lists fingerprints under
-every choice of that many positional bytes. A pair meets in a list exactly
-when its tally of shared bytes reaches the guaranteed minimum, and is then
-verified bit by bit.
-
-Equal fingerprints are one entry. Lists hold few entries unless texts are
-near copies of each other; a list beyond ``LIST_SIZE`` is split by the half
-bytes left open, which leaves four open bits per allowed difference: with four
-differences, at most 65,536 entries. Within a list only the
-links that connect its members are returned, never all pairs, so a group of
-thousands of near copies costs thousands of rows.
+value and position. An inverted index lists fingerprints by positional bytes,
+and two that agree often enough meet in a list of the first two bytes that
+they share. Their equal bytes are tallied there; pairs that reach the
+guaranteed minimum are verified bit by bit.
+
+Equal fingerprints are one entry. A list beyond ``LIST_SIZE`` is split by the
+next byte shared, as often as needed, and at last by half bytes. Within a list
+only the links that connect its members are returned, never all pairs, so a
+group of thousands of near copies costs thousands of rows.
 """
 
 from __future__ import annotations
@@ -26,10 +24,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import each_text, kept, linked_groups, repeated_ids
+from ledgerline.llm.common import each_text, kept, linked_groups, repeated_ids, unused
 
 # Entries of one list that a task compares; larger lists are split further.
-LIST_SIZE = 65_536
+LIST_SIZE = 4_096
+# Lists up to this size are compared pair by pair, all of them at once.
+SHORT = 8
 
 
 def fingerprint(text: bytes, words_per_shingle: int = 4) -> int:
@@ -54,17 +54,33 @@ def fingerprint(text: bytes, words_per_shingle: int = 4) -> int:
     return int(np.packbits(votes * 2 > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
-def _masks(fixed: int, units: int, bits: int, keep: int) -> list[int]:
-    """``fixed`` joined with every choice of ``keep`` of the units of ``bits`` bits that it leaves open."""
-    unit = (1 << bits) - 1
-    open_units = [unit << (i * bits) for i in range(units) if not fixed & (unit << (i * bits))]
-    return [fixed | sum(c) for c in combinations(open_units, keep)]
+def _positions(shared: int, chosen: int) -> list[tuple[int, ...]]:
+    """Places that the first ``chosen`` equal bytes of two fingerprints can have, if ``shared`` bytes are equal."""
+    return [p for p in combinations(range(8), chosen) if p[-1] < 8 - (shared - chosen)]
+
+
+def _mask(positions: tuple[int, ...], bits: int = 8) -> int:
+    return sum(((1 << bits) - 1) << (i * bits) for i in positions)
+
+
+def _finer(positions: tuple[int, ...], max_bits: int) -> list[int]:
+    """A list's mask joined with every choice of half bytes that fingerprints within ``max_bits`` share among the rest."""
+    open_halves = [i for i in range(16) if i // 2 not in positions]
+    return [_mask(positions) | _mask(c, 4) for c in combinations(open_halves, len(open_halves) - max_bits)]
 
 
 def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+def _near(a: np.ndarray, b: np.ndarray, max_bits: int) -> np.ndarray:
+    """Tallies the equal bytes of each pair, and verifies the bits of those with enough of them."""
+    differing = np.asarray(a ^ b)
+    tally = (differing.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
+    enough = np.flatnonzero(tally >= 8 - max_bits)
+    return enough[np.bitwise_count(differing[enough]) <= max_bits]
+
+
 def _connect(prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links that join all fingerprints reachable from each other in steps of at most ``max_bits``."""
     rest, frontier = prints, []
@@ -72,12 +88,12 @@ def _connect(prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np
         if not frontier:
             frontier, rest = [rest[0]], rest[1:]
         at = frontier.pop()
-        near = np.bitwise_count(rest ^ at) <= max_bits
-        if near.any():
+        near = _near(rest, at, max_bits)
+        if len(near):
             found = rest[near]
             yield np.full(len(found), at), found
             frontier.extend(found)
-            rest = rest[~near]
+            rest = np.delete(rest, near)
 
 
 def _compare_lists(max_bits: int, list_size: int | None):
@@ -87,10 +103,14 @@ def _compare_lists(max_bits: int, list_size: int | None):
         new = np.flatnonzero((mask[1:] != mask[:-1]) | (key[1:] != key[:-1])) + 1
         starts = np.concatenate([[0], new]).astype(np.int64)
         sizes = np.diff(np.concatenate([starts, [len(key)]]))
-        two = starts[sizes == 2]
-        two = two[np.bitwise_count(prints[two] ^ prints[two + 1]) <= max_bits]
-        a, b = [prints[two]], [prints[two + 1]]
-        for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
+        a, b = [prints[:0]], [prints[:0]]
+        short = np.repeat(np.where(sizes <= SHORT, starts + sizes, 0), sizes)  # where the list of each entry ends
+        for step in range(1, SHORT):
+            left = np.flatnonzero(np.arange(len(key)) + step < short)
+            left = left[_near(prints[left], prints[left + step], max_bits)]
+            a.append(prints[left])
+            b.append(prints[left + step])
+        for start, size in zip(starts[sizes > SHORT], sizes[sizes > SHORT]):
             for left, right in _connect(prints[start:start + size], max_bits):
                 a.append(left)
                 b.append(right)
@@ -137,20 +157,34 @@ def near_links(prints: DataFrame, max_bits: int = 4, list_size: int = LIST_SIZE)
     """Links ``a``–``b`` that connect all fingerprints within ``max_bits`` (at most 7) bits of each other."""
     if not 0 <= max_bits < 8:
         raise ValueError("max_bits must be between 0 and 7: two fingerprints must share at least one byte")
-    coarse = _masks(0, 8, 8, 8 - max_bits)
+    spark, shared = prints.sparkSession, 8 - max_bits
 
     def compare(entries: DataFrame, size: int | None) -> DataFrame:
         lists = entries.select("mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"), "fingerprint")
         lists = lists.repartition("mask", "key").sortWithinPartitions("mask", "key", "fingerprint")
-        return lists.mapInPandas(_compare_lists(max_bits, size), "mask long, a long, b long")
-
-    entries = prints.select("fingerprint").distinct().withColumn("mask", F.explode(F.array(*[F.lit(_signed(m)) for m in coarse])))
-    found = kept(compare(entries, list_size))
-    large = found.where("b is null").select("mask", F.col("a").alias("fingerprint"))
-    fine = [(_signed(m), _signed(f)) for m in coarse for f in _masks(m, 16, 4, max_bits)]
-    finer = F.broadcast(prints.sparkSession.createDataFrame(fine, "mask long, finer long"))  # 4,900 rows for four bits, never over 28,000
-    large = large.join(finer, "mask").select("fingerprint", F.col("finer").alias("mask")).distinct()
-    return found.where("b is not null").select("a", "b").union(compare(large, None).select("a", "b")).distinct()
+        return kept(lists.mapInPandas(_compare_lists(max_bits, size), "mask long, a long, b long"))
+
+    def split(found: DataFrame, steps: list[tuple[int, int]]) -> DataFrame:
+        """The entries of lists that were too large, in the lists that follow them."""
+        steps = F.broadcast(spark.createDataFrame([(_signed(m), _signed(n)) for m, n in steps], "mask long, next long"))  # never over 28,000 rows
+        return found.where("b is null").join(steps, "mask").select(F.col("next").alias("mask"), F.col("a").alias("fingerprint"))
+
+    start = min(2, shared)
+    masks = F.array(*[F.lit(_signed(_mask(p))) for p in _positions(shared, start)])
+    # A fixed number of partitions, so that the copies aren't made by a few tasks.
+    single = prints.select("fingerprint").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "fingerprint").distinct()
+    found = compare(single.withColumn("mask", F.explode(masks)), list_size)
+    links = found
+    for chosen in range(start + 1, shared + 2):
+        if found.where("b is null").isEmpty():
+            break
+        if chosen <= shared:
+            steps = [(_mask(p[:-1]), _mask(p)) for p in _positions(shared, chosen)]
+        else:
+            steps = [(_mask(p), finer) for p in _positions(shared, shared) for finer in _finer(p, max_bits)]
+        found = compare(split(found, steps).distinct(), list_size if chosen <= shared else None)
+        links = links.union(found)
+    return links.where("b is not null").select("a", "b").distinct()
 
 
 def _signed_fingerprint(text: bytes, words_per_shingle: int) -> int:
@@ -188,13 +222,14 @@ def one_of_each_group(docs: DataFrame, words_per_shingle: int = 4, max_bits: int
     smallest of: exact repeats go, different texts under one id stay.
     """
     _, rooted = _rooted(docs, words_per_shingle, max_bits, LIST_SIZE)
-    first = rooted.groupBy("root").agg(F.min(F.struct("doc_id", "fingerprint")).alias("_first"))
-    first = first.select("_first.doc_id", F.col("_first.fingerprint").alias("_print"))
+    own, nth = unused(docs, "print"), unused(docs, "nth")
+    first = rooted.groupBy("root").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"))
+    first = first.select("first.doc_id", F.col("first.fingerprint").alias(own))
     repeated = repeated_ids(docs)
     single = docs.join(repeated, "doc_id", "left_anti").join(first, "doc_id", "left_semi")
     # An id alone doesn't tell repeated rows apart, so their fingerprints are taken again.
-    print_of = F.udf(lambda t: _signed_fingerprint(bytes(t), words_per_shingle), "long")
+    print_of = F.pandas_udf(lambda texts: texts.map(lambda t: _signed_fingerprint(t, words_per_shingle)), "long")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    several = docs.join(repeated, "doc_id", "left_semi").withColumn("_print", print_of(text.cast("binary"))).join(first, ["doc_id", "_print"], "left_semi")
-    several = several.withColumn("_nth", F.row_number().over(Window.partitionBy("doc_id", "_print").orderBy(text))).where("_nth = 1")
+    several = docs.join(repeated, "doc_id", "left_semi").withColumn(own, print_of(text.cast("binary"))).join(first, ["doc_id", own], "left_semi")
+    several = several.withColumn(nth, F.row_number().over(Window.partitionBy("doc_id", own).orderBy(text))).where(F.col(nth) == 1)
     return single.select(docs.columns).union(several.select(docs.columns))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import pytest
 import xxhash
@@ -45,11 +46,11 @@ def test_groups_are_those_of_a_comparison_of_all_pairs(spark):
 def test_repeated_rows_leave_one_document_of_each_group(spark):
     one, two, three = (" ".join(f"{name}{i}" for i in range(50)) for name in "abc")
     rows = [(1, one, "x"), (1, one, "x"), (1, two, "x"), (2, two, "y"), (3, three, "z"), (3, three, "z"), (3, one, "z"), (4, three, "w")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, print string")
     assert sorted(map(tuple, simhash.one_of_each_group(docs).collect())) == [(1, one, "x"), (1, two, "x"), (3, three, "z")]
 
 
-@pytest.mark.parametrize("list_size", [3, 20, 65_536])
+@pytest.mark.parametrize("list_size", [3, 20, 4_096])
 def test_split_lists_lose_no_link(spark, list_size):
     random.seed(2)
     start = random.getrandbits(64)
@@ -77,3 +78,11 @@ def test_a_long_chain_ends_at_its_smallest_node(spark):
 
 def test_an_empty_table_gives_an_empty_result(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_every_pair_with_enough_equal_bytes_meets_in_a_list():
+    for shared in range(1, 9):
+        for start in range(1, shared + 1):
+            lists = {simhash._mask(p) for p in simhash._positions(shared, start)}
+            for places in combinations(range(8), shared):
+                assert simhash._mask(places[:start]) in lists
