@@ -24,8 +24,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces personal data by pseudonyms of the same format."""
-    key = spark.conf.get("spark.ledgerline.pseudonymKey", "only for data that stays inside")
-    return pseudonyms.pseudonymise(docs, key)
+    return pseudonyms.pseudonymise(docs, queries.pseudonym_key(spark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

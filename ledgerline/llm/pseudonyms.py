@@ -84,10 +84,23 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The last nine digits change; an area's first digit and the country code stay."""
+    """Eight of the last nine digits change. The country code stays, and so do the first digits of area and exchange, which can't be any."""
     digits = _digits(value)
-    kept = F.greatest(F.length(digits) - 9, F.lit(0))
-    return _in_format(value, F.concat(F.substr(digits, F.lit(1), kept), _other_digits(F.substr(digits, kept + 1, F.lit(9)), key, "phone")))
+    kept, exchange = F.greatest(F.length(digits) - 9, F.lit(0)), F.length(digits) - 6
+    area = F.substr(digits, kept + 1, exchange - kept - 1)
+    other = _other_digits(F.concat(area, F.substr(digits, exchange + 1, F.lit(6))), key, "phone")
+    return _in_format(value, F.concat(
+        F.substr(digits, F.lit(1), kept), F.substr(other, F.lit(1), F.length(area)), F.substr(digits, exchange, F.lit(1)), F.substr(other, F.length(area) + 1, F.lit(6))))
+
+
+def _ssn(value: Column, key: str) -> Column:
+    """Another number that can be assigned: its area is none of 000, 666 and 900 to 999, and no part is zero."""
+    area, group, serial = (F.split_part(value, F.lit("-"), F.lit(i)).cast("long") for i in (1, 2, 3))
+    rest = 99 * 9_999
+    other = permute((area - 1 - (area > 666).cast("long")) * rest + (group - 1) * 9_999 + serial - 1, 898, rest, key, "ssn")
+    index = F.floor(other / rest)
+    parts = [(index + 1 + (index >= 665).cast("long"), 3), (F.floor(other % rest / 9_999) + 1, 2), (other % 9_999 + 1, 4)]
+    return F.concat_ws("-", *[F.lpad(number.cast("string"), width, "0") for number, width in parts])
 
 
 def _ip(value: Column, key: str) -> Column:
@@ -113,7 +126,7 @@ def pseudonym(value: Column, key: str) -> Column:
     return (F.when(full("email"), F.concat(F.lit("user-"), F.substring(digest("email"), 1, 16), F.lit("@example.com")))
             .when(full("ip"), _ip(value, key))
             .when(full("date"), _date(value, key))
-            .when(full("ssn"), _in_format(value, _other_digits(_digits(value), key, "ssn")))
+            .when(full("ssn"), _ssn(value, key))
             .when(full("phone"), _phone(value, key))
             .when(full("card"), _card(value, key))
             .otherwise(F.substr(F.repeat(digest("secret"), F.ceil(F.length(value) / 64).cast("int")), F.lit(1), F.length(value))))

@@ -8,6 +8,8 @@ Vocabulary files come from the folder that ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,10 +73,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret that ``spark.ledgerline.pseudonymKey`` names; without it, a new one for each run, so that no one can reverse the pseudonyms."""
+    return spark.conf.get("spark.ledgerline.pseudonymKey", None) or secrets.token_hex(32)
+
+
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with personal data replaced by pseudonyms of the same format."""
-    key = spark.conf.get("spark.ledgerline.pseudonymKey", "only for data that stays inside")
-    return pseudonyms.pseudonymise(documents(spark, folder), key)
+    return pseudonyms.pseudonymise(documents(spark, folder), pseudonym_key(spark))
 
 
 def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,9 +96,9 @@ def passage_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= passage_quality.THRESHOLD).cast("int").alias("predicted"))
 
 
-def mix_sources(docs: DataFrame) -> DataFrame:
-    """``docs`` mixed by domain, language and source, with as many tokens as they have."""
-    domain = F.when(F.col("source").isin(*CURATED_SOURCES), "curated").otherwise("crawl")
+def mix_sources(docs: DataFrame, curated: Sequence[str] = CURATED_SOURCES) -> DataFrame:
+    """``docs`` mixed by domain, language and source, with as many tokens as they have; ``curated`` names the sources of that domain."""
+    domain = F.when(F.col("source").isin(*curated), "curated").otherwise("crawl")
     return mixing.mix(docs, {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}, MIX_WEIGHTS)
 
 

@@ -33,6 +33,20 @@ def test_values_keep_their_format_and_their_check(spark):
         assert (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
 
 
+def test_every_security_number_becomes_another_valid_one(spark):
+    areas = (1, 2, 665, 667, 899)
+    values = [f"{a:03d}-{g:02d}-{s:04d}" for a in areas for g in (1, 50, 99) for s in (1, 2, 777, 5000, 9999)] + [f"{a:03d}-12-3456" for a in range(1, 900) if a != 666]
+    new = replaced(spark, values)
+    assert all(re.fullmatch(pseudonyms.PATTERNS["ssn"], v) for v in new)
+    assert len(set(new)) == len(set(values)) and sum(a == b for a, b in zip(new, values)) < 5
+
+
+def test_phone_numbers_keep_what_makes_them_valid(spark):
+    values = [f"({area}) {exchange}-{line:04d}" for area in (212, 989) for exchange in (234, 999) for line in range(0, 10_000, 97)]
+    new = replaced(spark, values)
+    assert all(re.fullmatch(r"\([2-9]\d\d\) [2-9]\d\d-\d{4}", v) for v in new) and len(set(new)) == len(values)
+
+
 def test_secrets_are_found_in_any_case(spark):
     secret = "0123456789ABCDEF0123456789ABCDEF01234567"  # made up for this test
     texts = [f'TOKEN = "{secret}"', f"Api_Key: {secret}", f"THE PASSWORD={secret}."]
@@ -51,3 +65,4 @@ def test_all_columns_and_long_texts_stay(spark):
     long = "word " * 50_000 + "a" * 200_000
     docs = spark.createDataFrame([(1, long, "v", "w")], "doc_id long, text string, value string, found string")
     assert tuple(pseudonyms.pseudonymise(docs, "k").first()) == (1, long, "v", "w")
+    assert pseudonyms.pseudonymise(docs.limit(0), "k").count() == 0
