@@ -35,7 +35,7 @@ def budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, f
     per weight, those under the common level are filled up and the rest
     share what remains in proportion to their weights.
     """
-    shares = leaves.withColumn("_all", F.sum("capacity").over(Window.partitionBy(F.lit(0))))
+    shares = leaves.withColumn("_all", leaves.agg(F.sum("capacity")).scalar())
     shares = shares.withColumn("quota", F.least(budget, F.col("_all")).cast("double")).drop("_all")
     for depth, level in enumerate(levels, 1):
         path, parent = levels[:depth], levels[:depth - 1] or [F.lit(0)]
@@ -91,9 +91,10 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
     cut = cut.select(*names, F.col("_cut._place").alias("_cut_place"), F.col("_cut.doc_id").alias("_cut_doc"))
     plan = stored(leaves.join(cut, names, "left"), "leaf-plan")
 
-    chosen = docs.where("doc_id is not null").select("*", *placed).join(plan, names)
+    # In a column of their own, a document's columns can't clash with those used here.
+    chosen = docs.where("doc_id is not null").select(F.struct("*").alias("_doc"), F.col("doc_id").alias("doc_id"), *placed).join(plan, names)
     earlier = (F.col("_rest") > 0) & F.coalesce(
         (place < F.col("_cut_place")) | ((place == F.col("_cut_place")) & (F.col("doc_id") < F.col("_cut_doc"))), F.lit(False))
     uses = (F.col("_whole") + earlier.cast("long")).cast("int")
     chosen = chosen.withColumn("_uses", uses).where("_uses > 0")
-    return chosen.select(*[F.col(f"`{c}`") for c in docs.columns if c != "epoch"], F.explode(F.sequence(F.lit(0), F.col("_uses") - 1)).alias("epoch"))
+    return chosen.select(*[F.col("_doc")[c].alias(c) for c in docs.columns if c != "epoch"], F.explode(F.sequence(F.lit(0), F.col("_uses") - 1)).alias("epoch"))

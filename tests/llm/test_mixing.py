@@ -61,6 +61,14 @@ def test_every_leaf_meets_its_quota_from_whole_epochs(spark):
         assert max(counts) - min(counts) <= 1
 
 
+def test_columns_may_have_any_name(spark):
+    names = ["_source", "_lang", "_tokens", "_whole", "_rest", "_uses", "_doc", "quota", "capacity"]
+    docs = spark.createDataFrame([(i, "a text", "ab"[i % 2], *names) for i in range(20)], ["doc_id", "text", "source", *names])
+    mixed = mixing.mix(docs, {"source": F.col("source"), "lang": F.lit("x")}, {})
+    assert mixed.columns == [*docs.columns, "epoch"]
+    assert sorted(map(tuple, mixed.drop("epoch").collect())) == sorted(map(tuple, docs.collect()))
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixing.mix(docs, {"source": F.col("source")}, {}).count() == 0
