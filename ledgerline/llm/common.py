@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -39,10 +40,12 @@ def each_text(docs: DataFrame, open_worker: Callable[[], Callable[[bytes], tuple
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """The folder every executor can reach, as the session names it; a temporary one where none is set."""
+    """The folder every executor can reach, as the session names it; on a single machine, a temporary one where none is set."""
     context = spark.sparkContext
     folder = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ledgerline-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)

@@ -173,7 +173,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     return docs.sparkSession.createDataFrame(parts, PART_COLUMNS).withColumn("start", F.coalesce(F.sum("ids").over(before), F.lit(0)))
 
 
-def read_token_files(parts: DataFrame, folder: str, width: str = "<u2") -> DataFrame:
+def read_token_files(parts: DataFrame, folder: str) -> DataFrame:
     """Each document in the files: ``doc_id``, ``start`` among all ids, ``n_tokens`` and ``ids_crc32``.
 
     The checksum is that of the ids as little-endian unsigned 32-bit integers.
@@ -184,7 +184,9 @@ def read_token_files(parts: DataFrame, folder: str, width: str = "<u2") -> DataF
         for batch in batches:
             for part, start in zip(batch["part"], batch["start"]):
                 name = os.path.join(path, f"part-{part:05d}")
-                ids, offsets, docs = (np.memmap(f"{name}.{kind}", dtype, "r") for kind, dtype in (("ids", width), ("offsets", "<i8"), ("docs", "<i8")))
+                offsets, docs = (np.memmap(f"{name}.{kind}", "<i8", "r") for kind in ("offsets", "docs"))
+                width = os.path.getsize(f"{name}.ids") // offsets[-1]  # two or four bytes an id, by size of the vocabulary
+                ids = np.memmap(f"{name}.ids", f"<u{width}", "r")
                 for at in range(0, len(docs), 10_000):
                     cut = offsets[at:at + 10_001]
                     sums = [zlib.crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip(cut, cut[1:])]

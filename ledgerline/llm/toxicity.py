@@ -13,13 +13,14 @@ from the function words of the text itself.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import each_text
+from ledgerline.llm.common import each_text, unused
 
 THRESHOLD = 0.3
 # At most this many labelled texts of either label are used to fit, none longer than FIT_BYTES.
@@ -231,6 +232,9 @@ def score_toxicity(docs: DataFrame, model: TextConvolution) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, model: TextConvolution) -> DataFrame:
-    """The documents that aren't toxic, with all their columns."""
-    rejected = score_toxicity(docs, model).where(F.col("score") >= THRESHOLD).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    """The documents that aren't toxic, with all their columns; of rows with equal ids, each is judged by its own text."""
+    shared, digest = docs.sparkSession.sparkContext.broadcast(model), unused(docs, "digest")
+    judged = each_text(docs, lambda: lambda text: (shared.value.score(text), hashlib.md5(text).hexdigest()), f"score double, {digest} string")
+    rejected = judged.where(F.col("score") >= THRESHOLD).select("doc_id", digest).distinct()
+    own = F.md5(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary"))
+    return docs.withColumn(digest, own).join(rejected, ["doc_id", digest], "left_anti").select(docs.columns)

@@ -65,3 +65,13 @@ def test_an_empty_table_writes_no_parts(spark):
     folder = common.new_folder(spark, "tokens")
     parts = token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), queries.vocabulary_file(queries.WORD_TOKENIZER), folder)
     assert token_files.read_token_files(parts, folder).count() == 0
+
+
+def test_ids_of_four_bytes_are_read_as_such(spark, tmp_path):
+    ids = np.array([70_000, 1, 2, 3, 1], "<u4")
+    ids.tofile(tmp_path / "part-00000.ids")
+    np.array([0, 2, 5], "<i8").tofile(tmp_path / "part-00000.offsets")
+    np.array([7, 9], "<i8").tofile(tmp_path / "part-00000.docs")
+    parts = spark.createDataFrame([(0, 2, 5, 0)], "part int, documents long, ids long, start long")
+    found = sorted(map(tuple, token_files.read_token_files(parts, str(tmp_path)).collect()))
+    assert found == [(7, 0, 2, zlib.crc32(ids[:2].tobytes())), (9, 2, 3, zlib.crc32(ids[2:].tobytes()))]
