@@ -30,13 +30,13 @@ from ledgerline.llm.common import each_text
 
 # Words with a leading space, numbers, punctuation and white space are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 250_000
+MAX_STATES = 150_000
 # Bytes read before tokens are emitted, if they are settled by then.
 LOOKAHEAD = 4_096
 # Pairs of tokens whose fit is remembered.
-MAX_PAIRS = 250_000
+MAX_PAIRS = 150_000
 # Pieces whose tokens an encoder remembers; most pieces of a corpus are frequent words.
-MAX_PIECES = 150_000
+MAX_PIECES = 120_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
