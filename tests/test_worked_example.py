@@ -1,4 +1,4 @@
-"""Three made-up merchants whose monthly figures were worked out by hand."""
+"""A worked example: three merchants whose monthly figures are known."""
 
 from __future__ import annotations
 
