@@ -518,6 +518,47 @@ def bad_debt_development(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.bad_debt_development(p.ledger, p.monthly_transactions)
 
 
+def bad_debt_allowance(spark: SparkSession, source_dir: str, as_of: _dt.date = AGING_AS_OF.date()) -> DataFrame:
+    """Losses still to be expected on each month's sales at the period end, from how earlier losses developed."""
+    from ledgerline.operators import analytics, period_end
+
+    p = _with_stored_settlements(spark, source_dir, "bad_debt_allowance")
+    development = analytics.bad_debt_development(p.ledger, p.monthly_transactions)
+    return period_end.bad_debt_allowance(development, p.monthly_transactions, as_of)
+
+
+def payout_reconciliation_aging(spark: SparkSession, source_dir: str, as_of: _dt.date = AGING_AS_OF.date()) -> DataFrame:
+    """Payouts that don't match the ledger, by age at the period end, with the legs each one lacks."""
+    from ledgerline.operators import period_end, quality
+
+    p = _with_stored_settlements(spark, source_dir, "payout_reconciliation_aging")
+    by_payout = quality.reconcile_by_payout(p.settlements, p.fx_rates, p.settled)
+    return period_end.payout_reconciliation_aging(by_payout, p.settlements, p.settled, as_of)
+
+
+def revalue_open_receivables(spark: SparkSession, source_dir: str, last_month_end: _dt.date = AGING_AS_OF.date()) -> DataFrame:
+    """Unrealized FX gain or loss of unsettled foreign-currency charges at every month end."""
+    from ledgerline.operators import period_end
+
+    p = _pipeline(spark, source_dir)
+    return period_end.revalue_open_receivables(p.settled, p.fx_rates, last_month_end)
+
+
+def post_monthly_closes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The postings of every monthly close, in which later changes to closed months are adjustments."""
+    from ledgerline.plans import closes
+
+    return closes.close_all(TableStore(spark, new_run_root(spark, "post_monthly_closes")), _pipeline(spark, source_dir))
+
+
+def chargeback_watchlist(spark: SparkSession, source_dir: str, as_of: _dt.date = AGING_AS_OF.date()) -> DataFrame:
+    """When each merchant's chargeback rate over 90 days stayed above one percent."""
+    from ledgerline.operators import watchlist
+
+    p = _with_stored_settlements(spark, source_dir, "chargeback_watchlist")
+    return watchlist.chargeback_watchlist(p.fct_transactions, p.fct_disputes, as_of)
+
+
 def processor_fx_markup(spark: SparkSession, source_dir: str) -> DataFrame:
     """What processors charge for currency conversion, per processor and currency pair."""
     from ledgerline.operators import analytics

@@ -81,13 +81,26 @@ def read_feeds(spark: SparkSession, folder: str, names=None) -> dict[str, DataFr
     return LazyFeeds(spark, folder, names)
 
 
+# What an unquoted empty field is read as before it becomes NULL; no text equals it, so a quoted empty field stays text.
+_NO_VALUE = "\u0000no value\u0000"
+
+
 def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Load a headed CSV with declared types; an empty field is NULL and a bad value fails."""
+    """Load a headed CSV with declared types, keeping every text as it is.
+
+    An unquoted empty field is NULL, a quoted one is empty text. Quotes inside
+    a quoted field are doubled, and it may hold line breaks, so a file is read
+    by one task: export large feeds as many files. A header or value that
+    doesn't fit the declared columns fails the read.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
+        .option("nullValue", _NO_VALUE)
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .csv(path)
     )
