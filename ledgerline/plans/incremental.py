@@ -105,13 +105,15 @@ def changed_since(store: TableStore, full: Pipeline, extra: DataFrame | None = N
             (F.col("resolved_at") > dispute) | (F.col("opened_at") > dispute)).select("transaction_id"))
     )
     if extra is not None:
-        moved = moved.unionByName(extra.select("transaction_id"))
+        # Read back twice below. Spark can't union it with the changed keys while both are still shuffled by the same key.
+        extra = store.spark.read.parquet(store.write_unpublished("named", extra.select("transaction_id").distinct()))
+        moved = moved.unionByName(extra)
     local = _restricted(store, full, moved)
     stored_marks = full.spark.range(1).select(activity.alias("activity_mark"), dispute.alias("dispute_mark"))
     keys = led.changed_keys(local.settled, local.enriched_disputes, stored_marks)
     if extra is not None:
-        named = extra.select("transaction_id").distinct().join(keys, "transaction_id", "left_anti")
-        keys = keys.unionByName(named.withColumn("reason", F.lit("named")))
+        # The least reason in alphabetical order stays: 'activity', then 'dispute', then 'named'.
+        keys = keys.unionByName(extra.withColumn("reason", F.lit("named"))).groupBy("transaction_id").agg(F.min("reason").alias("reason"))
     return local, keys
 
 

@@ -170,3 +170,20 @@ def test_late_rows_of_every_kind_are_taken_in(spark):
     assert after == _bag(full.ledger)
     assert {r[0] for r in before if r in after} == {"kept", "last"}
     assert {r[0] for r in before} - {r[0] for r in after} == {"withdrawn"}
+
+
+def test_late_rows_are_taken_in_when_only_small_sides_are_broadcast(spark, small_dir):
+    import datetime as dt
+
+    full, store = Pipeline.from_folder(spark, small_dir), _store(spark)
+    earlier = full.cut(dt.datetime(2025, 7, 1))
+    incremental.write_state(store, earlier.ledger, incremental.arrival_marks(earlier))
+    expected = _bag(full.ledger)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "10k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        assert _bag(incremental.refresh_with_late_rows(store, full)) == expected
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
