@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import oracle
-from ledgerline.operators import period_end, watchlist
+from ledgerline.operators import ledger, period_end, watchlist
 from ledgerline.plans import closes, queries, sql
 from ledgerline.plans.pipeline import Pipeline
+from ledgerline.sources.schemas import FEED_SCHEMAS
 from ledgerline.sources.store import TableStore, new_run_root
 
 JAN, FEB, MAR = (dt.date(2024, m, 1) for m in (1, 2, 3))
@@ -86,6 +87,39 @@ def test_closes_add_up_to_the_ledger_known_at_each_of_them(spark, odd_dir):
     assert closes.months_to_close(full)[0] == JAN
 
 
+def test_all_closes_derive_the_ledger_once_and_post_what_single_closes_do(spark, monkeypatch):
+    def at(month, day=5):
+        return dt.datetime(2024, month, day)
+
+    # Made-up payments: one settles a month later, is disputed in March and lost in May; the rate of another is corrected in April.
+    feeds = {
+        "payment_transactions": spark.createDataFrame(
+            [("t1", "m", "p", "charge", 1000, "USD", 10, "captured", at(1), at(1, 6)), ("t2", "m", "p", "charge", 500, "EUR", 0, "captured", at(1), at(2)),
+             ("t2", "m", "p", "charge", 500, "EUR", 5, "captured", at(1), at(3))], FEED_SCHEMAS["payment_transactions"]),
+        "settlements": spark.createDataFrame([("s1", "t1", 990, "USD", None, at(2), "po", at(2, 6))], FEED_SCHEMAS["settlements"]),
+        "disputes": spark.createDataFrame(
+            [("d1", "t1", "fraud", "open", 1000, at(3), None, at(3, 6)), ("d1", "t1", "fraud", "lost", 1000, at(3), at(5), at(5, 6))], FEED_SCHEMAS["disputes"]),
+        "fx_rates": spark.createDataFrame([("EUR", at(1).date(), D("1.1"), at(1, 6)), ("EUR", at(1).date(), D("1.2"), at(4))], FEED_SCHEMAS["fx_rates"]),
+        "processors": spark.createDataFrame([("p", "P", "USD", 2)], FEED_SCHEMAS["processors"]),
+    }
+    full = Pipeline(spark, feeds)
+    months = closes.months_to_close(full)
+    assert months == [dt.date(2024, m, 1) for m in range(1, 6)]
+    single = TableStore(spark, new_run_root(spark, "single-closes"))
+    for month in months:
+        closes.close_month(single, full, month)
+    expected = {tuple(r) for r in single.read_months(closes.POSTINGS).collect()}
+    assert {r[0] for r in expected} == set(months)
+
+    builds = []
+    build = ledger.build_ledger
+    monkeypatch.setattr(ledger, "build_ledger", lambda *args: builds.append(1) or build(*args))
+    store = TableStore(spark, new_run_root(spark, "all-closes"))
+    closes.close_month(store, full, months[0])
+    assert {tuple(r) for r in closes.close_all(store, full).collect()} == expected
+    assert len(builds) == 2  # the first month's and one for all others
+
+
 def test_payouts_paid_after_the_period_end_are_left_out(spark, small_dir):
     early = queries.payout_reconciliation_aging(spark, small_dir, dt.date(2024, 12, 31)).collect()
     assert early and all(r.first_settled_at < dt.datetime(2025, 1, 1) for r in early)
