@@ -109,6 +109,9 @@ def changed_since(store: TableStore, full: Pipeline, extra: DataFrame | None = N
         extra = store.spark.read.parquet(store.write_unpublished("named", extra.select("transaction_id").distinct()))
         moved = moved.unionByName(extra)
     local = _restricted(store, full, moved)
+    # Both are read to find the changed keys and again to derive their entries.
+    local.settled = store.spark.read.parquet(store.write_unpublished("candidate_settled", local.settled))
+    local.disputes = store.spark.read.parquet(store.write_unpublished("candidate_disputes", local.disputes))
     stored_marks = full.spark.range(1).select(activity.alias("activity_mark"), dispute.alias("dispute_mark"))
     keys = led.changed_keys(local.settled, local.enriched_disputes, stored_marks)
     if extra is not None:
@@ -164,14 +167,21 @@ def backfill_month(store: TableStore, full: Pipeline, month: str) -> DataFrame:
 def drift(refreshed: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Transactions whose multiset of entries differs between a refresh and a full rebuild.
 
-    Entries of both sides are tagged and grouped on every column (NULLs group
-    together), so equal entries cancel exactly without a row-by-row join.
+    Entries of both sides are tagged and grouped by a 128-bit digest of all
+    their columns, so equal entries cancel without a row-by-row join and only
+    the digests travel, once, to their transaction.
     """
     cols = led.LEDGER_COLUMNS
-    tagged = refreshed.select(*cols, F.lit(1).alias("_r"), F.lit(0).alias("_f")).unionByName(
+    both = refreshed.select(*cols, F.lit(1).alias("_r"), F.lit(0).alias("_f")).unionByName(
         rebuilt.select(*cols, F.lit(0).alias("_r"), F.lit(1).alias("_f"))
     )
-    per_entry = tagged.groupBy(*cols).agg(F.sum("_r").alias("_r"), F.sum("_f").alias("_f"))
+    # A missing value differs from every text, so that it can't change places with its neighbour.
+    values = [F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("-")) for c in cols]
+    digest = F.unhex(F.md5(F.concat_ws("\u001f", *values))).alias("_entry")
+    per_entry = (
+        both.select("transaction_id", "revenue_category", digest, "_r", "_f").repartition("transaction_id")
+        .groupBy("transaction_id", "revenue_category", "_entry").agg(F.sum("_r").alias("_r"), F.sum("_f").alias("_f"))
+    )
     return (
         per_entry.groupBy("transaction_id")
         .agg(

@@ -187,3 +187,18 @@ def test_late_rows_are_taken_in_when_only_small_sides_are_broadcast(spark, small
     finally:
         for key in settings:
             spark.conf.unset(key)
+
+
+def test_candidates_are_derived_once_and_drift_sees_every_column(spark, small_dir):
+    import datetime as dt
+
+    full, store = Pipeline.from_folder(spark, small_dir), _store(spark)
+    incremental.write_state(store, full.cut(dt.datetime(2025, 7, 1)).ledger)
+    local, _ = incremental.changed_since(store, full)
+    assert all(store.root in file for file in local.settled.inputFiles() + local.disputes.inputFiles())
+
+    entry = {c: None for c in led.LEDGER_COLUMNS} | {"revenue_category": "revenue"}
+    schema = ", ".join(f"{c} string" for c in led.LEDGER_COLUMNS)
+    one = spark.createDataFrame([tuple((entry | {"transaction_id": t, "merchant_id": "x"}).values()) for t in "ab"], schema)
+    other = spark.createDataFrame([tuple((entry | {"transaction_id": t, c: "x"}).values()) for t, c in (("a", "merchant_id"), ("b", "processor_id"))], schema)
+    assert [tuple(r) for r in incremental.drift(one, other).collect()] == [("b", 1, 1, "revenue", "revenue")]
