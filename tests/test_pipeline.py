@@ -110,3 +110,11 @@ def test_cac_from_spend(spark, small_dir):
     assert out.count() == p.merchants.count()
     with_cac = out.filter(F.col("cac_usd").isNotNull()).collect()
     assert with_cac and all(r.cac_usd > 0 for r in with_cac)
+
+
+def test_daily_run_lands_each_feed_once(spark, small_dir):
+    store = TableStore(spark, shared_root(spark, f"test-landing-{uuid.uuid4().hex[:8]}"))
+    p = Pipeline.from_folder(spark, small_dir)
+    tables = nightly.write_tables(p, store, with_history=False)
+    assert all(store.root in file for file in p.transactions.inputFiles() + p.quarantine.inputFiles())
+    assert tables["staging_quarantine"].count() == Pipeline.from_folder(spark, small_dir).quarantine.count() > 0
