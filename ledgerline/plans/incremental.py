@@ -45,7 +45,7 @@ def _of_same_disputes(disputes: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _restricted(store: TableStore, full: Pipeline, ids: DataFrame) -> Pipeline:
     """The pipeline over the raw rows of some transactions; registers and rates stay whole."""
-    ids = store.spark.read.parquet(store.write_unpublished("candidates", ids.distinct()))
+    ids = store.write_clustered("candidates", ids.distinct(), "transaction_id")
     raw = dict(full.raw)
     for feed in ("payment_transactions", "settlements", "disputes"):
         raw[feed] = raw[feed].join(ids, "transaction_id", "left_semi")
@@ -85,7 +85,16 @@ def arrived_since(full: Pipeline, marks: dict[str, str]) -> DataFrame:
     return reduce(DataFrame.unionByName, named).distinct()
 
 
-def changed_since(store: TableStore, full: Pipeline, extra: DataFrame | None = None) -> tuple[Pipeline, DataFrame]:
+def _candidates(store: TableStore, full: Pipeline, moved: DataFrame) -> Pipeline:
+    """The pipeline over the transactions in ``moved``, with what is read more than once stored."""
+    local = _restricted(store, full, moved)
+    # Both are read to find the changed keys and again to derive their entries.
+    local.settled = store.write_clustered("candidate_settled", local.settled, "transaction_id", "created_at")
+    local.disputes = store.spark.read.parquet(store.write_unpublished("candidate_disputes", local.disputes))
+    return local
+
+
+def changed_since(store: TableStore, full: Pipeline, extra: DataFrame | None = None, staged: bool = False) -> tuple[Pipeline, DataFrame]:
     """The transactions changed since the stored marks, with the reason, and a pipeline over what can have changed.
 
     A transaction can only change when one of its raw rows has an event time
@@ -93,7 +102,9 @@ def changed_since(store: TableStore, full: Pipeline, extra: DataFrame | None = N
     exact rule then runs over their transactions alone, which gives the same
     keys because every derivation stays within one transaction. ``extra``
     names further transactions to derive again, such as late rows or those
-    of a corrected rate, which the marks can't show.
+    of a corrected rate, which the marks can't show. With ``staged``, the
+    settled transactions and disputes of ``full`` are stored already, and the
+    rule runs over those instead of staging the feeds again.
     """
     marks = led.high_water_marks(read_state(store)).first()
     activity, dispute = ntz(marks.activity_mark), ntz(marks.dispute_mark)
@@ -108,10 +119,7 @@ def changed_since(store: TableStore, full: Pipeline, extra: DataFrame | None = N
         # Read back twice below. Spark can't union it with the changed keys while both are still shuffled by the same key.
         extra = store.spark.read.parquet(store.write_unpublished("named", extra.select("transaction_id").distinct()))
         moved = moved.unionByName(extra)
-    local = _restricted(store, full, moved)
-    # Both are read to find the changed keys and again to derive their entries.
-    local.settled = store.spark.read.parquet(store.write_unpublished("candidate_settled", local.settled))
-    local.disputes = store.spark.read.parquet(store.write_unpublished("candidate_disputes", local.disputes))
+    local = full if staged else _candidates(store, full, moved)
     stored_marks = full.spark.range(1).select(activity.alias("activity_mark"), dispute.alias("dispute_mark"))
     keys = led.changed_keys(local.settled, local.enriched_disputes, stored_marks)
     if extra is not None:
@@ -120,16 +128,18 @@ def changed_since(store: TableStore, full: Pipeline, extra: DataFrame | None = N
     return local, keys
 
 
-def refresh(store: TableStore, full: Pipeline, extra: DataFrame | None = None, marks: dict[str, str] | None = None) -> DataFrame:
+def refresh(store: TableStore, full: Pipeline, extra: DataFrame | None = None, marks: dict[str, str] | None = None,
+            staged: bool = False) -> DataFrame:
     """Merge the entries changed since the stored marks into the stored ledger; publish and return it.
 
     Only months that hold a changed transaction, before or after, are read
     whole and rewritten. Columns that the stored ledger lacks are added to it.
     A changed transaction that no longer yields entries loses its old ones.
-    ``marks`` replaces the stored arrival marks.
+    ``marks`` replaces the stored arrival marks. ``staged`` is as in
+    :func:`changed_since`.
     """
-    local, keys = changed_since(store, full, extra)
-    ids = store.spark.read.parquet(store.write_unpublished("changed_keys", keys.select("transaction_id")))
+    local, keys = changed_since(store, full, extra, staged)
+    ids = store.write_clustered("changed_keys", keys.select("transaction_id"), "transaction_id")
     fresh = led.build_ledger(
         local.settled.join(ids, "transaction_id", "left_semi"), local.disputes.join(ids, "transaction_id", "left_semi"))
     fresh = store.spark.read.parquet(store.write_unpublished("changed_entries", fresh))

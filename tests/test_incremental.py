@@ -202,3 +202,29 @@ def test_candidates_are_derived_once_and_drift_sees_every_column(spark, small_di
     one = spark.createDataFrame([tuple((entry | {"transaction_id": t, "merchant_id": "x"}).values()) for t in "ab"], schema)
     other = spark.createDataFrame([tuple((entry | {"transaction_id": t, c: "x"}).values()) for t, c in (("a", "merchant_id"), ("b", "processor_id"))], schema)
     assert [tuple(r) for r in incremental.drift(one, other).collect()] == [("b", 1, 1, "revenue", "revenue")]
+
+
+def test_refresh_from_stored_tables_equals_one_from_the_feeds(spark, small_dir, odd_dir):
+    import datetime as dt
+
+    for folder in (small_dir, odd_dir):
+        states = []
+        for staged in (False, True):
+            full, store = Pipeline.from_folder(spark, folder), _store(spark)
+            incremental.write_state(store, full.cut(dt.datetime(2025, 7, 1)).ledger)
+            if staged:
+                full.settled = store.write_clustered("settled", full.settled, "transaction_id", "created_at")
+            states.append(_bag(incremental.refresh(store, full, staged=staged)))
+        assert states[0] == states[1]
+
+
+def test_clustered_tables_join_and_group_without_a_shuffle(spark):
+    store = _store(spark)
+    rows = spark.range(200).selectExpr("cast(id % 50 as string) as k", "id as v")
+    one, other = (store.write_clustered(n, rows, "k", "v", publish=True) for n in ("one", "other"))
+    joined = one.join(other.hint("merge").withColumnRenamed("v", "w"), "k").groupBy("k").count()
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert {r["count"] for r in joined.collect()} == {16} and joined.count() == 50
+    assert sorted(store.read("one").collect()) == sorted(rows.collect())
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("ledgerline_")]
