@@ -118,3 +118,6 @@ def test_daily_run_lands_each_feed_once(spark, small_dir):
     tables = nightly.write_tables(p, store, with_history=False)
     assert all(store.root in file for file in p.transactions.inputFiles() + p.quarantine.inputFiles())
     assert tables["staging_quarantine"].count() == Pipeline.from_folder(spark, small_dir).quarantine.count() > 0
+    # What is stored by transaction is counted by transaction without another shuffle.
+    for name in ("stage_transactions", "settle_transactions", "fct_transactions"):
+        assert "Exchange" not in tables[name].groupBy("transaction_id").count()._jdf.queryExecution().executedPlan().toString()
