@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import facts
+from ledgerline.operators.ledger import LEDGER_COLUMNS
 from ledgerline.plans import nightly, queries
 from ledgerline.plans.pipeline import Pipeline
 from ledgerline.sources import load_csv
@@ -121,3 +122,8 @@ def test_daily_run_lands_each_feed_once(spark, small_dir):
     # What is stored by transaction is counted by transaction without another shuffle.
     for name in ("stage_transactions", "settle_transactions", "fct_transactions"):
         assert "Exchange" not in tables[name].groupBy("transaction_id").count()._jdf.queryExecution().executedPlan().toString()
+    # The next run refreshes the ledger from the stored tables and stages no candidates from the feeds.
+    before = sorted(map(str, tables["build_ledger"].collect()))
+    after = nightly._write_ledger(p, store, LEDGER_COLUMNS)
+    assert sorted(map(str, after.collect())) == before
+    assert not store._fs.exists(store._Path(f"{store.root}/candidates"))
